@@ -110,7 +110,8 @@ def frequent_values_approx(df: DataFrame, col: str, support: float) -> DataFrame
     """
     name = f"{col}_freq"
     found = df.select(col).where(quoted(col).isNotNull()).stat.freqItems([col], support)
-    return found.select(F.array_distinct(F.filter(F.col(name), lambda x: x.isNotNull())).alias(name))
+    items = F.col(f"{col}_freqItems")
+    return found.select(F.array_distinct(F.filter(items, lambda x: x.isNotNull())).alias(name))
 
 
 def null_counts(df: DataFrame) -> DataFrame:
