@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.relational import quoted
+from tessera.session import work_root
 
 
 def tag_partition(df: DataFrame, name: str = "partition") -> DataFrame:
@@ -57,3 +58,14 @@ def persisted(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK)
         yield cached
     finally:
         cached.unpersist()
+
+
+def freeze(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Iterative algorithms (k-means, trees, ALS) scan their input many times;
+    a frozen input is computed once and, unlike a cache, survives the loss of
+    an executor without recomputing the whole lineage.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)

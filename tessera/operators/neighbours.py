@@ -15,7 +15,6 @@ keeps no data on the driver.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -82,20 +81,25 @@ def nearest_in_groups(queries: DataFrame, candidates: DataFrame, group_col: str,
     )
     q_vals = [f"__q{i}" for i in range(len(vals))]
     pending = qs.select(F.col(query_id), F.col(group_col), *[F.col(c).alias(q) for c, q in zip(vals, q_vals)],
-                        *[cell(c).alias(h) for c, h in zip(dims, home_cols)]).join(bounds, group_col, "left")
+                        *[cell(c).alias(h) for c, h in zip(dims, home_cols)]).join(bounds, group_col, "inner")
+    # Start each query at the radius that reaches its group's occupied cells.
+    gap = F.greatest(F.lit(0), *[F.greatest(F.col(f"__lo{i}") - F.col(h), F.col(h) - F.col(f"__hi{i}"))
+                                 for i, h in enumerate(home_cols)])
+    pending = pending.withColumn("__r", F.greatest(F.lit(1), gap).cast("long"))
     work = new_work_dir(spark, "nearest")
     finished = []
-    radius = 1
+    radius = F.col("__r")
     for round_no in range(max_rounds):
         covered = F.lit(True)
         for i, h in enumerate(home_cols):
-            covered = covered & (F.col(f"__lo{i}").isNull() | (
-                (F.col(h) - F.lit(radius) <= F.col(f"__lo{i}")) & (F.col(h) + F.lit(radius) >= F.col(f"__hi{i}"))))
-        offsets = list(itertools.product(range(-radius, radius + 1), repeat=len(dims)))
-        shifts = F.array(*[F.array(*[F.lit(d) for d in off]) for off in offsets])
-        probes = pending.withColumn("__covered", covered).select(
-            "*", F.explode(shifts).alias("__off")
-        ).select("*", *[(F.col(h) + F.col("__off")[i]).alias(k) for i, (h, k) in enumerate(zip(home_cols, cell_cols))])
+            covered = covered & (F.col(h) - radius <= F.col(f"__lo{i}")) & (F.col(h) + radius >= F.col(f"__hi{i}"))
+        probes = pending.withColumn("__covered", covered)
+        for i, (h, k) in enumerate(zip(home_cols, cell_cols)):
+            # Only cells inside the group's occupied range are probed.
+            first = F.greatest(F.col(h) - radius, F.col(f"__lo{i}"))
+            last = F.least(F.col(h) + radius, F.col(f"__hi{i}"))
+            cells_in_reach = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
+            probes = probes.withColumn(k, F.explode(cells_in_reach))
         pairs = probes.join(cands_grid, [group_col, *cell_cols]).where(F.col(candidate_id) != F.col(query_id))
         pairs = pairs.withColumn("distance", l1_distance(q_vals, vals))
         per_query = Window.partitionBy(query_id)
@@ -103,20 +107,21 @@ def nearest_in_groups(queries: DataFrame, candidates: DataFrame, group_col: str,
         top = top.where(F.col("rank") <= n)
         top = top.withColumn("__found", F.count(F.lit(1)).over(per_query)).withColumn(
             "__worst", F.max("distance").over(per_query))
-        final = F.col("__covered") | ((F.col("__found") >= F.lit(n)) & (F.col("__worst") <= F.lit(radius * width)))
+        final = F.col("__covered") | (
+            (F.col("__found") >= F.lit(n)) & (F.col("__worst") <= radius.cast("double") * F.lit(width)))
         round_path = f"{work}/round={round_no}"
         top.select(*out_cols, final.alias("__final")).write.mode("overwrite").parquet(round_path)
         done = spark.read.parquet(round_path)
         finished.append(done.where(F.col("__final")).drop("__final"))
-        # A query stays pending while its answer is not final and its block has not covered its group.
+        # A query stays pending, with a doubled radius, while its answer is not final
+        # and its block has not covered its group.
         resolved = done.where(F.col("__final")).select(query_id).distinct()
-        still = pending.join(resolved, query_id, "left_anti").where(~covered)
+        still = pending.join(resolved, query_id, "left_anti").where(~covered).withColumn("__r", radius * 2)
         pending_path = f"{work}/pending={round_no}"
         still.write.mode("overwrite").parquet(pending_path)
         pending = spark.read.parquet(pending_path)
         if pending.isEmpty():
             break
-        radius *= 2
     result = finished[0]
     for extra in finished[1:]:
         result = result.unionByName(extra)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tessera.ml.features import dense_from_entries, libsvm_entries, libsvm_label
 from tessera.ml.metrics import classification_error, rmse, silhouette
 from tessera.ml.models import fit_forest_classifier, fit_kmeans, fit_tree_regressor
+from tessera.operators.layout import freeze
 from tessera.operators.sampling import hash_split
 from tessera.session import new_work_dir
 from tessera.sources.tables import read_table
@@ -34,8 +35,9 @@ def _parse(lines: DataFrame, num_features: int) -> DataFrame:
 
 
 def split_points(points: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
-    """Label each point 'train' (70%) or 'test' (30%)."""
-    return hash_split(points, [0.7, 0.3], seed, ["train", "test"], ["line", "pos"])
+    """Label each point 'train' (70%) or 'test' (30%); the result is frozen so
+    the model's many passes read it once computed."""
+    return freeze(hash_split(points, [0.7, 0.3], seed, ["train", "test"], ["line", "pos"]))
 
 
 def categorical_slots(lines: DataFrame, num_features: int = NUM_FEATURES,
@@ -97,7 +99,7 @@ def forest_rules(spark: SparkSession, model) -> DataFrame:
 
 def kmeans_points(lines: DataFrame, k: int = 2, seed: int = 1) -> DataFrame:
     """Cluster ids, sizes and centres of the points (labels ignored)."""
-    points = _parse(lines, NUM_FEATURES).select("features")
+    points = freeze(_parse(lines, NUM_FEATURES).select("features"))
     model = fit_kmeans(points, k, seed)
     sizes = model.transform(points).groupBy(F.col("prediction").cast("int").alias("cluster")).agg(
         F.count(F.lit(1)).alias("size")

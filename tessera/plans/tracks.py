@@ -16,6 +16,7 @@ from tessera.functions.arrays import pluck_first
 from tessera.functions.structured import parse_csv, to_csv_line
 from tessera.ml.features import assemble_features
 from tessera.ml.models import fit_kmeans
+from tessera.operators.layout import freeze
 from tessera.operators.neighbours import nearest_in_groups
 from tessera.operators.ordering import rank_rows, sequential_id
 from tessera.operators.sampling import unit_hash
@@ -236,7 +237,7 @@ def cluster_catalog(catalog: DataFrame, seeds: DataFrame, k: int = 3, random_see
         F.min_by(F.struct(*[c for c in scaled.columns if c not in keys]), F.col("id")).alias("r")
     ).select(*keys, "r.*")
     kept = catalog_rows.unionByName(scaled.where(F.col("is_seed")))
-    vectors = assemble_features(kept, [f"__s_{c}" for c in MODEL_FEATURES], "features")
+    vectors = freeze(assemble_features(kept, [f"__s_{c}" for c in MODEL_FEATURES], "features"))
     model = fit_kmeans(vectors, k, random_seed)
     return model.transform(vectors).select("id", "is_seed", F.col("prediction").cast("int").alias("cluster"))
 
