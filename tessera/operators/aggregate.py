@@ -37,6 +37,16 @@ def sum_count_by(df: DataFrame, keys: Sequence[Column | str], col: str) -> DataF
     ).withColumn("mean", F.try_divide(F.col("sum"), F.col("count")))
 
 
+def collect_by(df: DataFrame, keys: Sequence[Column | str], col: str, name: str = "values") -> DataFrame:
+    """All values of ``col`` per key in ascending order, repeats kept (``groupByKey``).
+
+    ``collect_list`` is merged from per-task partial lists, so each task ships
+    one list per key it saw; the result row of a key holds all of its values,
+    which is the size the caller asked for.
+    """
+    return df.groupBy(*keys).agg(F.sort_array(F.collect_list(quoted(col))).alias(name))
+
+
 def agg_by(df: DataFrame, keys: Sequence[Column | str], **aggs: Column) -> DataFrame:
     return df.groupBy(*keys).agg(*[expr.alias(name) for name, expr in aggs.items()])
 

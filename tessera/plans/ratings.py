@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.temporal import epoch_seconds_year
 from tessera.functions.text import split_text
+from tessera.operators.aggregate import collect_by
 from tessera.operators.aggregate import null_counts as column_null_counts
 from tessera.operators.relational import fill_rounded_mean
 from tessera.operators.sampling import hash_split
@@ -126,6 +127,12 @@ def labelled_split(dedup: DataFrame, weights=(0.8, 0.2), seed: int = 1) -> DataF
     return hash_split(dedup.select(*RATING_COLUMNS), weights, seed, ["train", "test"], RATING_COLUMNS)
 
 
+def user_movie_lists(dedup: DataFrame) -> DataFrame:
+    """Every movie each user rated, as one ascending list per user; a movie
+    rated twice with different values appears twice."""
+    return collect_by(dedup, ["user_id"], "movie_id", "movie_ids")
+
+
 def users_in_two_years(dedup: DataFrame, year_a: int = 2005, year_b: int = 2010) -> DataFrame:
     """Users with at least one rating in each of two UTC calendar years."""
     year = epoch_seconds_year("rated_at")
@@ -260,6 +267,10 @@ def labelled_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labelled_split(_dedup(spark, tables_dir))
 
 
+def user_movie_lists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return user_movie_lists(_dedup(spark, tables_dir))
+
+
 def users_in_two_years_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return users_in_two_years(_dedup(spark, tables_dir))
 
@@ -336,6 +347,9 @@ y AS (SELECT user_id,
 SELECT user_id FROM y GROUP BY user_id
 HAVING COUNT(*) FILTER (WHERE yr = 2005) > 0 AND COUNT(*) FILTER (WHERE yr = 2010) > 0"""
 
+USER_MOVIE_LISTS_SQL = "WITH " + _DEDUP_CTE + """
+SELECT user_id, list_sort(list(movie_id)) AS movie_ids FROM d GROUP BY user_id"""
+
 WITH_TITLES_SQL = "WITH " + _DEDUP_CTE + """
 SELECT d.user_id, d.movie_id, d.rating, d.rated_at, mv.title, mv.genres
 FROM d LEFT JOIN movies mv ON d.movie_id = mv.movie_id"""
