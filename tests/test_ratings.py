@@ -19,6 +19,7 @@ CASES = [
     (ratings.fill_missing_ratings_job, ratings.FILL_ROUNDED_MEAN_SQL),
     (ratings.ratings_for_movies_job, ratings.RATINGS_FOR_MOVIE_LIST_SQL),
     (ratings.users_in_two_years_job, ratings.USERS_IN_TWO_YEARS_SQL),
+    (ratings.user_movie_lists_job, ratings.USER_MOVIE_LISTS_SQL),
     (ratings.with_titles_job, ratings.WITH_TITLES_SQL),
     (ratings.genre_summary_job, ratings.GENRE_SUMMARY_SQL),
     (ratings.ratings_report_job, ratings.RATINGS_REPORT_SQL),
