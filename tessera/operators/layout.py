@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.relational import quoted
-from tessera.session import work_root
+from tessera.session import new_work_dir
 
 
 def tag_partition(df: DataFrame, name: str = "partition") -> DataFrame:
@@ -61,11 +61,15 @@ def persisted(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK)
 
 
 def freeze(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+    """Write ``df`` once as Parquet below the shared work folder and read it back.
 
     Iterative algorithms (k-means, trees, ALS) scan their input many times;
     a frozen input is computed once and, unlike a cache, survives the loss of
-    an executor without recomputing the whole lineage.
+    an executor without recomputing the whole lineage.  A Parquet table is
+    written in a single pass, where a reliable RDD checkpoint runs its input
+    twice (once to count, once to save) unless it is also cached.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, "frozen")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -7,7 +7,8 @@ cells within ``R`` steps of its own cell.  Any candidate outside that block
 differs by more than ``R × width`` in one gridded column, so its L1 distance
 exceeds ``R × width``.  When the ``n``-th nearest found is within that bound,
 or the block already contains every cell of the group, the answer is final.
-Otherwise the point is retried with a doubled radius.  Each round is one
+Otherwise the ``n``-th distance found so far gives the radius that makes the
+next round final, or, with fewer than ``n`` found, the radius doubles.  Each round is one
 equi-join on (group, cell) plus a per-point top-n, and its results are
 written to a shared folder, so rounds survive executor loss and the loop
 keeps no data on the driver.
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,18 +111,25 @@ def nearest_in_groups(queries: DataFrame, candidates: DataFrame, group_col: str,
         final = F.col("__covered") | (
             (F.col("__found") >= F.lit(n)) & (F.col("__worst") <= radius.cast("double") * F.lit(width)))
         round_path = f"{work}/round={round_no}"
-        top.select(*out_cols, final.alias("__final")).write.mode("overwrite").parquet(round_path)
+        top.select(*out_cols, final.alias("__final"), "__found", "__worst").write.mode("overwrite").parquet(round_path)
         done = spark.read.parquet(round_path)
-        finished.append(done.where(F.col("__final")).drop("__final"))
-        # A query stays pending, with a doubled radius, while its answer is not final
-        # and its block has not covered its group.
-        resolved = done.where(F.col("__final")).select(query_id).distinct()
-        still = pending.join(resolved, query_id, "left_anti").where(~covered).withColumn("__r", radius * 2)
+        finished.append(done.where(F.col("__final")).select(*out_cols))
+        # One status row per query that found any candidate.  A query without
+        # one is final exactly when its block already covers its group.
+        status = done.where(F.col("rank") == 1).select(query_id, "__final", "__found", "__worst")
+        still = pending.join(status, query_id, "left").where(~F.coalesce(F.col("__final"), covered))
+        # With n candidates found, every closer candidate lies within
+        # floor(worst / width) + 1 cells in each gridded column, so that radius
+        # makes the next round final.  With fewer found, the radius doubles.
+        exact_reach = F.greatest(radius + 1, F.floor(F.col("__worst") / F.lit(width)).cast("long") + 1)
+        next_radius = F.when(F.col("__found") >= F.lit(n), exact_reach).otherwise(radius * 2)
+        still = still.withColumn("__r", next_radius.cast("long")).drop("__final", "__found", "__worst")
+        left_over = Observation(f"nearest_pending_{round_no}")
         pending_path = f"{work}/pending={round_no}"
-        still.write.mode("overwrite").parquet(pending_path)
-        pending = spark.read.parquet(pending_path)
-        if pending.isEmpty():
+        still.observe(left_over, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(pending_path)
+        if not left_over.get["rows"]:
             break
+        pending = spark.read.parquet(pending_path)
     result = finished[0]
     for extra in finished[1:]:
         result = result.unionByName(extra)

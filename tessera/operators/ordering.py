@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,7 +57,12 @@ def sequential_id(df: DataFrame, order: Sequence[Column | str], id_col: str = "r
     work_root(spark)
     keys = _cols(order) + [F.col(_TIEBREAK)]
     staged = df.withColumn(_TIEBREAK, F.monotonically_increasing_id())
-    frozen = staged.repartitionByRange(*keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    # The checkpoint keeps each range partition as one partition, which the
+    # numbering relies on; caching first lets it save what the counting job
+    # computed instead of running the sort a second time.
+    sorted_parts = staged.repartitionByRange(*keys).sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK)
+    frozen = sorted_parts.checkpoint(eager=True)
+    sorted_parts.unpersist()
     positioned = frozen.withColumn(_POSITION, F.monotonically_increasing_id())
     part = F.shiftright(F.col(_POSITION), _PARTITION_BITS)
     counts = positioned.groupBy(part.alias("part")).count().collect()
@@ -86,7 +92,9 @@ def kth_smallest(df: DataFrame, col: str, k: int, small_k: int = 100_000,
 
     Small ``k`` uses a distributed top-k.  Large ``k`` narrows a value bracket
     with ``approxQuantile`` until at most ``small_k`` candidates remain, counting
-    the rows below the bracket, and then takes a top-k inside it.  Returns one
+    the rows below the bracket, and then takes a top-k inside it.  A bracket
+    that shrinks to a single repeated value (a hot value holding much of the
+    column) answers directly.  Returns one
     row ``value``, or no row when fewer than ``k`` values exist.
     """
     if k < 1:
@@ -111,7 +119,14 @@ def kth_smallest(df: DataFrame, col: str, k: int, small_k: int = 100_000,
                 F.count_if((F.col("value") >= lo) & (F.col("value") <= hi)).alias("inside"),
             ).first()
             under, inside = int(stats["under"]), int(stats["inside"])
-            if not (under < remaining <= under + inside) or inside >= n:
+            if not (under < remaining <= under + inside):
+                break
+            if lo == hi:
+                # A repeated value fills the whole bracket, so it is the answer;
+                # no top-k over its (possibly huge) run of copies is needed.
+                return candidates.where(F.col("value") == F.lit(lo)).limit(1).select(
+                    F.col("value").cast(out_type).alias("value"))
+            if inside >= n:
                 break
             candidates = candidates.where((F.col("value") >= lo) & (F.col("value") <= hi))
             remaining -= under

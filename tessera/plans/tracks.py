@@ -130,13 +130,28 @@ def standard_scale_catalog(catalog: DataFrame) -> DataFrame:
     complete = catalog
     for c in DISTANCE_FEATURES:
         complete = complete.where(F.col(c).isNotNull())
-    spread = complete.agg(F.struct(*[F.stddev_samp(F.col(c).cast("double")).alias(c)
-                                     for c in DISTANCE_FEATURES])).scalar()
-    scaled = [
-        F.when(spread.getField(c) == F.lit(0.0), F.lit(0.0)).otherwise(F.col(c).cast("double") / spread.getField(c))
-        for c in DISTANCE_FEATURES
-    ]
-    return complete.select("id", F.array(*scaled).alias("scaled"))
+    spread = feature_spread(complete, DISTANCE_FEATURES)
+    return complete.select("id", F.array(*[divide_by_spread(c, spread[c]) for c in DISTANCE_FEATURES]).alias("scaled"))
+
+
+def feature_spread(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
+    """Sample standard deviation of each column, from one aggregate pass.
+
+    The result is one row of ``len(cols)`` numbers, so it is fetched and used
+    as literals: a scalar subquery per use would repeat the input's whole
+    plan in every scaled column.
+    """
+    row = df.agg(*[F.stddev_samp(F.col(c).cast("double")).alias(c) for c in cols]).first()
+    return {c: row[c] for c in cols}
+
+
+def divide_by_spread(col: str, spread: float | None) -> F.Column:
+    """``col`` divided by its spread, without centring; 0 where the spread is 0."""
+    if spread is None:
+        return F.lit(None).cast("double")
+    if spread == 0.0:
+        return F.lit(0.0)
+    return F.col(col).cast("double") / F.lit(float(spread))
 
 
 # ---------------------------------------------------------------- saved tracks
@@ -226,12 +241,8 @@ def cluster_catalog(catalog: DataFrame, seeds: DataFrame, k: int = 3, random_see
     rows = union.join(index, "artists", "left")
     for c in MODEL_FEATURES:
         rows = rows.where(F.col(c).isNotNull())
-    spread = rows.agg(F.struct(*[F.stddev_samp(F.col(c).cast("double")).alias(c) for c in MODEL_FEATURES])).scalar()
-    scaled = rows.withColumns({
-        f"__s_{c}": F.when(spread.getField(c) == F.lit(0.0), F.lit(0.0)).otherwise(
-            F.col(c).cast("double") / spread.getField(c))
-        for c in MODEL_FEATURES
-    })
+    spread = feature_spread(rows, MODEL_FEATURES)
+    scaled = rows.withColumns({f"__s_{c}": divide_by_spread(c, spread[c]) for c in MODEL_FEATURES})
     keys = ["name", "artists", *MODEL_FEATURES]
     catalog_rows = scaled.where(~F.col("is_seed")).groupBy(*keys).agg(
         F.min_by(F.struct(*[c for c in scaled.columns if c not in keys]), F.col("id")).alias("r")

@@ -46,6 +46,15 @@ def test_kth_smallest_brute_force(spark, k):
     assert [r.value for r in got] == [want]
 
 
+@pytest.mark.parametrize("k", [10, 1000, 1500, 2500, 2990])
+def test_kth_smallest_with_a_hot_value(spark, k):
+    # A third of the values are one repeated number in the middle of the range.
+    values = [50.0 if i % 3 == 0 else float(i % 997) for i in range(3000)]
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(5)
+    got = kth_smallest(df, "x", k, small_k=100).collect()
+    assert [r.value for r in got] == [sorted(values)[k - 1]]
+
+
 def test_kth_smallest_beyond_count_gives_no_row(spark):
     df = spark.createDataFrame([(1.0,), (None,)], "x double")
     assert kth_smallest(df, "x", 2).count() == 0
