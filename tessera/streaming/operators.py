@@ -1,5 +1,5 @@
-"""Stream operators: per-batch word counts, a running count, and a job that
-fires once enough rows have arrived.
+"""Stream operators: SQL over a streaming view, per-batch word counts, a
+running count, and a job that fires once enough rows have arrived.
 
 All state that matters after a failure lives in the query checkpoint or in
 files written per batch id; nothing is kept in Python variables, because a
@@ -45,6 +45,19 @@ def read_batch_counts(spark: SparkSession, out_path: str) -> DataFrame:
     return spark.read.schema(BATCH_COUNTS_SCHEMA).parquet(out_path).select("batch_id", "word", "count")
 
 
+def stream_sql(stream: DataFrame, view: str, query: str) -> DataFrame:
+    """Run Spark SQL over a streaming DataFrame registered as ``view``.
+
+    The result is itself a stream: projections and filters stay stateless,
+    and an aggregate keeps its running state in the query checkpoint of the
+    sink it is written to.  The view is local to the session; pass a unique
+    name (see :func:`tessera.session.unique_name`) when several queries run
+    side by side.
+    """
+    stream.createOrReplaceTempView(view)
+    return stream.sparkSession.sql(query)
+
+
 def running_count(stream: DataFrame) -> DataFrame:
     """Rows seen since the stream started, kept in the query's checkpointed state.
 

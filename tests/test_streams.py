@@ -234,3 +234,17 @@ def test_recommend_when_ready_job_laws(spark, sf0001):
     assert all(r.id != r.seed_id for r in rows)
     ordered = sorted(rows, key=lambda r: r.rank)
     assert all(a.distance <= b.distance for a, b in zip(ordered, ordered[1:]))
+
+
+def test_stream_sql_equals_batch_sql(spark, odd):
+    checkpoint = f"{spark.sparkContext.getCheckpointDir()}/stream-sql-test"
+    query = ("SELECT storeProvince, COUNT(*) AS receipts, COUNT(payType) AS typed "
+             "FROM {view} WHERE receivable < 10000 GROUP BY storeProvince")
+    stream = table_stream(spark, odd, "receipts")
+    counts = operators.stream_sql(stream, "receipts_arriving", query.format(view="receipts_arriving"))
+    q = sinks.stream_to_memory(counts, "receipts_sql_counts", mode="complete", checkpoint=checkpoint)
+    sinks.run_until_done(q)
+    read_table(spark, odd, "receipts").createOrReplaceTempView("receipts_at_rest")
+    want = spark.sql(query.format(view="receipts_at_rest"))
+    got = spark.table("receipts_sql_counts")
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
