@@ -35,14 +35,23 @@ def l1_distance(cols_a: Sequence[str], cols_b: Sequence[str]):
 
 def nearest_in_groups(queries: DataFrame, candidates: DataFrame, group_col: str, value_cols: Sequence[str],
                       n: int, query_id: str = "seed_id", candidate_id: str = "id",
-                      grid_dims: int = 3, per_cell: float | None = None, max_rounds: int = 40) -> DataFrame:
+                      grid_dims: int = 3, per_cell: float | None = None, max_rounds: int = 40,
+                      broadcast_bytes: int = 64 << 20) -> DataFrame:
     """For each query row, its ``n`` nearest candidates of the same group.
 
     ``queries`` holds ``query_id``, ``group_col`` and ``value_cols``;
     ``candidates`` holds ``candidate_id``, ``group_col``, ``value_cols`` and any
-    payload columns.  A candidate with the query's own id is skipped, and rows
+    payload columns; candidate ids are unique.  A candidate with the query's own id is skipped, and rows
     with a null value are ignored.  Returns ``query_id``, ``rank`` (1..n by
     distance, then candidate id), ``distance`` and the candidate's columns.
+
+    The candidates are broadcast to the probing tasks only when their
+    measured size (row count and text lengths, from the same pass that sizes
+    the grid) is at most ``broadcast_bytes``; larger candidate tables are
+    joined by a sort-merge join on (group, cell), whose skewed cells adaptive
+    execution splits.  The probe side is never broadcast: exploding a query
+    into its cells multiplies its rows, which the planner's size estimate
+    does not see.
     """
     spark = queries.sparkSession
     vals = list(value_cols)
@@ -55,8 +64,15 @@ def nearest_in_groups(queries: DataFrame, candidates: DataFrame, group_col: str,
     out_cols = [query_id, "rank", "distance"] + [c for c in payload if c != query_id]
 
     # Grid columns: the value columns with the widest spread among candidates.
+    row_bytes = F.lit(64)
+    for field in cands.schema.fields:
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            row_bytes = row_bytes + F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)) + F.lit(8)
+        else:
+            row_bytes = row_bytes + F.lit(8)
     stats = cands.agg(*[(F.max(c).cast("double") - F.min(c).cast("double")).alias(c) for c in vals],
-                      F.count(F.lit(1)).alias("__n"), F.count_distinct(group_col).alias("__groups")).first()
+                      F.count(F.lit(1)).alias("__n"), F.count_distinct(group_col).alias("__groups"),
+                      F.sum(row_bytes).alias("__bytes")).first()
     if not stats["__n"]:
         schema = T.StructType([qs.schema[query_id], T.StructField("rank", T.IntegerType()),
                                T.StructField("distance", T.DoubleType())]
@@ -75,7 +91,12 @@ def nearest_in_groups(queries: DataFrame, candidates: DataFrame, group_col: str,
 
     cell_cols = [f"__cell{i}" for i in range(len(dims))]
     home_cols = [f"__home{i}" for i in range(len(dims))]
-    cands_grid = cands.select("*", *[cell(c).alias(k) for c, k in zip(dims, cell_cols)])
+    # Pairs carry only ids, the distance and per-query flags through the
+    # shuffle and ranking; the candidates' other columns are attached to the
+    # n winners at the end.
+    cands_grid = cands.select(candidate_id, group_col, *vals, *[cell(c).alias(k) for c, k in zip(dims, cell_cols)])
+    small = stats["__bytes"] <= broadcast_bytes
+    cands_side = F.broadcast(cands_grid) if small else cands_grid.hint("merge")
     bounds = cands_grid.groupBy(group_col).agg(
         *[F.min(k).alias(f"__lo{i}") for i, k in enumerate(cell_cols)],
         *[F.max(k).alias(f"__hi{i}") for i, k in enumerate(cell_cols)],
@@ -90,19 +111,24 @@ def nearest_in_groups(queries: DataFrame, candidates: DataFrame, group_col: str,
     work = new_work_dir(spark, "nearest")
     finished = []
     radius = F.col("__r")
+    # Each query fans out into many probes and pairs, so the queries are
+    # spread over a fixed number of tasks first: a small query table read as
+    # one partition would otherwise do all of the pair work in a single task.
+    # (A fixed count is not merged back into one partition by adaptive execution.)
+    spread = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     for round_no in range(max_rounds):
         covered = F.lit(True)
         for i, h in enumerate(home_cols):
             covered = covered & (F.col(h) - radius <= F.col(f"__lo{i}")) & (F.col(h) + radius >= F.col(f"__hi{i}"))
-        probes = pending.withColumn("__covered", covered)
+        probes = pending.repartition(spread, query_id).withColumn("__covered", covered)
         for i, (h, k) in enumerate(zip(home_cols, cell_cols)):
             # Only cells inside the group's occupied range are probed.
             first = F.greatest(F.col(h) - radius, F.col(f"__lo{i}"))
             last = F.least(F.col(h) + radius, F.col(f"__hi{i}"))
             cells_in_reach = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
             probes = probes.withColumn(k, F.explode(cells_in_reach))
-        pairs = probes.join(cands_grid, [group_col, *cell_cols]).where(F.col(candidate_id) != F.col(query_id))
-        pairs = pairs.withColumn("distance", l1_distance(q_vals, vals))
+        pairs = probes.join(cands_side, [group_col, *cell_cols]).where(F.col(candidate_id) != F.col(query_id))
+        pairs = pairs.select(query_id, candidate_id, "__r", "__covered", l1_distance(q_vals, vals).alias("distance"))
         per_query = Window.partitionBy(query_id)
         top = pairs.withColumn("rank", F.row_number().over(per_query.orderBy("distance", candidate_id)))
         top = top.where(F.col("rank") <= n)
@@ -111,9 +137,10 @@ def nearest_in_groups(queries: DataFrame, candidates: DataFrame, group_col: str,
         final = F.col("__covered") | (
             (F.col("__found") >= F.lit(n)) & (F.col("__worst") <= radius.cast("double") * F.lit(width)))
         round_path = f"{work}/round={round_no}"
-        top.select(*out_cols, final.alias("__final"), "__found", "__worst").write.mode("overwrite").parquet(round_path)
+        top.select(query_id, "rank", "distance", candidate_id, final.alias("__final"), "__found", "__worst") \
+            .write.mode("overwrite").parquet(round_path)
         done = spark.read.parquet(round_path)
-        finished.append(done.where(F.col("__final")).select(*out_cols))
+        finished.append(done.where(F.col("__final")).select(query_id, "rank", "distance", candidate_id))
         # One status row per query that found any candidate.  A query without
         # one is final exactly when its block already covers its group.
         status = done.where(F.col("rank") == 1).select(query_id, "__final", "__found", "__worst")
@@ -133,4 +160,6 @@ def nearest_in_groups(queries: DataFrame, candidates: DataFrame, group_col: str,
     result = finished[0]
     for extra in finished[1:]:
         result = result.unionByName(extra)
-    return result.select(*out_cols).withColumn("rank", F.col("rank").cast("int"))
+    details = cands.select(*payload)
+    found = result.join(F.broadcast(details) if small else details, candidate_id, "inner")
+    return found.select(*out_cols).withColumn("rank", F.col("rank").cast("int"))

@@ -67,7 +67,8 @@ def test_pick_seeds_are_eligible_and_repeatable(spark, sf001):
     assert seeds.count() == eligible.select("account_id").distinct().count()
 
 
-def test_nearest_search_matches_brute_force_with_skew_and_ties(spark):
+@pytest.mark.parametrize("broadcast_bytes", [64 << 20, 0])
+def test_nearest_search_matches_brute_force_with_skew_and_ties(spark, broadcast_bytes):
     rng = np.random.default_rng(11)
     cands = []
     for i in range(400):
@@ -81,7 +82,7 @@ def test_nearest_search_matches_brute_force_with_skew_and_ties(spark):
     seeds.append(("c001", cands[1][1], *cands[1][2:]))  # a seed that is also a candidate
     cdf = spark.createDataFrame(cands, "id string, g int, a double, b double, c double")
     sdf = spark.createDataFrame(seeds, "seed_id string, g int, a double, b double, c double")
-    got = nearest_in_groups(sdf, cdf, "g", ["a", "b", "c"], 7).collect()
+    got = nearest_in_groups(sdf, cdf, "g", ["a", "b", "c"], 7, broadcast_bytes=broadcast_bytes).collect()
     want = []
     for sid, g, *sv in seeds:
         pool = [(sum(abs(x - y) for x, y in zip(sv, cv)), cid) for cid, cg, *cv in cands if cg == g and cid != sid]
