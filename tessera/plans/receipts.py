@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.layout import bucket_of, write_by_bucket
+from tessera.operators.layout import bucket_of, partition_by, partition_profile, write_by_bucket
 from tessera.operators.ordering import kth_smallest, sequential_id
 from tessera.operators.sampling import sample_fraction, sample_n, sample_with_replacement
 from tessera.session import new_work_dir
@@ -34,6 +34,16 @@ def store_bucket_layout(spark: SparkSession, receipts: DataFrame, path: str, n:
     return spark.read.parquet(path).select("orderID", "storeID", F.col("bucket").cast("int"))
 
 
+def store_partition_profile(receipts: DataFrame, n: int = 8) -> DataFrame:
+    """Rows and store-id range of each partition after placing receipts in
+    partition ``storeID mod n``; a partition far above the others marks a
+    skewed store bucket before a large write or join."""
+    placed = partition_by(receipts.select("storeID"), n, "storeID", direct=True)
+    return partition_profile(placed, "storeID").select(
+        F.col("partition").cast("int"), "rows", F.col("min_key").alias("min_store"),
+        F.col("max_key").alias("max_store"))
+
+
 def amount_kth_smallest(receipts: DataFrame, k: int = 3) -> DataFrame:
     """The exact ``k``-th smallest non-null receipt amount."""
     return kth_smallest(receipts, "receivable", k)
@@ -65,6 +75,10 @@ def partition_by_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_bucket_layout(spark, _receipts(spark, tables_dir), new_work_dir(spark, "store_buckets"))
 
 
+def partition_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store_partition_profile(_receipts(spark, tables_dir))
+
+
 def kth_smallest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return amount_kth_smallest(_receipts(spark, tables_dir))
 
@@ -75,6 +89,11 @@ FROM receipts"""
 
 PARTITION_BY_STORE_SQL = "SELECT orderID, storeID, CAST(storeID % 8 AS INTEGER) AS bucket FROM receipts"
 
+PARTITION_PROFILE_SQL = """
+SELECT CAST(((storeID % 8) + 8) % 8 AS INTEGER) AS partition, COUNT(*) AS rows, MIN(storeID) AS min_store,
+       MAX(storeID) AS max_store
+FROM receipts GROUP BY 1"""
+
 KTH_SMALLEST_SQL = """
 SELECT receivable AS value FROM receipts WHERE receivable IS NOT NULL
 ORDER BY receivable LIMIT 1 OFFSET 2"""

@@ -11,6 +11,7 @@ from tessera.plans import receipts
 @pytest.mark.parametrize("job,sql", [
     (receipts.partition_by_store_job, receipts.PARTITION_BY_STORE_SQL),
     (receipts.kth_smallest_job, receipts.KTH_SMALLEST_SQL),
+    (receipts.partition_profile_job, receipts.PARTITION_PROFILE_SQL),
 ])
 def test_matches_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), duck(sf001), sql)
@@ -55,6 +56,20 @@ def test_kth_smallest_with_a_hot_value(spark, k):
     assert [r.value for r in got] == [sorted(values)[k - 1]]
 
 
+def test_partition_profile_finds_a_hot_store(spark):
+    # One store holds a third of the rows, and some store ids are negative.
+    rows = [(17 if i % 3 == 0 else (i % 50) - 20,) for i in range(900)]
+    df = spark.createDataFrame(rows, "storeID long")
+    got = {r.partition: (r.rows, r.min_store, r.max_store) for r in receipts.store_partition_profile(df, 4).collect()}
+    want = {}
+    for (s,) in rows:
+        b = s % 4
+        n, lo, hi = want.get(b, (0, s, s))
+        want[b] = (n + 1, min(lo, s), max(hi, s))
+    assert got == want
+    assert got[17 % 4][0] > 300
+
+
 def test_kth_smallest_beyond_count_gives_no_row(spark):
     df = spark.createDataFrame([(1.0,), (None,)], "x double")
     assert kth_smallest(df, "x", 2).count() == 0
