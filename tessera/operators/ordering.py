@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,11 +57,8 @@ def sequential_id(df: DataFrame, order: Sequence[Column | str], id_col: str = "r
     keys = _cols(order) + [F.col(_TIEBREAK)]
     staged = df.withColumn(_TIEBREAK, F.monotonically_increasing_id())
     # The checkpoint keeps each range partition as one partition, which the
-    # numbering relies on; caching first lets it save what the counting job
-    # computed instead of running the sort a second time.
-    sorted_parts = staged.repartitionByRange(*keys).sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK)
-    frozen = sorted_parts.checkpoint(eager=True)
-    sorted_parts.unpersist()
+    # numbering relies on; its saving pass reuses the range shuffle's files.
+    frozen = staged.repartitionByRange(*keys).sortWithinPartitions(*keys).checkpoint(eager=True)
     positioned = frozen.withColumn(_POSITION, F.monotonically_increasing_id())
     part = F.shiftright(F.col(_POSITION), _PARTITION_BITS)
     counts = positioned.groupBy(part.alias("part")).count().collect()
