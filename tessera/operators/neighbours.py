@@ -1,17 +1,18 @@
 """Exact k-nearest neighbours under Manhattan (L1) distance, without all pairs.
 
 Joining every query point to every candidate of its group grows with the
-product of the two.  Here candidates are bucketed into a grid over the few
-value columns with the widest spread.  A query point is joined only to the
-cells within ``R`` steps of its own cell.  Any candidate outside that block
-differs by more than ``R × width`` in one gridded column, so its L1 distance
-exceeds ``R × width``.  When the ``n``-th nearest found is within that bound,
-or the block already contains every cell of the group, the answer is final.
-Otherwise the ``n``-th distance found so far gives the radius that makes the
-next round final, or, with fewer than ``n`` found, the radius doubles.  Each round is one
-equi-join on (group, cell) plus a per-point top-n, and its results are
-written to a shared folder, so rounds survive executor loss and the loop
-keeps no data on the driver.
+product of the two.  Candidates that are exact copies in every value column
+are first cut to the few that can rank.  The rest are bucketed into a grid
+over the few value columns with the widest spread.  A query point is joined
+only to the cells within ``R`` steps of its own cell.  Any candidate outside
+that block differs by more than ``R × width`` in one gridded column, so its L1
+distance exceeds ``R × width``.  When the ``n``-th nearest found is within that
+bound, or the block already contains every cell of the group, the answer is
+final.  Otherwise the ``n``-th distance found so far gives the radius that
+makes the next round final, or, with fewer than ``n`` found, the radius
+doubles.  Each round is one equi-join on (group, cell) plus a per-point top-n,
+and its results are written to a shared folder, so rounds survive executor
+loss and the loop keeps no data on the driver.
 """
 
 from __future__ import annotations
@@ -62,6 +63,19 @@ def nearest_in_groups(queries: DataFrame, candidates: DataFrame, group_col: str,
         qs = qs.where(F.col(c).isNotNull())
     payload = [c for c in candidates.columns if c != group_col]
     out_cols = [query_id, "rank", "distance"] + [c for c in payload if c != query_id]
+    work = new_work_dir(spark, "nearest")
+
+    # Copies (candidates equal in group and every value column) are at the
+    # same distance from any query and rank among themselves by id, so only
+    # their n + 1 smallest ids can be chosen (one may be the query itself).
+    # Keeping just those makes a point mass of many copies cost no more than
+    # n + 1 candidates; Spark limits each group per task before the shuffle.
+    # The reduced table is written once and read by every round.
+    copies = Window.partitionBy(group_col, *vals).orderBy(candidate_id)
+    cands_path = f"{work}/candidates"
+    cands.withColumn("__copy", F.row_number().over(copies)).where(F.col("__copy") <= F.lit(n + 1)) \
+        .drop("__copy").write.parquet(cands_path)
+    cands = spark.read.parquet(cands_path)
 
     # Grid columns: the value columns with the widest spread among candidates.
     row_bytes = F.lit(64)
@@ -108,7 +122,6 @@ def nearest_in_groups(queries: DataFrame, candidates: DataFrame, group_col: str,
     gap = F.greatest(F.lit(0), *[F.greatest(F.col(f"__lo{i}") - F.col(h), F.col(h) - F.col(f"__hi{i}"))
                                  for i, h in enumerate(home_cols)])
     pending = pending.withColumn("__r", F.greatest(F.lit(1), gap).cast("long"))
-    work = new_work_dir(spark, "nearest")
     finished = []
     radius = F.col("__r")
     # Each query fans out into many probes and pairs, so the queries are
