@@ -34,10 +34,18 @@ def l1_distance(cols_a: Sequence[str], cols_b: Sequence[str]):
     return total
 
 
+def _all_equal(cols, names):
+    """``cols[i] == names[i]`` for every i."""
+    cond = F.lit(True)
+    for c, name in zip(cols, names):
+        cond = cond & (c == F.col(name))
+    return cond
+
+
 def nearest_in_groups(queries: DataFrame, candidates: DataFrame, group_col: str, value_cols: Sequence[str],
                       n: int, query_id: str = "seed_id", candidate_id: str = "id",
                       grid_dims: int = 3, per_cell: float | None = None, max_rounds: int = 40,
-                      broadcast_bytes: int = 64 << 20) -> DataFrame:
+                      broadcast_bytes: int = 64 << 20, max_levels: int = 3) -> DataFrame:
     """For each query row, its ``n`` nearest candidates of the same group.
 
     ``queries`` holds ``query_id``, ``group_col`` and ``value_cols``;
@@ -100,24 +108,52 @@ def nearest_in_groups(queries: DataFrame, candidates: DataFrame, group_col: str,
     cells = max(1.0, stats["__n"] / max(stats["__groups"], 1) / (per_cell or 2.0 * n))
     width = max((volume / cells) ** (1.0 / len(dims)), 1e-9)
 
+    # Grid levels: level L halves the cell width L times.  Dense coarse cells
+    # make the finer levels worth keeping; each query then searches at the
+    # level that suits the density of its own coarse cell.  The pruning bound
+    # holds at any one level, so every answer stays exact.
+    target = per_cell or 2.0 * n
+    coarse = [F.floor(F.col(c).cast("double") / F.lit(width)).cast("long") for c in dims]
+    occupancy = cands.groupBy(F.col(group_col).alias("__og"), *[k.alias(f"__oc{i}") for i, k in enumerate(coarse)]) \
+        .agg(F.count(F.lit(1)).alias("__occupied"))
+    densest = occupancy.agg(F.max("__occupied")).first()[0] or 0
+    levels = 0
+    while levels < max_levels and densest / target > float(2 ** (len(dims) * levels)):
+        levels += 1
+    level_width = F.lit(width) / F.pow(F.lit(2.0), F.col("__level"))
+
     def cell(c):
-        return F.floor(F.col(c).cast("double") / F.lit(width)).cast("long")
+        return F.floor(F.col(c).cast("double") / F.col("__w")).cast("long")
 
     cell_cols = [f"__cell{i}" for i in range(len(dims))]
     home_cols = [f"__home{i}" for i in range(len(dims))]
     # Pairs carry only ids, the distance and per-query flags through the
     # shuffle and ranking; the candidates' other columns are attached to the
     # n winners at the end.
-    cands_grid = cands.select(candidate_id, group_col, *vals, *[cell(c).alias(k) for c, k in zip(dims, cell_cols)])
-    small = stats["__bytes"] <= broadcast_bytes
+    leveled = cands.select(candidate_id, group_col, *vals,
+                           F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("__level"))
+    leveled = leveled.withColumn("__w", level_width)
+    cands_grid = leveled.select(candidate_id, group_col, "__level", *vals,
+                                *[cell(c).alias(k) for c, k in zip(dims, cell_cols)])
+    small = stats["__bytes"] * (levels + 1) <= broadcast_bytes
     cands_side = F.broadcast(cands_grid) if small else cands_grid.hint("merge")
-    bounds = cands_grid.groupBy(group_col).agg(
+    bounds = cands_grid.groupBy(group_col, "__level").agg(
         *[F.min(k).alias(f"__lo{i}") for i, k in enumerate(cell_cols)],
         *[F.max(k).alias(f"__hi{i}") for i, k in enumerate(cell_cols)],
     )
     q_vals = [f"__q{i}" for i in range(len(vals))]
-    pending = qs.select(F.col(query_id), F.col(group_col), *[F.col(c).alias(q) for c, q in zip(vals, q_vals)],
-                        *[cell(c).alias(h) for c, h in zip(dims, home_cols)]).join(bounds, group_col, "inner")
+    home_density = F.coalesce(F.col("__occupied"), F.lit(0)).cast("double") / F.lit(target)
+    # The finest level whose cells still hold about ``target`` candidates of this density.
+    query_level = F.lit(0)
+    for level in range(1, levels + 1):
+        query_level = F.when(home_density > F.lit(float(2 ** (len(dims) * level))), F.lit(level)).otherwise(query_level)
+    in_home_cell = (F.col(group_col) == F.col("__og")) & _all_equal(coarse, [f"__oc{i}" for i in range(len(dims))])
+    located = qs.join(occupancy, in_home_cell, "left")
+    located = located.withColumn("__level", query_level).withColumn("__w", level_width)
+    pending = located.select(F.col(query_id), F.col(group_col), "__level", "__w",
+                             *[F.col(c).alias(q) for c, q in zip(vals, q_vals)],
+                             *[cell(c).alias(h) for c, h in zip(dims, home_cols)]).join(
+        bounds, [group_col, "__level"], "inner")
     # Start each query at the radius that reaches its group's occupied cells.
     gap = F.greatest(F.lit(0), *[F.greatest(F.col(f"__lo{i}") - F.col(h), F.col(h) - F.col(f"__hi{i}"))
                                  for i, h in enumerate(home_cols)])
@@ -140,15 +176,17 @@ def nearest_in_groups(queries: DataFrame, candidates: DataFrame, group_col: str,
             last = F.least(F.col(h) + radius, F.col(f"__hi{i}"))
             cells_in_reach = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
             probes = probes.withColumn(k, F.explode(cells_in_reach))
-        pairs = probes.join(cands_side, [group_col, *cell_cols]).where(F.col(candidate_id) != F.col(query_id))
-        pairs = pairs.select(query_id, candidate_id, "__r", "__covered", l1_distance(q_vals, vals).alias("distance"))
+        pairs = probes.join(cands_side, [group_col, "__level", *cell_cols]).where(
+            F.col(candidate_id) != F.col(query_id))
+        pairs = pairs.select(query_id, candidate_id, "__r", "__w", "__covered",
+                             l1_distance(q_vals, vals).alias("distance"))
         per_query = Window.partitionBy(query_id)
         top = pairs.withColumn("rank", F.row_number().over(per_query.orderBy("distance", candidate_id)))
         top = top.where(F.col("rank") <= n)
         top = top.withColumn("__found", F.count(F.lit(1)).over(per_query)).withColumn(
             "__worst", F.max("distance").over(per_query))
         final = F.col("__covered") | (
-            (F.col("__found") >= F.lit(n)) & (F.col("__worst") <= radius.cast("double") * F.lit(width)))
+            (F.col("__found") >= F.lit(n)) & (F.col("__worst") <= radius.cast("double") * F.col("__w")))
         round_path = f"{work}/round={round_no}"
         top.select(query_id, "rank", "distance", candidate_id, final.alias("__final"), "__found", "__worst") \
             .write.mode("overwrite").parquet(round_path)
@@ -161,7 +199,7 @@ def nearest_in_groups(queries: DataFrame, candidates: DataFrame, group_col: str,
         # With n candidates found, every closer candidate lies within
         # floor(worst / width) + 1 cells in each gridded column, so that radius
         # makes the next round final.  With fewer found, the radius doubles.
-        exact_reach = F.greatest(radius + 1, F.floor(F.col("__worst") / F.lit(width)).cast("long") + 1)
+        exact_reach = F.greatest(radius + 1, F.floor(F.col("__worst") / F.col("__w")).cast("long") + 1)
         next_radius = F.when(F.col("__found") >= F.lit(n), exact_reach).otherwise(radius * 2)
         still = still.withColumn("__r", next_radius.cast("long")).drop("__final", "__found", "__worst")
         left_over = Observation(f"nearest_pending_{round_no}")
