@@ -158,6 +158,12 @@ def nearest_in_groups(queries: DataFrame, candidates: DataFrame, group_col: str,
     gap = F.greatest(F.lit(0), *[F.greatest(F.col(f"__lo{i}") - F.col(h), F.col(h) - F.col(f"__hi{i}"))
                                  for i, h in enumerate(home_cols)])
     pending = pending.withColumn("__r", F.greatest(F.lit(1), gap).cast("long"))
+    # The starting table is written once: the queries' own lineage (often a
+    # parse of raw records) and the grid lookups then run a single time, not
+    # once per use in the first round.
+    start_path = f"{work}/pending=start"
+    pending.write.parquet(start_path)
+    pending = spark.read.parquet(start_path)
     finished = []
     radius = F.col("__r")
     # Each query fans out into many probes and pairs, so the queries are
