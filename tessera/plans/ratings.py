@@ -78,7 +78,11 @@ def top_fan(dedup: DataFrame, min_mean: float = 3.0) -> DataFrame:
     """The user with most rows on well-rated movies (mean > ``min_mean``) and
     that user's mean on them; ties go to the lowest user id."""
     well = movie_stats(dedup).where(F.col("mean_rating") > F.lit(min_mean)).select("movie_id")
-    per_user = dedup.join(well, "movie_id", "left_semi").groupBy("user_id").agg(
+    # ``well`` holds each movie once, so an inner join keeps each rating at
+    # most once, like a semi join.  Unlike a semi join, the optimizer does not
+    # push it below the deduplication, so both branches share one
+    # deduplicating shuffle and the second one is reused, not run again.
+    per_user = dedup.join(well, "movie_id", "inner").groupBy("user_id").agg(
         F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating")
     )
     return per_user.orderBy(F.col("ratings").desc(), F.col("user_id").asc()).limit(1)
