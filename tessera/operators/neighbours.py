@@ -45,7 +45,7 @@ def _all_equal(cols, names):
 def nearest_in_groups(queries: DataFrame, candidates: DataFrame, group_col: str, value_cols: Sequence[str],
                       n: int, query_id: str = "seed_id", candidate_id: str = "id",
                       grid_dims: int = 3, per_cell: float | None = None, max_rounds: int = 40,
-                      broadcast_bytes: int = 64 << 20, max_levels: int = 3) -> DataFrame:
+                      broadcast_bytes: int = 64 << 20, max_levels: int = 24) -> DataFrame:
     """For each query row, its ``n`` nearest candidates of the same group.
 
     ``queries`` holds ``query_id``, ``group_col`` and ``value_cols``;
@@ -108,56 +108,83 @@ def nearest_in_groups(queries: DataFrame, candidates: DataFrame, group_col: str,
     cells = max(1.0, stats["__n"] / max(stats["__groups"], 1) / (per_cell or 2.0 * n))
     width = max((volume / cells) ** (1.0 / len(dims)), 1e-9)
 
-    # Grid levels: level L halves the cell width L times.  Dense coarse cells
-    # make the finer levels worth keeping; each query then searches at the
-    # level that suits the density of its own coarse cell.  The pruning bound
-    # holds at any one level, so every answer stays exact.
+    # Grid levels: level L halves the cell width L times.  A coarse (level 0)
+    # cell holding more than ``target`` candidates needs the level at which
+    # its cells hold about ``target``; that need has no fixed cap, so a hot
+    # cell of distinct but nearly equal values is split as finely as its
+    # density asks.  Candidates get rows at the finer levels only near dense
+    # cells: each coarse cell is given the largest need among itself and its
+    # neighbours, and its candidates are stored at levels 0 up to that.  A
+    # query searches at its home cell's level while its block stays inside
+    # the home cell's neighbourhood (radius at most 2^L cells), where every
+    # candidate has a row at that level; when it needs a wider block it moves
+    # to a coarser level.  The pruning bound holds at any one level, so every
+    # answer stays exact.
     target = per_cell or 2.0 * n
+    d = len(dims)
     coarse = [F.floor(F.col(c).cast("double") / F.lit(width)).cast("long") for c in dims]
-    occupancy = cands.groupBy(F.col(group_col).alias("__og"), *[k.alias(f"__oc{i}") for i, k in enumerate(coarse)]) \
+    coarse_cols = [f"__oc{i}" for i in range(d)]
+    occupancy = cands.groupBy(F.col(group_col).alias("__og"), *[k.alias(o) for k, o in zip(coarse, coarse_cols)]) \
         .agg(F.count(F.lit(1)).alias("__occupied"))
-    densest = occupancy.agg(F.max("__occupied")).first()[0] or 0
-    levels = 0
-    while levels < max_levels and densest / target > float(2 ** (len(dims) * levels)):
-        levels += 1
-    level_width = F.lit(width) / F.pow(F.lit(2.0), F.col("__level"))
+    ratio = F.col("__occupied").cast("double") / F.lit(target)
+    need = F.when(ratio > F.lit(1.0), F.ceil(F.log2(ratio) / F.lit(float(d)))).otherwise(F.lit(0))
+    need = F.least(need, F.lit(max_levels)).cast("int")
+    occupancy = occupancy.withColumn("__need", need)
+    # Every occupied cell passes its need to itself and its 3^d - 1 neighbours.
+    shifted = occupancy.select("__og", "__need", *coarse_cols)
+    for o in coarse_cols:
+        shifted = shifted.withColumn("__step", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1)))) \
+            .withColumn(o, F.col(o) + F.col("__step")).drop("__step")
+    materialize = shifted.groupBy("__og", *coarse_cols).agg(F.max("__need").alias("__mat"))
+    mat_path = f"{work}/levels"
+    materialize.write.parquet(mat_path)
+    materialize = spark.read.parquet(mat_path)
+    deepest = materialize.agg(F.max("__mat")).first()[0] or 0
 
     def cell(c):
         return F.floor(F.col(c).cast("double") / F.col("__w")).cast("long")
 
-    cell_cols = [f"__cell{i}" for i in range(len(dims))]
-    home_cols = [f"__home{i}" for i in range(len(dims))]
+    level_width = F.lit(width) / F.pow(F.lit(2.0), F.col("__level"))
+    cell_cols = [f"__cell{i}" for i in range(d)]
+    home_cols = [f"__home{i}" for i in range(d)]
     # Pairs carry only ids, the distance and per-query flags through the
     # shuffle and ranking; the candidates' other columns are attached to the
     # n winners at the end.
-    leveled = cands.select(candidate_id, group_col, *vals,
-                           F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("__level"))
+    at_home = (F.col(group_col) == F.col("__og")) & _all_equal(coarse, coarse_cols)
+    leveled = cands.select(candidate_id, group_col, *vals).join(materialize, at_home, "left")
+    leveled = leveled.select(candidate_id, group_col, *vals,
+                             F.explode(F.sequence(F.lit(0), F.coalesce(F.col("__mat"), F.lit(0)))).alias("__level"))
     leveled = leveled.withColumn("__w", level_width)
     cands_grid = leveled.select(candidate_id, group_col, "__level", *vals,
                                 *[cell(c).alias(k) for c, k in zip(dims, cell_cols)])
-    small = stats["__bytes"] * (levels + 1) <= broadcast_bytes
+    small = stats["__bytes"] * (deepest + 1) <= broadcast_bytes
     cands_side = F.broadcast(cands_grid) if small else cands_grid.hint("merge")
-    bounds = cands_grid.groupBy(group_col, "__level").agg(
-        *[F.min(k).alias(f"__lo{i}") for i, k in enumerate(cell_cols)],
-        *[F.max(k).alias(f"__hi{i}") for i, k in enumerate(cell_cols)],
-    )
+    # The group's occupied range at level 0; at level L it is the same range
+    # in cells 2^L times smaller (halving a width is exact in floating point).
+    bounds0 = cands.groupBy(group_col).agg(*[F.min(k).alias(f"__b{i}lo") for i, k in enumerate(coarse)],
+                                           *[F.max(k).alias(f"__b{i}hi") for i, k in enumerate(coarse)])
     q_vals = [f"__q{i}" for i in range(len(vals))]
-    home_density = F.coalesce(F.col("__occupied"), F.lit(0)).cast("double") / F.lit(target)
-    # The finest level whose cells still hold about ``target`` candidates of this density.
-    query_level = F.lit(0)
-    for level in range(1, levels + 1):
-        query_level = F.when(home_density > F.lit(float(2 ** (len(dims) * level))), F.lit(level)).otherwise(query_level)
-    in_home_cell = (F.col(group_col) == F.col("__og")) & _all_equal(coarse, [f"__oc{i}" for i in range(len(dims))])
-    located = qs.join(occupancy, in_home_cell, "left")
-    located = located.withColumn("__level", query_level).withColumn("__w", level_width)
-    pending = located.select(F.col(query_id), F.col(group_col), "__level", "__w",
-                             *[F.col(c).alias(q) for c, q in zip(vals, q_vals)],
-                             *[cell(c).alias(h) for c, h in zip(dims, home_cols)]).join(
-        bounds, [group_col, "__level"], "inner")
+    located = qs.join(occupancy, (F.col(group_col) == F.col("__og")) & _all_equal(coarse, coarse_cols), "left")
+    located = located.select(query_id, group_col, F.coalesce(F.col("__need"), F.lit(0)).alias("__level"),
+                             *[F.col(c).alias(q) for c, q in zip(vals, q_vals)]).join(bounds0, group_col, "inner")
+    q_of = dict(zip(vals, q_vals))
+    scale = F.pow(F.lit(2.0), F.col("__level")).cast("long")
+
+    def at_level(df):
+        """Width, home cells and the group's cell range at each row's level."""
+        df = df.withColumn("__w", level_width)
+        return df.withColumns({
+            **{h: F.floor(F.col(q_of[c]).cast("double") / F.col("__w")).cast("long") for c, h in zip(dims, home_cols)},
+            **{f"__lo{i}": F.col(f"__b{i}lo") * scale for i in range(d)},
+            **{f"__hi{i}": (F.col(f"__b{i}hi") + 1) * scale - 1 for i in range(d)},
+        })
+
+    base_cols = [query_id, group_col, "__level", "__r", *q_vals,
+                 *[f"__b{i}lo" for i in range(d)], *[f"__b{i}hi" for i in range(d)]]
     # Start each query at the radius that reaches its group's occupied cells.
     gap = F.greatest(F.lit(0), *[F.greatest(F.col(f"__lo{i}") - F.col(h), F.col(h) - F.col(f"__hi{i}"))
                                  for i, h in enumerate(home_cols)])
-    pending = pending.withColumn("__r", F.greatest(F.lit(1), gap).cast("long"))
+    pending = at_level(located).withColumn("__r", F.greatest(F.lit(1), gap).cast("long")).select(*base_cols)
     # The starting table is written once: the queries' own lineage (often a
     # parse of raw records) and the grid lookups then run a single time, not
     # once per use in the first round.
@@ -171,11 +198,13 @@ def nearest_in_groups(queries: DataFrame, candidates: DataFrame, group_col: str,
     # one partition would otherwise do all of the pair work in a single task.
     # (A fixed count is not merged back into one partition by adaptive execution.)
     spread = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    # Largest radius, in cells, searched at a level above 0 before moving coarser.
+    fine_reach = 2
     for round_no in range(max_rounds):
         covered = F.lit(True)
         for i, h in enumerate(home_cols):
             covered = covered & (F.col(h) - radius <= F.col(f"__lo{i}")) & (F.col(h) + radius >= F.col(f"__hi{i}"))
-        probes = pending.repartition(spread, query_id).withColumn("__covered", covered)
+        probes = at_level(pending).repartition(spread, query_id).withColumn("__covered", covered)
         for i, (h, k) in enumerate(zip(home_cols, cell_cols)):
             # Only cells inside the group's occupied range are probed.
             first = F.greatest(F.col(h) - radius, F.col(f"__lo{i}"))
@@ -201,13 +230,24 @@ def nearest_in_groups(queries: DataFrame, candidates: DataFrame, group_col: str,
         # One status row per query that found any candidate.  A query without
         # one is final exactly when its block already covers its group.
         status = done.where(F.col("rank") == 1).select(query_id, "__final", "__found", "__worst")
-        still = pending.join(status, query_id, "left").where(~F.coalesce(F.col("__final"), covered))
+        still = at_level(pending).join(status, query_id, "left").where(~F.coalesce(F.col("__final"), covered))
         # With n candidates found, every closer candidate lies within
         # floor(worst / width) + 1 cells in each gridded column, so that radius
         # makes the next round final.  With fewer found, the radius doubles.
         exact_reach = F.greatest(radius + 1, F.floor(F.col("__worst") / F.col("__w")).cast("long") + 1)
         next_radius = F.when(F.col("__found") >= F.lit(n), exact_reach).otherwise(radius * 2)
-        still = still.withColumn("__r", next_radius.cast("long")).drop("__final", "__found", "__worst")
+        still = still.withColumn("__r", next_radius.cast("long"))
+        # Above level 0 a block wider than ``fine_reach`` cells moves up j
+        # levels, to the radius that covers at least the same distance there
+        # (cells 2^j times wider).  At the new level it is again at most
+        # ``fine_reach``, which is within 2^L for every L >= 1.
+        up = F.ceil(F.log2(F.col("__r").cast("double") / F.lit(float(fine_reach)))).cast("int")
+        up = F.when((F.col("__level") > 0) & (F.col("__r") > F.lit(fine_reach)), F.least(up, F.col("__level"))) \
+            .otherwise(F.lit(0))
+        still = still.withColumn("__up", up).withColumns({
+            "__r": F.ceil(F.col("__r").cast("double") / F.pow(F.lit(2.0), F.col("__up"))).cast("long"),
+            "__level": (F.col("__level") - F.col("__up")).cast("int"),
+        }).select(*base_cols)
         left_over = Observation(f"nearest_pending_{round_no}")
         pending_path = f"{work}/pending={round_no}"
         still.observe(left_over, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(pending_path)

@@ -91,6 +91,29 @@ def test_nearest_search_matches_brute_force_with_skew_and_ties(spark, broadcast_
     assert sorted((r.seed_id, r.rank, r.id) for r in got) == sorted(want)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [64 << 20, 0])
+def test_nearest_search_splits_a_hot_cell_of_nearly_equal_values(spark, broadcast_bytes):
+    rng = np.random.default_rng(5)
+    cands = []
+    for i in range(600):
+        if i % 3 == 0:
+            # A third of all candidates: distinct values packed into a tiny box.
+            v = [float(x) for x in 5.0 + rng.uniform(0, 1e-3, size=3)]
+        else:
+            v = [float(x) for x in rng.normal(0, [10, 30, 3])]
+        cands.append((f"c{i:03d}", 0, *v))
+    seeds = [(f"s{i}", 0, *[float(x) for x in 5.0 + rng.uniform(-2e-3, 3e-3, size=3)]) for i in range(15)]
+    seeds += [(f"f{i}", 0, *[float(x) for x in rng.normal(0, [20, 60, 6])]) for i in range(15)]
+    cdf = spark.createDataFrame(cands, "id string, g int, a double, b double, c double")
+    sdf = spark.createDataFrame(seeds, "seed_id string, g int, a double, b double, c double")
+    got = nearest_in_groups(sdf, cdf, "g", ["a", "b", "c"], 5, broadcast_bytes=broadcast_bytes).collect()
+    want = []
+    for sid, g, *sv in seeds:
+        pool = sorted((sum(abs(x - y) for x, y in zip(sv, cv)), cid) for cid, cg, *cv in cands if cg == g)
+        want += [(sid, r + 1, cid) for r, (_, cid) in enumerate(pool[:5])]
+    assert sorted((r.seed_id, r.rank, r.id) for r in got) == sorted(want)
+
+
 def test_cluster_catalog_laws(spark, sf001):
     catalog = read_table(spark, sf001, "track_catalog")
     seeds = tracks.pick_seeds_job(spark, sf001)
