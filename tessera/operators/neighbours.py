@@ -126,19 +126,56 @@ def nearest_in_groups(queries: DataFrame, candidates: DataFrame, group_col: str,
     coarse_cols = [f"__oc{i}" for i in range(d)]
     occupancy = cands.groupBy(F.col(group_col).alias("__og"), *[k.alias(o) for k, o in zip(coarse, coarse_cols)]) \
         .agg(F.count(F.lit(1)).alias("__occupied"))
-    ratio = F.col("__occupied").cast("double") / F.lit(target)
-    need = F.when(ratio > F.lit(1.0), F.ceil(F.log2(ratio) / F.lit(float(d)))).otherwise(F.lit(0))
-    need = F.least(need, F.lit(max_levels)).cast("int")
-    occupancy = occupancy.withColumn("__need", need)
-    # Every occupied cell passes its need to itself and its 3^d - 1 neighbours.
-    shifted = occupancy.select("__og", "__need", *coarse_cols)
-    for o in coarse_cols:
-        shifted = shifted.withColumn("__step", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1)))) \
-            .withColumn(o, F.col(o) + F.col("__step")).drop("__step")
-    materialize = shifted.groupBy("__og", *coarse_cols).agg(F.max("__need").alias("__mat"))
+    # A coarse cell's need is the first level at which none of its sub-cells
+    # holds more than ``target`` candidates.  It is found level by level,
+    # counting sub-cells only in the coarse cells that are still too dense,
+    # so values packed far closer than the coarse width keep being split.
+    dense_path = f"{work}/need=0"
+    occupancy.where(F.col("__occupied") > F.lit(target)).select("__og", *coarse_cols).write.parquet(dense_path)
+    dense = spark.read.parquet(dense_path)
+    members_path = f"{work}/dense_members"
+    cands.select(F.col(group_col).alias("__og"), *[k.alias(o) for k, o in zip(coarse, coarse_cols)], *dims) \
+        .join(dense, ["__og", *coarse_cols], "left_semi").write.parquet(members_path)
+    members = spark.read.parquet(members_path)
+    needs = []
+    level = 0
+    while level < max_levels and not dense.isEmpty():
+        level += 1
+        sub_width = width / float(2 ** level)
+        busiest = members.join(dense, ["__og", *coarse_cols], "left_semi").groupBy(
+            "__og", *coarse_cols, *[F.floor(F.col(c).cast("double") / F.lit(sub_width)).cast("long") for c in dims]
+        ).agg(F.count(F.lit(1)).alias("__n")).groupBy("__og", *coarse_cols).agg(F.max("__n").alias("__busiest"))
+        level_path = f"{work}/need={level}"
+        busiest.write.parquet(level_path)
+        busiest = spark.read.parquet(level_path)
+        needs.append(busiest.where(F.col("__busiest") <= F.lit(target)).select(
+            "__og", *coarse_cols, F.lit(level).alias("__need")))
+        dense = busiest.where(F.col("__busiest") > F.lit(target)).select("__og", *coarse_cols)
+    # Cells still too dense at the deepest level stay there; answers remain exact.
+    needs.append(dense.select("__og", *coarse_cols, F.lit(level).alias("__need")))
+    need = needs[0]
+    for extra in needs[1:]:
+        need = need.unionByName(extra)
+
+    def spread_need(reach: int) -> DataFrame:
+        """Largest need among each coarse cell and its neighbours within ``reach`` cells."""
+        spread = need.where(F.col("__need") > 0)
+        steps = F.sequence(F.lit(-reach), F.lit(reach))
+        for o in coarse_cols:
+            spread = spread.withColumn("__step", F.explode(steps)).withColumn(o, F.col(o) + F.col("__step")) \
+                .drop("__step")
+        return spread.groupBy("__og", *coarse_cols).agg(F.max("__need").alias("__mat"))
+
+    # Candidates are stored at levels 0 up to the largest need within two
+    # coarse cells; a query searches at the largest need within one.  Every
+    # candidate of a query's neighbourhood is then stored at the query's
+    # level, and every cell it probes there holds at most ``target``.
     mat_path = f"{work}/levels"
-    materialize.write.parquet(mat_path)
+    spread_need(2).write.parquet(mat_path)
     materialize = spark.read.parquet(mat_path)
+    query_levels_path = f"{work}/query_levels"
+    spread_need(1).write.parquet(query_levels_path)
+    query_levels = spark.read.parquet(query_levels_path)
     deepest = materialize.agg(F.max("__mat")).first()[0] or 0
 
     def cell(c):
@@ -164,8 +201,8 @@ def nearest_in_groups(queries: DataFrame, candidates: DataFrame, group_col: str,
     bounds0 = cands.groupBy(group_col).agg(*[F.min(k).alias(f"__b{i}lo") for i, k in enumerate(coarse)],
                                            *[F.max(k).alias(f"__b{i}hi") for i, k in enumerate(coarse)])
     q_vals = [f"__q{i}" for i in range(len(vals))]
-    located = qs.join(occupancy, (F.col(group_col) == F.col("__og")) & _all_equal(coarse, coarse_cols), "left")
-    located = located.select(query_id, group_col, F.coalesce(F.col("__need"), F.lit(0)).alias("__level"),
+    located = qs.join(query_levels, (F.col(group_col) == F.col("__og")) & _all_equal(coarse, coarse_cols), "left")
+    located = located.select(query_id, group_col, F.coalesce(F.col("__mat"), F.lit(0)).alias("__level"),
                              *[F.col(c).alias(q) for c, q in zip(vals, q_vals)]).join(bounds0, group_col, "inner")
     q_of = dict(zip(vals, q_vals))
     scale = F.pow(F.lit(2.0), F.col("__level")).cast("long")
@@ -233,9 +270,12 @@ def nearest_in_groups(queries: DataFrame, candidates: DataFrame, group_col: str,
         still = at_level(pending).join(status, query_id, "left").where(~F.coalesce(F.col("__final"), covered))
         # With n candidates found, every closer candidate lies within
         # floor(worst / width) + 1 cells in each gridded column, so that radius
-        # makes the next round final.  With fewer found, the radius doubles.
+        # makes the next round final.  With fewer found, the radius doubles at
+        # level 0 and grows eightfold at finer levels, where cells are many
+        # times narrower and a block of fine cells holds few candidates.
         exact_reach = F.greatest(radius + 1, F.floor(F.col("__worst") / F.col("__w")).cast("long") + 1)
-        next_radius = F.when(F.col("__found") >= F.lit(n), exact_reach).otherwise(radius * 2)
+        growth = F.when(F.col("__level") > 0, F.lit(8)).otherwise(F.lit(2))
+        next_radius = F.when(F.col("__found") >= F.lit(n), exact_reach).otherwise(radius * growth)
         still = still.withColumn("__r", next_radius.cast("long"))
         # Above level 0 a block wider than ``fine_reach`` cells moves up j
         # levels, to the radius that covers at least the same distance there
