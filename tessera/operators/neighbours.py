@@ -13,6 +13,12 @@ makes the next round final, or, with fewer than ``n`` found, the radius
 doubles.  Each round is one equi-join on (group, cell) plus a per-point top-n,
 and its results are written to a shared folder, so rounds survive executor
 loss and the loop keeps no data on the driver.
+
+Dense cells are split into finer grid levels, as deep as their own sub-cell
+counts require, and only the candidates around them are stored at those
+levels; queries near a dense cell search at the fine level, so a hot spot of
+many distinct but nearly equal values does not pair every nearby query with
+all of its candidates.
 """
 
 from __future__ import annotations
