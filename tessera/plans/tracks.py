@@ -263,6 +263,25 @@ def nearest_in_clusters(clustered: DataFrame, rows: DataFrame, n: int = 10) -> D
     return found.select("seed_id", "rank", "id", "name", "artists", "distance")
 
 
+def recommend_in_clusters(catalog: DataFrame, liked: DataFrame, n: int = 10, k: int = 3, random_seed: int = 1,
+                          min_popularity: int = MIN_POPULARITY) -> DataFrame:
+    """For every account's seed track, its ``n`` nearest popular catalog tracks of its own cluster.
+
+    The batch form of the streaming recommender: one random liked track per
+    account is picked, clustered together with the popular catalog, and
+    matched by raw-feature Manhattan distance within its cluster.  Accounts
+    that picked the same track share one seed row.
+    """
+    picked = pick_seeds(liked, random_seed)
+    seeds = picked.groupBy("id").agg(F.min_by(F.struct(*SEED_COLUMNS), F.col("account_id")).alias("s")) \
+        .select("s.*")
+    base = ["id", "name", "artists", *DISTANCE_FEATURES]
+    rows = popular(catalog, min_popularity).select(*base, F.lit(False).alias("is_seed")).unionByName(
+        seeds.select(*base, F.lit(True).alias("is_seed")))
+    clustered = cluster_catalog(catalog, seeds, k, random_seed, min_popularity)
+    return nearest_in_clusters(clustered, rows, n)
+
+
 # ---------------------------------------------------------------- jobs over a folder of tables
 
 def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -317,6 +336,10 @@ def cluster_catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cluster_catalog(_catalog(spark, tables_dir), pick_seeds(_liked(spark, tables_dir)))
 
 
+def recommend_in_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return recommend_in_clusters(_catalog(spark, tables_dir), _liked(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- expected results as DuckDB SQL
 
 _FEATURES_SQL = ", ".join(AUDIO_FEATURES)

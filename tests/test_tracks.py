@@ -122,3 +122,26 @@ def test_cluster_catalog_laws(spark, sf001):
     assert {r.cluster for r in rows} <= {0, 1, 2}
     assert sum(1 for r in rows if r.is_seed) == seeds.count()
     assert len({(r.id, r.is_seed) for r in rows}) == len(rows)
+
+
+def test_recommend_in_clusters_equals_brute_force_within_each_cluster(spark, sf001):
+    catalog = read_table(spark, sf001, "track_catalog")
+    liked = tracks.liked_with_features_job(spark, sf001)
+    got = tracks.recommend_in_clusters(catalog, liked, 10).collect()
+    # The same seeds and clusters, fixed as local rows, then every pair scored in Python.
+    picked = tracks.pick_seeds(liked)
+    seeds = picked.groupBy("id").agg(F.min_by(F.struct(*tracks.SEED_COLUMNS), F.col("account_id")).alias("s")) \
+        .select("s.*")
+    clustered = tracks.cluster_catalog(catalog, seeds).collect()
+    cluster_of = {(r.id, r.is_seed): r.cluster for r in clustered}
+    feats = tracks.DISTANCE_FEATURES
+    pool = [r for r in tracks.popular(catalog).select("id", *feats).collect() if (r.id, False) in cluster_of]
+    want = []
+    for s in seeds.collect():
+        if (s.id, True) not in cluster_of:
+            continue
+        near = sorted((sum(abs(float(s[c]) - float(p[c])) for c in feats), p.id) for p in pool
+                      if cluster_of[(p.id, False)] == cluster_of[(s.id, True)] and p.id != s.id)
+        want += [(s.id, rank + 1, pid) for rank, (_, pid) in enumerate(near[:10])]
+    assert want
+    assert sorted((r.seed_id, r["rank"], r.id) for r in got) == sorted(want)
