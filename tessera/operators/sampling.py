@@ -28,14 +28,32 @@ def sample_with_replacement(df: DataFrame, rate: float, seed: int) -> DataFrame:
     return df.sample(withReplacement=True, fraction=rate, seed=seed)
 
 
-def sample_n(df: DataFrame, n: int, seed: int) -> DataFrame:
+def sample_n(df: DataFrame, n: int, seed: int, small_n: int = 100_000) -> DataFrame:
     """Exactly ``min(n, N)`` rows drawn uniformly without replacement.
 
-    Each row gets an independent uniform key and the ``n`` smallest keys win,
-    computed as a per-partition top-n followed by a merge of bounded size.
+    Each row gets an independent uniform key and the ``n`` smallest keys win.
+    Up to ``small_n`` this is a per-partition top-n followed by one merge of
+    at most ``n`` rows per partition.  A larger ``n`` would make that merge a
+    single task holding ``n`` rows per partition, so the ``n``-th smallest key
+    is found exactly by :func:`tessera.operators.ordering.kth_smallest` and the
+    rows are kept by a filter, in parallel.  The keys are recomputed in each
+    pass from the same seed and input partitioning, so every pass sees the
+    same key for each row.
     """
+    from tessera.operators.ordering import kth_smallest
+
     key = "__tessera_draw"
-    return df.withColumn(key, F.rand(seed)).orderBy(key).limit(n).drop(key)
+    keyed = df.withColumn(key, F.rand(seed))
+    if n <= small_n:
+        return keyed.orderBy(key).limit(n).drop(key)
+    cut = kth_smallest(keyed, key, n).first()
+    if cut is None:
+        return keyed.drop(key)
+    below = keyed.where(F.col(key) < F.lit(cut["value"]))
+    # Keys equal to the cut are all but impossible for random doubles; if any
+    # occur, just enough of them are taken to make exactly n rows.
+    short = n - below.count()
+    return below.unionByName(keyed.where(F.col(key) == F.lit(cut["value"])).limit(short)).drop(key)
 
 
 def unit_hash(seed: int, cols: Sequence[Column | str]) -> Column:
