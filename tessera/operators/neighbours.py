@@ -116,16 +116,14 @@ def nearest_in_groups(queries: DataFrame, candidates: DataFrame, group_col: str,
 
     # Grid levels: level L halves the cell width L times.  A coarse (level 0)
     # cell holding more than ``target`` candidates needs the level at which
-    # its cells hold about ``target``; that need has no fixed cap, so a hot
-    # cell of distinct but nearly equal values is split as finely as its
-    # density asks.  Candidates get rows at the finer levels only near dense
-    # cells: each coarse cell is given the largest need among itself and its
-    # neighbours, and its candidates are stored at levels 0 up to that.  A
-    # query searches at its home cell's level while its block stays inside
-    # the home cell's neighbourhood (radius at most 2^L cells), where every
-    # candidate has a row at that level; when it needs a wider block it moves
-    # to a coarser level.  The pruning bound holds at any one level, so every
-    # answer stays exact.
+    # none of its sub-cells holds more than ``target``; that need is measured,
+    # not guessed from the cell's count, so a hot cell of distinct but nearly
+    # equal values is split as finely as its values ask.  Candidates get rows
+    # at the finer levels only near dense cells (see below).  A query searches
+    # at a fine level while its block stays inside the coarse cells next to
+    # its own (radius at most 2^L cells), where every candidate has a row at
+    # that level; when it needs a wider block it moves to a coarser level.
+    # The pruning bound holds at any one level, so every answer stays exact.
     target = per_cell or 2.0 * n
     d = len(dims)
     coarse = [F.floor(F.col(c).cast("double") / F.lit(width)).cast("long") for c in dims]
