@@ -74,10 +74,12 @@ def movies_above_mean(dedup: DataFrame) -> DataFrame:
     return stats.agg(F.count_if(F.col("mean_rating") > bar).alias("movies"))
 
 
-def top_fan(dedup: DataFrame, min_mean: float = 3.0) -> DataFrame:
+def top_fan(dedup: DataFrame, min_mean: float = 3.0, stats: DataFrame | None = None) -> DataFrame:
     """The user with most rows on well-rated movies (mean > ``min_mean``) and
-    that user's mean on them; ties go to the lowest user id."""
-    well = movie_stats(dedup).where(F.col("mean_rating") > F.lit(min_mean)).select("movie_id")
+    that user's mean on them; ties go to the lowest user id.  ``stats`` may
+    pass per-movie figures already computed from ``dedup``."""
+    stats = movie_stats(dedup) if stats is None else stats
+    well = stats.where(F.col("mean_rating") > F.lit(min_mean)).select("movie_id")
     # ``well`` holds each movie once, so an inner join keeps each rating at
     # most once, like a semi join.  Unlike a semi join, the optimizer does not
     # push it below the deduplication, so both branches share one
@@ -192,7 +194,7 @@ def ratings_report(spark: SparkSession, ratings: DataFrame, out_dir: str, min_me
     movie_stats(dedup).write.mode("overwrite").parquet(stats_path)
     stats = spark.read.parquet(stats_path)
     movie_bar = stats.agg(F.avg("mean_rating")).scalar()
-    fan = top_fan(dedup, min_mean).select(F.struct("user_id", "ratings", "mean_rating")).scalar()
+    fan = top_fan(dedup, min_mean, stats).select(F.struct("user_id", "ratings", "mean_rating")).scalar()
     return spark.range(1).select(
         mean_of_user_means(dedup).scalar().alias("mean_of_user_means"),
         movie_bar.alias("mean_of_movie_means"),
