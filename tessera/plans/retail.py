@@ -99,11 +99,16 @@ def _province_store_days(top: DataFrame, zone: str) -> DataFrame:
 
 
 def stores_avg_above(top: DataFrame, threshold: float = DEFAULT_THRESHOLD, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Per province, stores whose mean revenue over their trading days exceeds ``threshold``.
+    """Per province, stores whose mean revenue over their trading days exceeds ``threshold``."""
+    return stores_avg_above_from_days(_province_store_days(top, zone), threshold)
+
+
+def stores_avg_above_from_days(days: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """:func:`stores_avg_above` over per-(province, store, day) revenue.
 
     Compared exactly as ``total > threshold × days`` in decimals.
     """
-    per_store = _province_store_days(top, zone).groupBy("storeProvince", "storeID").agg(
+    per_store = days.groupBy("storeProvince", "storeID").agg(
         F.sum("day_money").alias("total"), F.count(F.lit(1)).alias("days")
     )
     bar = F.lit(Decimal(str(threshold))) * F.col("days")
@@ -114,7 +119,11 @@ def stores_avg_above(top: DataFrame, threshold: float = DEFAULT_THRESHOLD, zone:
 
 def stores_ever_above(top: DataFrame, threshold: float = DEFAULT_THRESHOLD, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Per province, distinct stores with at least one day above ``threshold``."""
-    days = _province_store_days(top, zone)
+    return stores_ever_above_from_days(_province_store_days(top, zone), threshold)
+
+
+def stores_ever_above_from_days(days: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """:func:`stores_ever_above` over per-(province, store, day) revenue."""
     return days.where(F.col("day_money") > F.lit(Decimal(str(threshold)))).groupBy("storeProvince").agg(
         F.count_distinct("storeID").alias("stores")
     )
@@ -122,7 +131,12 @@ def stores_ever_above(top: DataFrame, threshold: float = DEFAULT_THRESHOLD, zone
 
 def store_span(top: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """First and last trading day per store and the whole days between them."""
-    return with_sale_day(top, zone).groupBy("storeID").agg(
+    return store_span_from_days(with_sale_day(top, zone))
+
+
+def store_span_from_days(days: DataFrame) -> DataFrame:
+    """:func:`store_span` over rows carrying ``storeID`` and ``sale_day``."""
+    return days.groupBy("storeID").agg(
         F.min("sale_day").alias("start_date"), F.max("sale_day").alias("end_date")
     ).withColumn("day_nums", days_between("start_date", "end_date").cast("int"))
 
@@ -182,9 +196,10 @@ def business_report(spark: SparkSession, receipts: DataFrame, out_dir: str, cap:
     ``stores_avg_above``, ``stores_ever_above``, ``store_span``, ``avg_ticket``
     and ``payment_mix``.  When ``jdbc_url`` is given, the province revenue also
     overwrites ``jdbc_table`` in that database.  The cleaned top-province
-    receipts are written once and every report reads them back, so the raw
-    input is scanned twice in total (revenue and top receipts) and each
-    report survives executor loss without recomputing the cleaning.
+    receipts, and their revenue per province, store and day, are written once
+    and the reports read them back, so no report re-reads the raw input or
+    repeats the daily aggregation, and each survives executor loss without
+    recomputing the cleaning.
     Returns the published province revenue.
     """
     quality_counts(receipts, cap).write.mode("overwrite").parquet(f"{out_dir}/quality")
@@ -199,10 +214,15 @@ def business_report(spark: SparkSession, receipts: DataFrame, out_dir: str, cap:
     clean.join(F.broadcast(top_names), "storeProvince", "left_semi").select(*CLEAN_COLUMNS) \
         .write.mode("overwrite").parquet(top_path)
     top = spark.read.parquet(top_path)
+    # Revenue per (province, store, day) feeds three reports; it is written
+    # once instead of being aggregated from the receipts three times.
+    days_path = f"{out_dir}/province_store_days"
+    _province_store_days(top, zone).write.mode("overwrite").parquet(days_path)
+    days = spark.read.parquet(days_path)
     reports = {
-        "stores_avg_above": stores_avg_above(top, threshold, zone),
-        "stores_ever_above": stores_ever_above(top, threshold, zone),
-        "store_span": store_span(top, zone),
+        "stores_avg_above": stores_avg_above_from_days(days, threshold),
+        "stores_ever_above": stores_ever_above_from_days(days, threshold),
+        "store_span": store_span_from_days(days),
         "avg_ticket": avg_ticket(top),
         "payment_mix": payment_mix(top),
     }

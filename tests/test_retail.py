@@ -94,3 +94,13 @@ def test_business_report_writes_side_outputs(spark, sf0001, tmp_path):
     for name in ["quality", "stores_avg_above", "stores_ever_above", "store_span", "avg_ticket", "payment_mix"]:
         spark.read.parquet(f"{out}/{name}").count()
     assert revenue.agg(F.min("rank"), F.max("rank")).first() == (1, revenue.count())
+    # Each side output equals the same report computed on its own.
+    standalone = {
+        "stores_avg_above": retail.stores_avg_above_job, "stores_ever_above": retail.stores_ever_above_job,
+        "store_span": retail.store_span_job, "avg_ticket": retail.avg_ticket_job,
+        "payment_mix": retail.payment_mix_job,
+    }
+    for name, job in standalone.items():
+        written = spark.read.parquet(f"{out}/{name}")
+        alone = job(spark, sf0001)
+        assert written.exceptAll(alone).count() == 0 and alone.exceptAll(written).count() == 0, name
