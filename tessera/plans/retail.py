@@ -158,8 +158,8 @@ def payment_mix(top: DataFrame) -> DataFrame:
     from pyspark.sql import Window
 
     groups = top.groupBy("storeProvince", "payType").agg(F.count(F.lit(1)).alias("n"))
-    # The total is its own column: the rounding refers to it many times, and a
-    # window inlined into each reference would be summed once per reference.
+    # The total is its own column: the rounding uses it many times, and a
+    # window inlined into each use would be summed once per use.
     totals = groups.withColumn("__total", F.sum("n").over(Window.partitionBy("storeProvince")))
     hundredths = ratio_half_up_units(F.col("n") * F.lit(100), F.col("__total"), 2)
     units = F.when(F.col("payType").isNull(), F.lit(0)).otherwise(hundredths)
