@@ -20,6 +20,8 @@ A null text packs as an empty one (only its end token); null is a source like an
 from __future__ import annotations
 
 import os
+import re
+import struct
 from collections import defaultdict, deque
 from collections.abc import Mapping, Sequence
 from functools import lru_cache
@@ -39,11 +41,17 @@ from tessera.session import new_work_dir
 ID_BYTES = 4
 SLICE_TOKENS = 2_000_000
 SMALLEST_SERVING = 32
-CACHED_WORDS = 300_000
+CACHED_WORDS = 400_000
+_STEM = re.compile(rb"([A-Za-z]+)([.,]?)")
 
 
 class WordTokenizer:
-    """Token ids of texts, for tokenizers that drop white space: each distinct word is encoded once and kept."""
+    """Token ids of texts, for tokenizers that drop white space.
+
+    Each distinct word is encoded once per batch.  Where the tokenizer folds
+    case and splits final punctuation off (checked on a probe), a word's lower-case
+    stem is kept for later batches, and plain ASCII stems go straight to its model.
+    """
 
     def __init__(self, spec: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -51,19 +59,47 @@ class WordTokenizer:
         self._library = Tokenizer.from_str(spec)
         self._library.no_truncation()
         self._library.no_padding()
-        self._words: dict[bytes, bytes] = {}
+        self._known: dict[bytes, bytes] = {}
+        stem, stop, comma, both = self._encode_words([b"ab", b".", b",", b"aB."])
+        self._marks = {b"": b"", b".": stop, b",": comma}
+        self._stems = both == stem + stop and stem == self._model_ids(b"ab")
+
+    def _model_ids(self, word: bytes) -> bytes:
+        return _packed([t.id for t in self._library.model.tokenize(word.decode("ascii"))])
+
+    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
+        ids = []
+        for i in range(0, len(words), 10_000):
+            part = [w.decode("utf-8", "replace") for w in words[i:i + 10_000]]
+            ids += [_packed(e.ids) for e in self._library.encode_batch_fast(part, add_special_tokens=False)]
+        return ids
 
     def encode(self, texts: Sequence[bytes | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         split = [(t or b"").split() for t in texts]
-        if len(self._words) > CACHED_WORDS:
-            self._words = {}
-        known = self._words
-        new = [w for w in {w for words in split for w in words} if w not in known]
-        encoded = self._library.encode_batch([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        for word, e in zip(new, encoded):
-            known[word] = b"".join(i.to_bytes(ID_BYTES, "little") for i in e.ids)
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        if len(self._known) > CACHED_WORDS:
+            self._known = {}
+        known, words, others = self._known, {}, []
+        for word in {w for ws in split for w in ws}:
+            match = _STEM.fullmatch(word) if self._stems else None
+            if match:
+                stem = match[1].lower()
+                ids = known.get(stem)
+                if ids is None:
+                    ids = known[stem] = self._model_ids(stem)
+                words[word] = ids + self._marks[match[2]]
+            elif word in known:
+                words[word] = known[word]
+            else:
+                others.append(word)
+        new = dict(zip(others, self._encode_words(others)))
+        known.update(new)
+        words.update(new)
+        return [b"".join(map(words.__getitem__, ws)) for ws in split]
+
+
+def _packed(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=2)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm.bpe import tokenizer_spec
-from tessera.llm.packing import fill_windows, pack_sequences, powers_of_two
+from tessera.llm.packing import WordTokenizer, fill_windows, pack_sequences, powers_of_two
 
 
 def test_powers_of_two():
@@ -56,3 +56,11 @@ def test_pieces_rebuild_every_text(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert pack_sequences(docs, tokenizer_spec("word_bpe_49k.json"), 2).count() == 0
+
+
+def test_words_match_library():
+    spec = tokenizer_spec("word_bpe_49k.json")
+    library = Tokenizer.from_str(spec)
+    texts = ["Hello, WORLD. it's a.b. x,, é. Été, <|ENDOFTEXT|> <|endoftext|>.", "ΣΑΣ, naïve. İx é. A1. 'S", ""]
+    got = WordTokenizer(spec).encode([t.encode() for t in texts])
+    assert [np.frombuffer(g, "<u4").tolist() for g in got] == [library.encode(t, add_special_tokens=False).ids for t in texts]
