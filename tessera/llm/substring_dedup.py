@@ -204,10 +204,12 @@ def text_key(text: str) -> Column:
 
 
 def cut_words(data: bytes | None, passages: Sequence[dict] | None) -> tuple[int, int, bytes]:
-    """How many words a text has, how many lie in ``passages``, and the others joined by single spaces."""
+    """How many words a text has, how many lie in ``passages``, and the text without those."""
     words = (data or b"").split()
+    if not passages:
+        return len(words), 0, data or b""
     kept, end = [], 0
-    for p in sorted(passages or (), key=lambda p: p["start"]):
+    for p in sorted(passages, key=lambda p: p["start"]):
         kept += words[end:p["start"]]
         end = max(end, p["end"])
     kept += words[end:]
@@ -218,7 +220,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, text: str = "tex
     """Columns ``carry`` of every row with ``n_words``, ``n_removed`` and ``kept_text``.
 
     Removes every word in a window whose words also stand anywhere else, the
-    first occurrence included.  ``kept_text`` is the other words with single spaces.
+    first occurrence included.  ``kept_text`` is the text itself if nothing is
+    removed (empty for null), else its other words joined by single spaces.
     """
     made = [T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()), T.StructField("kept_text", T.StringType())]
     carry = [c for c in carry if c not in {f.name for f in made}]
@@ -240,4 +243,5 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, text: str = "tex
 def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts of every document before and after repeated passages of 35 words or more go, and a digest of the rest."""
     cut = remove_repeated_passages(read_documents(spark, tables_dir))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+    words = F.trim(F.regexp_replace("kept_text", r"[ \t-\r]+", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))

@@ -18,6 +18,10 @@ def slow_removal(texts, window):
     return out
 
 
+def single_spaced(rows):
+    return {r.doc_id: (r.n_words, r.n_removed, b" ".join(r.kept_text.encode().split()).decode()) for r in rows}
+
+
 def test_smallest_of():
     values = np.random.default_rng(1).integers(0, 1000, 60)
     for n in (1, 2, 3, 7, 33, 60):
@@ -44,7 +48,7 @@ def test_matches_brute_force(spark, monkeypatch, bucket_bytes):
     texts = corpus()
     rows = [(i, t, "x") for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_words string").repartition(6)
-    got = {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in remove_repeated_passages(docs, 10).collect()}
+    got = single_spaced(remove_repeated_passages(docs, 10).collect())
     assert [got[i] for i in range(len(texts))] == slow_removal(texts, 10)
 
 
@@ -52,7 +56,7 @@ def test_common_passages(spark, monkeypatch):
     monkeypatch.setattr(substring_dedup, "COMMON_SHARE", 0.0005)
     texts = corpus() * 3
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
-    got = {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in remove_repeated_passages(docs, 10).collect()}
+    got = single_spaced(remove_repeated_passages(docs, 10).collect())
     assert [got[i] for i in range(len(texts))] == slow_removal(texts, 10)
 
 
