@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 from pyspark.sql import Window
 
 from tessera.llm.batches import TEXT, read_documents, text_chunks
-from tessera.llm.bpe import tokenizer_spec
+from tessera.llm.bpe import byte_symbols, tokenizer_spec
 from tessera.operators.relational import quoted
 from tessera.session import new_work_dir
 
@@ -42,7 +42,9 @@ ID_BYTES = 4
 SLICE_TOKENS = 2_000_000
 SMALLEST_SERVING = 32
 CACHED_WORDS = 400_000
-_STEM = re.compile(rb"([A-Za-z]+)([.,]?)")
+BATCH_BYTES = 16 << 20
+# ASCII letters and the small letters from ß to ÿ, which normalisation leaves alone.
+_STEM = re.compile(rb"((?:[A-Za-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([.,]?)")
 
 
 class WordTokenizer:
@@ -50,7 +52,7 @@ class WordTokenizer:
 
     Each distinct word is encoded once per batch.  Where the tokenizer folds
     case and splits final punctuation off (checked on a probe), a word's lower-case
-    stem is kept for later batches, and plain ASCII stems go straight to its model.
+    stem is kept for later batches, and stems of Western letters go straight to its model.
     """
 
     def __init__(self, spec: str):
@@ -60,12 +62,13 @@ class WordTokenizer:
         self._library.no_truncation()
         self._library.no_padding()
         self._known: dict[bytes, bytes] = {}
-        stem, stop, comma, both = self._encode_words([b"ab", b".", b",", b"aB."])
+        self._symbols = {b: symbol for symbol, b in byte_symbols().items()}
+        stem, stop, comma, both = self._encode_words(["abß".encode(), b".", b",", "aBß.".encode()])
         self._marks = {b"": b"", b".": stop, b",": comma}
-        self._stems = both == stem + stop and stem == self._model_ids(b"ab")
+        self._stems = both == stem + stop and stem == self._model_ids("abß".encode())
 
     def _model_ids(self, word: bytes) -> bytes:
-        return _packed([t.id for t in self._library.model.tokenize(word.decode("ascii"))])
+        return _packed([t.id for t in self._library.model.tokenize(word.decode("latin-1").translate(self._symbols))])
 
     def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
         ids = []
@@ -164,7 +167,7 @@ def tokenise(docs: DataFrame, spec: str, end_id: int, text: str, source: str, ca
 
     def run(batches):
         part, queued = TaskContext.get().partitionId(), defaultdict(int)
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, BATCH_BYTES):
             ids = [i + end for i in word_tokenizer(spec).encode(chunk.column(TEXT).to_pylist())]
             tokens = [len(i) // ID_BYTES for i in ids]
             before = []
