@@ -41,10 +41,10 @@ from tessera.session import new_work_dir
 ID_BYTES = 4
 SLICE_TOKENS = 2_000_000
 SMALLEST_SERVING = 32
-CACHED_WORDS = 400_000
+CACHED_WORDS = 500_000
 BATCH_BYTES = 16 << 20
 # ASCII letters and the small letters from ß to ÿ, which normalisation leaves alone.
-_STEM = re.compile(rb"((?:[A-Za-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([.,]?)")
+_LETTERS = re.compile(rb"(?:[A-Za-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
 
 
 class WordTokenizer:
@@ -64,11 +64,14 @@ class WordTokenizer:
         self._known: dict[bytes, bytes] = {}
         self._symbols = {b: symbol for symbol, b in byte_symbols().items()}
         stem, stop, comma, both = self._encode_words(["abß".encode(), b".", b",", "aBß.".encode()])
-        self._marks = {b"": b"", b".": stop, b",": comma}
+        self._marks = {b".": stop, b",": comma}
         self._stems = both == stem + stop and stem == self._model_ids("abß".encode())
 
     def _model_ids(self, word: bytes) -> bytes:
-        return _packed([t.id for t in self._library.model.tokenize(word.decode("latin-1").translate(self._symbols))])
+        symbols = word.decode("latin-1")
+        if not word.isascii():
+            symbols = symbols.translate(self._symbols)
+        return _packed([t.id for t in self._library.model.tokenize(symbols)])
 
     def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
         ids = []
@@ -82,15 +85,15 @@ class WordTokenizer:
         split = [(t or b"").split() for t in texts]
         if len(self._known) > CACHED_WORDS:
             self._known = {}
-        known, words, others = self._known, {}, []
-        for word in {w for ws in split for w in ws}:
-            match = _STEM.fullmatch(word) if self._stems else None
-            if match:
-                stem = match[1].lower()
-                ids = known.get(stem)
+        known, marks, words, others = self._known, self._marks, {}, []
+        for word in set().union(*split):
+            stem = word[:-1] if word[-1:] in marks else word
+            if self._stems and (stem.isalpha() or _LETTERS.fullmatch(stem)):
+                lower = stem.lower()
+                ids = known.get(lower)
                 if ids is None:
-                    ids = known[stem] = self._model_ids(stem)
-                words[word] = ids + self._marks[match[2]]
+                    ids = known[lower] = self._model_ids(lower)
+                words[word] = ids if stem is word else ids + marks[word[-1:]]
             elif word in known:
                 words[word] = known[word]
             else:
