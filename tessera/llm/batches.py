@@ -64,5 +64,17 @@ def held_out(key: str = "doc_id"):
     return F.coalesce(F.crc32(quoted(key).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def bounded_sample(rows: DataFrame, key: str, n: int) -> DataFrame:
+    """At most ``n`` rows with the smallest hashes of ``key``.
+
+    A count sets the range of hashes first, so that few more than ``n`` rows
+    reach the sort, however many tasks read the input.
+    """
+    share = min(1.0, (1.2 * n + 100) / max(1, rows.count()))
+    draw = F.xxhash64(quoted(key))
+    most = (1 << 63) - 1
+    return rows.where(draw <= min(most, int((2 * share - 1) * most))).orderBy(draw).limit(n)
+
+
 def read_documents(spark, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")

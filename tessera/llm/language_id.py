@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.batches import held_out, map_texts, read_documents
+from tessera.llm.batches import bounded_sample, held_out, map_texts, read_documents
 from tessera.operators.relational import quoted
 
 WINDOW = 256
@@ -122,7 +122,7 @@ def train_language_model(docs: DataFrame, text: str = "text", label: str = "lang
     Rows that :func:`~tessera.llm.batches.held_out` marks by ``key`` are never used.
     """
     labelled = docs.where(quoted(label).isNotNull() & (F.length(quoted(text)) > 0) & ~held_out(key))
-    sample = labelled.select(quoted(label).alias("lang"), quoted(text).alias("text")).orderBy(F.xxhash64(quoted(key)), "text").limit(train_texts)
+    sample = bounded_sample(labelled.select(quoted(key).alias("key"), quoted(label).alias("lang"), quoted(text).alias("text")), "key", train_texts)
 
     def pick(texts):
         picked = []

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.batches import held_out, map_texts, read_documents
+from tessera.llm.batches import bounded_sample, held_out, map_texts, read_documents
 from tessera.llm.quality_rules import TextView
 from tessera.operators.relational import quoted
 
@@ -92,7 +92,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id",
     marks = labels.groupBy(quoted(key).alias("k")).agg(F.min(quoted(label)).alias("good"), F.count(quoted(label)).alias("n"))
     ids = docs.where(~held_out(key)).select(quoted(key).alias("id")).where("id IS NOT NULL").distinct()
     known = ids.join(marks, F.col("id") == F.col("k"), "left")
-    pick = lambda rows, good: rows.select("id", F.lit(good).alias("good")).orderBy(F.xxhash64("id")).limit(train_texts)
+    pick = lambda rows, good: bounded_sample(rows.select("id", F.lit(good).alias("good")), "id", train_texts)
     sample = pick(known.where("good = 1"), True).union(pick(known.where("coalesce(n, 0) = 0"), False))
     # The sample's size is bounded, so it can be broadcast.
     texts = docs.select(quoted(key).alias("k"), quoted(text).alias("text")).join(F.broadcast(sample), F.col("k") == F.col("id"))
