@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from tessera.llm.batches import map_texts, read_documents
 
 LONG_WORD = 200
-CACHED_CHUNKS = 300_000
+CACHED_CHUNKS = 700_000
 _NO_MERGE = 1 << 60
 # The split pattern of byte-level BPE with this family of vocabularies.
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
