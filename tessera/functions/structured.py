@@ -39,4 +39,5 @@ def parse_csv(col: Column | str, schema: T.StructType | str, corrupt_column: str
 def to_csv_line(*cols: Column | str) -> Column:
     """One CSV line: fields with a comma, quote or line break are quoted and
     inner quotes doubled; null is an empty field and empty text is ``""``."""
-    return F.to_csv(F.struct(*[_col(c) for c in cols]), {"escape": '"'})
+    return F.to_csv(F.struct(*[_col(c) for c in cols]), {
+        "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})

@@ -41,7 +41,7 @@ def epoch_ms_to_day(col: Column | str, zone: str = "UTC") -> Column:
     c = _col(col).cast("long")
     offset = parse_offset(zone)
     if offset is not None:
-        days = F.floor((c + F.lit(offset)) / F.lit(_MS_PER_DAY)).cast("int")
+        days = F.floor((c + F.lit(offset)) / F.lit(_MS_PER_DAY)).try_cast("int")
         return F.date_from_unix_date(days)
     session_wall = F.timestamp_millis(c).cast("timestamp_ntz")
     return F.to_date(F.convert_timezone(F.current_timezone(), F.lit(zone), session_wall))
@@ -55,5 +55,5 @@ def days_between(start: Column | str, end: Column | str) -> Column:
 def epoch_seconds_year(col: Column | str) -> Column:
     """UTC calendar year of epoch seconds held as text; null when not a whole number."""
     secs = F.try_cast(F.trim(_col(col)), "long") if hasattr(F, "try_cast") else _col(col).try_cast("long")
-    days = F.floor(secs / F.lit(86_400)).cast("int")
+    days = F.floor(secs / F.lit(86_400)).try_cast("int")
     return F.year(F.date_from_unix_date(days))

@@ -14,7 +14,7 @@ def libsvm_entries(line: Column | str) -> Column:
     """``label index:value …`` text as an array of ``(slot, value)`` structs, slots from 0."""
     c = F.col(line) if isinstance(line, str) else line
     tokens = F.split(F.trim(c), r"\s+")
-    rest = F.filter(F.slice(tokens, 2, 1 << 20), lambda t: t != F.lit(""))
+    rest = F.filter(F.slice(tokens, F.lit(2), F.size(tokens)), lambda t: t != F.lit(""))
 
     def entry(t):
         parts = F.split(t, ":")

@@ -24,6 +24,7 @@ all of its candidates.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -50,7 +51,7 @@ def _all_equal(cols, names):
 
 def nearest_in_groups(queries: DataFrame, candidates: DataFrame, group_col: str, value_cols: Sequence[str],
                       n: int, query_id: str = "seed_id", candidate_id: str = "id",
-                      grid_dims: int = 3, per_cell: float | None = None, max_rounds: int = 40,
+                      grid_dims: int = 3, per_cell: float | None = None,
                       broadcast_bytes: int = 64 << 20, max_levels: int = 24) -> DataFrame:
     """For each query row, its ``n`` nearest candidates of the same group.
 
@@ -241,7 +242,7 @@ def nearest_in_groups(queries: DataFrame, candidates: DataFrame, group_col: str,
     spread = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     # Largest radius, in cells, searched at a level above 0 before moving coarser.
     fine_reach = 2
-    for round_no in range(max_rounds):
+    for round_no in count():
         covered = F.lit(True)
         for i, h in enumerate(home_cols):
             covered = covered & (F.col(h) - radius <= F.col(f"__lo{i}")) & (F.col(h) + radius >= F.col(f"__hi{i}"))

@@ -22,6 +22,7 @@ from tessera.plans.tracks import (
     DISTANCE_FEATURES, MESSAGE_SCHEMA, _liked, cluster_catalog, decode_messages, nearest_in_clusters,
     pick_seeds, popular,
 )
+from tessera.operators.relational import dedupe_by_key
 from tessera.operators.sampling import unit_hash
 from tessera.session import new_work_dir, unique_name
 from tessera.sources.tables import RECEIPTS
@@ -90,11 +91,18 @@ def recommend_for_one_seed(catalog: DataFrame, liked: DataFrame, n: int = 10, k:
 def recommend_when_ready(records: DataFrame, liked: DataFrame, store_path: str, result_path: str,
                          checkpoint: str, n: int = 10, trigger: str | dict | None = None) -> StreamingQuery:
     """Collect the decoded catalog stream; once ``10 * n`` tracks are stored,
-    recommend ``n`` tracks for a random liked track, once."""
+    recommend ``n`` tracks for a random liked track, once.
+
+    A track published again counts with its latest record.
+    """
     good, _ = decode_messages(records)
-    catalog = good.drop("timestamp", "partition", "offset")
-    return run_when_ready(catalog, store_path, result_path, 10 * n,
-                          lambda stored: recommend_for_one_seed(stored, liked, n), checkpoint, trigger)
+    place = ["timestamp", "offset", "partition"]
+
+    def recommend(stored):
+        latest = dedupe_by_key(stored, ["id"], [F.col(c).desc() for c in place])
+        return recommend_for_one_seed(latest.drop(*place), liked, n)
+
+    return run_when_ready(good, store_path, result_path, 10 * n, recommend, checkpoint, trigger)
 
 
 # ---------------------------------------------------------------- jobs over a folder of tables
