@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from tessera.llm.batches import map_texts, read_documents
 
 LONG_WORD = 200
-CACHED_CHUNKS = 700_000
+CACHED_CHUNKS = 450_000
 _NO_MERGE = 1 << 60
 # The split pattern of byte-level BPE with this family of vocabularies.
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -56,35 +56,38 @@ class BpeCodec:
         for i, token in self.token_bytes.items():
             if len(token) == 1:
                 self.byte_ids[token[0]] = i
-        self.merges: dict[tuple[int, int], tuple[int, int]] = {}
+        self.ranks: dict[tuple[int, int], int] = {}
+        self.merged: dict[tuple[int, int], int] = {}
         for rank, (a, b) in enumerate(m.split(" ") if isinstance(m, str) else m for m in parsed["model"]["merges"]):
-            self.merges[vocab[a], vocab[b]] = (rank, vocab[a + b])
+            self.ranks[vocab[a], vocab[b]] = rank
+            self.merged[vocab[a], vocab[b]] = vocab[a + b]
         self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         self.token_bytes |= {i: token.encode() for token, i in self.special.items()}
         self._special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self._chunks: dict[str, tuple[int, ...]] = {}
+        self._words: dict[str, list[int]] = {}
 
     def _rank(self, a: int, b: int) -> int:
-        return self.merges.get((a, b), (_NO_MERGE,))[0]
+        return self.ranks.get((a, b), _NO_MERGE)
 
     def encode_word(self, word: bytes) -> list[int]:
         """Token ids of one word."""
         parts = [self.byte_ids[b] for b in word]
         if len(parts) > LONG_WORD:
             return self._encode_long(parts)
-        merges, rank_of = self.merges, self._rank
-        ranks = list(map(rank_of, parts, parts[1:]))
+        merged, rank_of = self.merged, self.ranks.get
+        ranks = [rank_of(pair, _NO_MERGE) for pair in zip(parts, parts[1:])]
         while ranks:
             best = min(ranks)
             if best == _NO_MERGE:
                 break
             i = ranks.index(best)
-            parts[i] = merges[parts[i], parts[i + 1]][1]
+            parts[i] = merged[parts[i], parts[i + 1]]
             del parts[i + 1], ranks[i]
             if i:
-                ranks[i - 1] = rank_of(parts[i - 1], parts[i])
+                ranks[i - 1] = rank_of((parts[i - 1], parts[i]), _NO_MERGE)
             if i < len(ranks):
-                ranks[i] = rank_of(parts[i], parts[i + 1])
+                ranks[i] = rank_of((parts[i], parts[i + 1]), _NO_MERGE)
         return parts
 
     def _encode_long(self, parts: list[int]) -> list[int]:
@@ -99,7 +102,7 @@ class BpeCodec:
             j = after[i]
             if parts[i] != a or j >= n or parts[j] != b:
                 continue
-            parts[i], parts[j] = self.merges[a, b][1], -1
+            parts[i], parts[j] = self.merged[a, b], -1
             after[i] = after[j]
             if after[i] < n:
                 before[after[i]] = i
@@ -112,7 +115,16 @@ class BpeCodec:
     def _encode_chunk(self, chunk: str) -> tuple[int, ...]:
         if len(self._chunks) >= CACHED_CHUNKS:
             self._chunks.clear()
-        ids = tuple(i for word in _WORDS.findall(chunk) for i in self.encode_word(word.encode()))
+            self._words.clear()
+        found: list[int] = []
+        for word in _WORDS.findall(chunk):
+            known = self._words.get(word)
+            if known is None:
+                known = self.encode_word(word.encode())
+                if len(word) <= LONG_WORD:
+                    self._words[word] = known
+            found += known
+        ids = tuple(found)
         if len(chunk) <= LONG_WORD:
             self._chunks[chunk] = ids
         return ids
