@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from tessera.llm.batches import map_texts, read_documents
 
 LONG_WORD = 200
-CACHED_CHUNKS = 450_000
+CACHED_CHUNKS = 300_000
 _NO_MERGE = 1 << 60
 # The split pattern of byte-level BPE with this family of vocabularies.
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -56,38 +56,38 @@ class BpeCodec:
         for i, token in self.token_bytes.items():
             if len(token) == 1:
                 self.byte_ids[token[0]] = i
-        self.ranks: dict[tuple[int, int], int] = {}
-        self.merged: dict[tuple[int, int], int] = {}
+        # ranks[a][b]: rank of merging token a with the token b after it; merged[rank]: the token that this makes.
+        self.ranks: list[dict[int, int]] = [{} for _ in range(max(vocab.values()) + 1)]
+        self.merged: list[int] = []
         for rank, (a, b) in enumerate(m.split(" ") if isinstance(m, str) else m for m in parsed["model"]["merges"]):
-            self.ranks[vocab[a], vocab[b]] = rank
-            self.merged[vocab[a], vocab[b]] = vocab[a + b]
+            self.ranks[vocab[a]][vocab[b]] = rank
+            self.merged.append(vocab[a + b])
         self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         self.token_bytes |= {i: token.encode() for token, i in self.special.items()}
         self._special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self._chunks: dict[str, tuple[int, ...]] = {}
+        self._older_chunks: dict[str, tuple[int, ...]] = {}
         self._words: dict[str, list[int]] = {}
 
     def _rank(self, a: int, b: int) -> int:
-        return self.ranks.get((a, b), _NO_MERGE)
+        return self.ranks[a].get(b, _NO_MERGE)
 
     def encode_word(self, word: bytes) -> list[int]:
         """Token ids of one word."""
         parts = [self.byte_ids[b] for b in word]
         if len(parts) > LONG_WORD:
             return self._encode_long(parts)
-        merged, rank_of = self.merged, self.ranks.get
-        ranks = [rank_of(pair, _NO_MERGE) for pair in zip(parts, parts[1:])]
-        while ranks:
-            best = min(ranks)
-            if best == _NO_MERGE:
-                break
+        merged, ranks_after = self.merged, self.ranks
+        ranks = [ranks_after[a].get(b, _NO_MERGE) for a, b in zip(parts, parts[1:])]
+        ranks.append(_NO_MERGE)  # the last part has none after it
+        while (best := min(ranks)) != _NO_MERGE:
             i = ranks.index(best)
-            parts[i] = merged[parts[i], parts[i + 1]]
+            made = parts[i] = merged[best]
             del parts[i + 1], ranks[i]
             if i:
-                ranks[i - 1] = rank_of((parts[i - 1], parts[i]), _NO_MERGE)
-            if i < len(ranks):
-                ranks[i] = rank_of((parts[i], parts[i + 1]), _NO_MERGE)
+                ranks[i - 1] = ranks_after[parts[i - 1]].get(made, _NO_MERGE)
+            if i + 1 < len(parts):
+                ranks[i] = ranks_after[made].get(parts[i + 1], _NO_MERGE)
         return parts
 
     def _encode_long(self, parts: list[int]) -> list[int]:
@@ -102,7 +102,7 @@ class BpeCodec:
             j = after[i]
             if parts[i] != a or j >= n or parts[j] != b:
                 continue
-            parts[i], parts[j] = self.merged[a, b], -1
+            parts[i], parts[j] = self.merged[rank], -1
             after[i] = after[j]
             if after[i] < n:
                 before[after[i]] = i
@@ -113,22 +113,27 @@ class BpeCodec:
         return [p for p in parts if p >= 0]
 
     def _encode_chunk(self, chunk: str) -> tuple[int, ...]:
+        """Ids of a chunk that is not among the latest; chunks met again stay known when the cache is full."""
         if len(self._chunks) >= CACHED_CHUNKS:
+            self._older_chunks = dict(self._chunks)
             self._chunks.clear()
             self._words.clear()
-        found: list[int] = []
-        for word in _WORDS.findall(chunk):
-            known = self._words.get(word)
-            if known is None:
-                known = self.encode_word(word.encode())
-                if len(word) <= LONG_WORD:
-                    self._words[word] = known
-            found += known
-        ids = tuple(found)
+        ids = self._older_chunks.get(chunk)
+        if ids is None:
+            words = [chunk] if chunk.removeprefix(" ").isalpha() else _WORDS.findall(chunk)
+            ids = tuple(i for word in words for i in self._word_ids(word))
         if len(chunk) <= LONG_WORD:
             self._chunks[chunk] = ids
         return ids
 
+    def _word_ids(self, word: str) -> list[int]:
+        ids = self._words.get(word)
+        if ids is None:
+            ids = self.encode_word(word.encode())
+            if len(word) <= LONG_WORD:
+                self._words[word] = ids
+        return ids
+
     def encode(self, text: str) -> list[int]:
         """Token ids of a text; a lone space always starts a word, so the text is cut there and chunks are cached."""
         ids: list[int] = []
