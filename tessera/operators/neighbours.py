@@ -223,10 +223,28 @@ def nearest_in_groups(queries: DataFrame, candidates: DataFrame, group_col: str,
 
     base_cols = [query_id, group_col, "__level", "__r", *q_vals,
                  *[f"__b{i}lo" for i in range(d)], *[f"__b{i}hi" for i in range(d)]]
+    # Largest radius, in cells, searched at a level above 0 before moving coarser.
+    fine_reach = 2
+
+    def coarsen(df):
+        """Above level 0, move a query whose block is wider than ``fine_reach`` cells up j levels.
+
+        Cells are 2^j times wider there, and the new radius covers at least
+        the same distance.  It is again at most ``fine_reach``, which is within
+        2^L for every L >= 1, so every candidate it can meet is stored there.
+        """
+        up = F.ceil(F.log2(F.col("__r").cast("double") / F.lit(float(fine_reach)))).cast("int")
+        up = F.when((F.col("__level") > 0) & (F.col("__r") > F.lit(fine_reach)), F.least(up, F.col("__level"))) \
+            .otherwise(F.lit(0))
+        return df.withColumn("__up", up).withColumns({
+            "__r": F.ceil(F.col("__r").cast("double") / F.pow(F.lit(2.0), F.col("__up"))).cast("long"),
+            "__level": (F.col("__level") - F.col("__up")).cast("int"),
+        }).select(*base_cols)
+
     # Start each query at the radius that reaches its group's occupied cells.
     gap = F.greatest(F.lit(0), *[F.greatest(F.col(f"__lo{i}") - F.col(h), F.col(h) - F.col(f"__hi{i}"))
                                  for i, h in enumerate(home_cols)])
-    pending = at_level(located).withColumn("__r", F.greatest(F.lit(1), gap).cast("long")).select(*base_cols)
+    pending = coarsen(at_level(located).withColumn("__r", F.greatest(F.lit(1), gap).cast("long")))
     # The starting table is written once: the queries' own lineage (often a
     # parse of raw records) and the grid lookups then run a single time, not
     # once per use in the first round.
@@ -240,8 +258,6 @@ def nearest_in_groups(queries: DataFrame, candidates: DataFrame, group_col: str,
     # one partition would otherwise do all of the pair work in a single task.
     # (A fixed count is not merged back into one partition by adaptive execution.)
     spread = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    # Largest radius, in cells, searched at a level above 0 before moving coarser.
-    fine_reach = 2
     for round_no in count():
         covered = F.lit(True)
         for i, h in enumerate(home_cols):
@@ -282,17 +298,7 @@ def nearest_in_groups(queries: DataFrame, candidates: DataFrame, group_col: str,
         growth = F.when(F.col("__level") > 0, F.lit(8)).otherwise(F.lit(2))
         next_radius = F.when(F.col("__found") >= F.lit(n), exact_reach).otherwise(radius * growth)
         still = still.withColumn("__r", next_radius.cast("long"))
-        # Above level 0 a block wider than ``fine_reach`` cells moves up j
-        # levels, to the radius that covers at least the same distance there
-        # (cells 2^j times wider).  At the new level it is again at most
-        # ``fine_reach``, which is within 2^L for every L >= 1.
-        up = F.ceil(F.log2(F.col("__r").cast("double") / F.lit(float(fine_reach)))).cast("int")
-        up = F.when((F.col("__level") > 0) & (F.col("__r") > F.lit(fine_reach)), F.least(up, F.col("__level"))) \
-            .otherwise(F.lit(0))
-        still = still.withColumn("__up", up).withColumns({
-            "__r": F.ceil(F.col("__r").cast("double") / F.pow(F.lit(2.0), F.col("__up"))).cast("long"),
-            "__level": (F.col("__level") - F.col("__up")).cast("int"),
-        }).select(*base_cols)
+        still = coarsen(still)
         left_over = Observation(f"nearest_pending_{round_no}")
         pending_path = f"{work}/pending={round_no}"
         still.observe(left_over, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(pending_path)

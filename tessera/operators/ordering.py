@@ -10,6 +10,7 @@ partition.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -86,12 +87,13 @@ def kth_smallest(df: DataFrame, col: str, k: int, small_k: int = 100_000,
                  relative_error: float = 0.001) -> DataFrame:
     """The exact ``k``-th smallest non-null value of ``col`` (1-based, repeats count).
 
-    Small ``k`` uses a distributed top-k.  Large ``k`` narrows a value bracket
-    with ``approxQuantile`` until at most ``small_k`` candidates remain, counting
-    the rows below the bracket, and then takes a top-k inside it.  A bracket
-    that shrinks to a single repeated value (a hot value holding much of the
-    column) answers directly.  Returns one
-    row ``value``, or no row when fewer than ``k`` values exist.
+    Small ``k`` uses a distributed top-k.  Large ``k`` is narrowed first: two
+    approximate quantiles around it cut the values into those below, equal to,
+    between and above them, and exact counts tell which part holds the answer.
+    A part of equal values is the answer, however many copies it has.  Any
+    other part lacks at least one value, so the search ends; at most
+    ``small_k`` values reach the top-k.  Returns one row ``value``, or no row
+    when fewer than ``k`` values exist.
     """
     if k < 1:
         raise ValueError("k starts at 1")
@@ -106,27 +108,21 @@ def kth_smallest(df: DataFrame, col: str, k: int, small_k: int = 100_000,
         if k > total:
             return empty
         n = total
+        value = F.col("value")
         while remaining > small_k:
             p = remaining / n
-            lo_q, hi_q = max(0.0, p - 2 * relative_error), min(1.0, p + 2 * relative_error)
-            lo, hi = candidates.approxQuantile("value", [lo_q, hi_q], relative_error)
-            stats = candidates.agg(
-                F.count_if(F.col("value") < lo).alias("under"),
-                F.count_if((F.col("value") >= lo) & (F.col("value") <= hi)).alias("inside"),
-            ).first()
-            under, inside = int(stats["under"]), int(stats["inside"])
-            if not (under < remaining <= under + inside):
-                break
-            if lo == hi:
-                # A repeated value fills the whole bracket, so it is the answer;
-                # no top-k over its (possibly huge) run of copies is needed.
-                return candidates.where(F.col("value") == F.lit(lo)).limit(1).select(
-                    F.col("value").cast(out_type).alias("value"))
-            if inside >= n:
-                break
-            candidates = candidates.where((F.col("value") >= lo) & (F.col("value") <= hi))
-            remaining -= under
-            n = inside
+            around = [max(0.0, p - 2 * relative_error), min(1.0, p + 2 * relative_error)]
+            # Quantiles leave NaN out, which sorts last; without any there is nothing else left.
+            lo, hi = candidates.approxQuantile("value", around, relative_error) or [math.nan, math.nan]
+            parts = [value < lo, value == lo, (value > lo) & (value < hi), (value == hi) & (value > lo), value > hi]
+            counts = candidates.agg(*[F.count_if(part).alias(f"n{i}") for i, part in enumerate(parts)]).first()
+            for i, part in enumerate(parts):
+                if remaining <= counts[i]:
+                    break
+                remaining -= counts[i]
+            candidates, n = candidates.where(part), counts[i]
+            if i in (1, 3):
+                return candidates.limit(1).select(value.cast(out_type).alias("value"))
     picked = candidates.orderBy("value").limit(remaining)
     result = picked.agg(F.max("value").alias("value"), F.count(F.lit(1)).alias("n"))
     return result.where(F.col("n") == remaining).select(F.col("value").cast(out_type).alias("value"))

@@ -1,13 +1,16 @@
 """Random sampling and splitting.
 
 Every sampler is reproducible: the same input, parameters and seed give the
-same rows.  Samplers applied straight to a file scan rely on the scan's
-stable partitioning; :func:`hash_split` depends only on row content, so it
-gives the same answer after any shuffle, retry or re-partitioning.
+same rows.  Given ``by``, columns that tell the rows apart, a draw depends on
+their values alone and stays the same however the input is split into tasks;
+for a table read from files :func:`scan_position` gives such columns.  Without
+``by`` it depends on the partitioning.  :func:`hash_split` depends only on row
+content, so it gives the same answer after any shuffle, retry or re-partitioning.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,17 +21,44 @@ from tessera.operators.relational import quoted
 _UNIT_BITS = 53
 
 
-def sample_fraction(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+def scan_position() -> list[Column]:
+    """File name and position in the file of each row of a Parquet table, for a table just read."""
+    return [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+
+
+def sample_fraction(df: DataFrame, fraction: float, seed: int, by: Sequence[Column | str] | None = None) -> DataFrame:
     """Keep each row independently with probability ``fraction`` (Bernoulli)."""
+    if by is not None:
+        return df.where(unit_hash(seed, by) < F.lit(float(fraction)))
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
-def sample_with_replacement(df: DataFrame, rate: float, seed: int) -> DataFrame:
+def _poisson_steps(rate: float) -> list[float]:
+    """Probabilities of at most 0, 1, 2, ... events, until more are as good as impossible."""
+    steps, total, k = [], 0.0, 0
+    while k <= rate or total < 1 - 1e-15:
+        total += math.exp(k * math.log(rate) - rate - math.lgamma(k + 1))
+        if steps and k > rate and total == steps[-1]:
+            break
+        steps.append(total)
+        k += 1
+    return steps
+
+
+def sample_with_replacement(df: DataFrame, rate: float, seed: int,
+                            by: Sequence[Column | str] | None = None) -> DataFrame:
     """Each row appears a Poisson(``rate``) number of times; ``rate`` may exceed 1."""
+    if by is not None:
+        if rate <= 0:
+            return df.limit(0)
+        drawn = unit_hash(seed, by)
+        times = F.size(F.filter(F.array(*map(F.lit, _poisson_steps(rate))), lambda step: step <= drawn))
+        return df.withColumn("__tessera_copy", F.explode(F.array_repeat(F.lit(0), times))).drop("__tessera_copy")
     return df.sample(withReplacement=True, fraction=rate, seed=seed)
 
 
-def sample_n(df: DataFrame, n: int, seed: int, small_n: int = 100_000) -> DataFrame:
+def sample_n(df: DataFrame, n: int, seed: int, small_n: int = 100_000,
+             by: Sequence[Column | str] | None = None) -> DataFrame:
     """Exactly ``min(n, N)`` rows drawn uniformly without replacement.
 
     Each row gets an independent uniform key and the ``n`` smallest keys win.
@@ -37,13 +67,13 @@ def sample_n(df: DataFrame, n: int, seed: int, small_n: int = 100_000) -> DataFr
     single task holding ``n`` rows per partition, so the ``n``-th smallest key
     is found exactly by :func:`tessera.operators.ordering.kth_smallest` and the
     rows are kept by a filter, in parallel.  The keys are recomputed in each
-    pass from the same seed and input partitioning, so every pass sees the
-    same key for each row.
+    pass from the same seed and ``by`` (or the input partitioning), so every
+    pass sees the same key for each row.
     """
     from tessera.operators.ordering import kth_smallest
 
     key = "__tessera_draw"
-    keyed = df.withColumn(key, F.rand(seed))
+    keyed = df.withColumn(key, F.rand(seed) if by is None else unit_hash(seed, by))
     if n <= small_n:
         return keyed.orderBy(key).limit(n).drop(key)
     cut = kth_smallest(keyed, key, n).first()

@@ -70,7 +70,7 @@ def tree_regression(lines: DataFrame, max_depth: int = 5, seed: int = SPLIT_SEED
     parts = split_points(_parse(lines, NUM_FEATURES), seed)
     train = parts.where(F.col("split") == "train")
     test = parts.where(F.col("split") == "test")
-    model = fit_tree_regressor(train, max_depth, MAX_CATEGORIES, MODEL_SEED)
+    model = fit_tree_regressor(train, parts, max_depth, MAX_CATEGORIES, MODEL_SEED)
     predictions = model.transform(test).select("label", F.col("prediction").cast("double"))
     return predictions, rmse(predictions)
 
@@ -84,7 +84,7 @@ def forest_classification(lines: DataFrame, trees: int = 10, seed: int = SPLIT_S
     parts = split_points(_parse(lines, NUM_FEATURES), seed)
     train = parts.where(F.col("split") == "train")
     test = parts.where(F.col("split") == "test")
-    model = fit_forest_classifier(train, trees, MAX_CATEGORIES, MODEL_SEED)
+    model = fit_forest_classifier(train, parts, trees, MAX_CATEGORIES, MODEL_SEED)
     scored = model.transform(test)
     predictions = scored.select("label", F.col("predicted_text").cast("double").alias("predicted_label"))
     return predictions, classification_error(predictions, "label", "predicted_label"), model

@@ -1,7 +1,7 @@
 """Receipt-level utilities: sampling, global numbering, bucket layout and order statistics.
 
-Samplers are applied directly to the file scan, whose partitioning is
-stable, so a seed always gives the same rows.
+Samplers draw by each receipt's position in its file, so a seed always gives
+the same rows and repeated receipts are drawn separately.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.layout import bucket_of, partition_by, partition_profile, write_by_bucket
 from tessera.operators.ordering import kth_smallest, sequential_id
-from tessera.operators.sampling import sample_fraction, sample_n, sample_with_replacement
+from tessera.operators.sampling import sample_fraction, sample_n, sample_with_replacement, scan_position
 from tessera.session import new_work_dir
 from tessera.sources.tables import read_table
 
@@ -56,15 +56,15 @@ def _receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_fraction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sample_fraction(_receipts(spark, tables_dir), 0.1, DEFAULT_SEED)
+    return sample_fraction(_receipts(spark, tables_dir), 0.1, DEFAULT_SEED, by=scan_position())
 
 
 def sample_with_replacement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sample_with_replacement(_receipts(spark, tables_dir), 1.5, DEFAULT_SEED)
+    return sample_with_replacement(_receipts(spark, tables_dir), 1.5, DEFAULT_SEED, by=scan_position())
 
 
 def sample_n_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sample_n(_receipts(spark, tables_dir), 1000, DEFAULT_SEED)
+    return sample_n(_receipts(spark, tables_dir), 1000, DEFAULT_SEED, by=scan_position())
 
 
 def sequential_id_job(spark: SparkSession, tables_dir: str) -> DataFrame:
