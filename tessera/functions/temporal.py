@@ -41,7 +41,7 @@ def epoch_ms_to_day(col: Column | str, zone: str = "UTC") -> Column:
     c = _col(col).cast("long")
     offset = parse_offset(zone)
     if offset is not None:
-        days = F.floor((c + F.lit(offset)) / F.lit(_MS_PER_DAY)).try_cast("int")
+        days = F.floor(F.try_add(c, F.lit(offset)) / F.lit(_MS_PER_DAY)).try_cast("int")
         return F.date_from_unix_date(days)
     session_wall = F.timestamp_millis(c).cast("timestamp_ntz")
     return F.to_date(F.convert_timezone(F.current_timezone(), F.lit(zone), session_wall))

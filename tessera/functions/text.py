@@ -36,6 +36,20 @@ def prefix(col: Column | str, n: int) -> Column:
     return F.substring(_col(col), 1, n)
 
 
+def escape_lines(col: Column | str) -> Column:
+    """Text on one line: backslashes doubled, line feeds as ``\\n`` and carriage returns as ``\\r``."""
+    c = F.replace(_col(col), F.lit("\\"), F.lit("\\\\"))
+    return F.replace(F.replace(c, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+
+
+def unescape_lines(col: Column | str) -> Column:
+    """The text that :func:`escape_lines` was given."""
+    def breaks(part):
+        return F.replace(F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))
+
+    return F.array_join(F.transform(split_text(col, "\\\\"), breaks), "\\")
+
+
 def cast_to(col: Column | str, data_type: str) -> Column:
     """Cast that yields null instead of failing on dirty input.
 

@@ -86,6 +86,33 @@ def sample_n(df: DataFrame, n: int, seed: int, small_n: int = 100_000,
     return below.unionByName(keyed.where(F.col(key) == F.lit(cut["value"])).limit(short)).drop(key)
 
 
+def draw_n(df: DataFrame, n: int, seed: int, by: Sequence[Column | str]) -> DataFrame:
+    """Exactly ``n`` independent uniform draws with replacement; no rows from an empty table.
+
+    Every row first appears a Poisson number of times, a little over ``n`` in
+    all, and :func:`sample_n` keeps ``n`` of those copies.  Given their number,
+    such copies are independent uniform draws, so no row needs a global number.
+    In the rare case of too few copies the next seed is tried.
+    """
+    rows = df.count()
+    if n < 1 or not rows:
+        return df.limit(0)
+    rate = (n + 6 * math.sqrt(n) + 10) / rows
+    # A high rate is the sum of several low ones.
+    parts = math.ceil(rate / 8)
+    keys = [f"__tessera_by{i}" for i in range(len(by))] + ["__tessera_part", "__tessera_copy"]
+    placed = df.select("*", *[(quoted(c) if isinstance(c, str) else c).alias(k) for c, k in zip(by, keys)])
+    placed = placed.withColumn("__tessera_part", F.explode(F.sequence(F.lit(1), F.lit(parts))))
+    steps = F.array(*map(F.lit, _poisson_steps(rate / parts)))
+    while True:
+        drawn = unit_hash(seed, keys[:-1])
+        times = F.size(F.filter(steps, lambda step: step <= drawn))
+        copies = placed.where(times > 0).withColumn("__tessera_copy", F.explode(F.sequence(F.lit(1), times)))
+        if copies.count() >= n:
+            return sample_n(copies, n, seed + 1, by=keys).drop(*keys)
+        seed += 2
+
+
 def unit_hash(seed: int, cols: Sequence[Column | str]) -> Column:
     """A pseudo-random number in [0, 1) determined by ``seed`` and the row's values."""
     h = F.xxhash64(F.lit(seed), *[quoted(c) if isinstance(c, str) else c for c in cols])

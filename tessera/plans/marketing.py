@@ -7,20 +7,27 @@ columns they cover.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import MinMaxScaler, VectorAssembler
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import MinMaxScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.numeric import ratio_half_up_double
+from tessera.ml.metrics import classification_error
 from tessera.operators.aggregate import (
     describe_columns,
     distinct_counts,
     frequent_values,
     frequent_values_approx,
 )
+from tessera.operators.layout import freeze
+from tessera.operators.sampling import random_split
 from tessera.session import new_work_dir
-from tessera.sources.tables import read_table
+from tessera.sources.files import read_csv
+from tessera.sources.tables import BANK_CONTACTS, read_table
 
 CATEGORY_COLUMNS = ["marital", "job", "education"]
 NUMERIC_COLUMNS = [
@@ -102,14 +109,50 @@ def marketing_report(spark: SparkSession, contacts: DataFrame, out_dir: str,
     Writes ``category_counts``, ``numeric_profile``, ``frequent_education`` and
     ``by_age`` below ``out_dir`` and returns the summary by outcome.
     """
-    path = f"{out_dir}/contacts"
-    contacts.write.mode("overwrite").parquet(path)
-    stored = spark.read.parquet(path)
-    category_counts(stored).write.mode("overwrite").parquet(f"{out_dir}/category_counts")
-    numeric_profile(stored).write.mode("overwrite").parquet(f"{out_dir}/numeric_profile")
-    frequent_education(stored, support).write.mode("overwrite").parquet(f"{out_dir}/frequent_education")
-    by_age(stored).write.mode("overwrite").parquet(f"{out_dir}/by_age")
-    return by_outcome(stored)
+    category_counts(contacts).write.mode("overwrite").parquet(f"{out_dir}/category_counts")
+    numeric_profile(contacts).write.mode("overwrite").parquet(f"{out_dir}/numeric_profile")
+    frequent_education(contacts, support).write.mode("overwrite").parquet(f"{out_dir}/frequent_education")
+    by_age(contacts).write.mode("overwrite").parquet(f"{out_dir}/by_age")
+    return by_outcome(contacts)
+
+
+def contacts_from_file(spark: SparkSession, path: str) -> DataFrame:
+    """Call records from a ``;``-separated file with a header.
+
+    Columns are taken by position, so the header may use other names (``emp.var.rate``).
+    The typed rows are written once, and every later summary reads only its columns.
+    """
+    return freeze(read_csv(spark, path, sep=";", header=True, schema=BANK_CONTACTS))
+
+
+def predict_subscription(contacts: DataFrame, out_dir: str, seed: int = 1, trees: int = 10) -> DataFrame:
+    """Learn from 70% of the calls with a known outcome who subscribes, and score the others.
+
+    Texts are categories and null is one of them; a missing number is marked as
+    such.  Writes ``accuracy`` (with the test error) and ``scored`` below
+    ``out_dir`` and returns the scored calls.
+    """
+    texts = [f.name for f in BANK_CONTACTS.fields if isinstance(f.dataType, T.StringType) and f.name != "y"]
+    known = contacts.where(F.col("y").isin("yes", "no")).select(
+        "y", (F.col("y") == "yes").cast("double").alias("label"),
+        *[F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit("missing")).alias(c) for c in texts],
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in NUMERIC_COLUMNS],
+        *[F.col(c).isNull().cast("double").alias(f"{c}_missing") for c in NUMERIC_COLUMNS])
+    train, test = random_split(freeze(known), [0.7, 0.3], seed)
+    categories = StringIndexer(inputCols=texts, outputCols=[f"{c}_index" for c in texts], handleInvalid="keep",
+                               stringOrderType="alphabetAsc").fit(train)
+    columns = [*categories.getOutputCols(), *NUMERIC_COLUMNS, *[f"{c}_missing" for c in NUMERIC_COLUMNS]]
+    # Every category needs a bin of its own, and one is for those that the training part lacks.
+    bins = max(32, 1 + max(map(len, categories.labelsArray)))
+    forest = RandomForestClassifier(numTrees=trees, seed=seed, maxBins=bins)
+    model = Pipeline(stages=[categories, VectorAssembler(inputCols=columns, outputCol="features"), forest]).fit(train)
+    chance = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
+    scored = model.transform(test).select("y", chance.alias("probability")).withColumn(
+        "predicted_y", F.when(F.col("probability") > 0.5, "yes").otherwise("no"))
+    scored.write.mode("overwrite").parquet(f"{out_dir}/scored")
+    stored = contacts.sparkSession.read.parquet(f"{out_dir}/scored")
+    classification_error(stored, "y", "predicted_y").write.mode("overwrite").parquet(f"{out_dir}/accuracy")
+    return stored
 
 
 # ---------------------------------------------------------------- jobs over a folder of tables
@@ -122,6 +165,10 @@ def marketing_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marketing_report(spark, _contacts(spark, tables_dir), new_work_dir(spark, "marketing_report"))
 
 
+def predict_subscription_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return predict_subscription(_contacts(spark, tables_dir), new_work_dir(spark, "subscriptions"))
+
+
 def category_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return category_counts(_contacts(spark, tables_dir))
 

@@ -16,18 +16,31 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.temporal import epoch_seconds_year
-from tessera.functions.text import split_text
+from tessera.functions.text import escape_lines, split_text, unescape_lines
 from tessera.operators.aggregate import collect_by
 from tessera.operators.aggregate import null_counts as column_null_counts
-from tessera.operators.relational import fill_rounded_mean
+from tessera.operators.relational import fill_rounded_mean, semi_join, subtract_rows
 from tessera.operators.sampling import hash_split
 from tessera.session import new_work_dir, unique_name
 from tessera.sources.catalog import create_delimited_table, list_tables
-from tessera.sources.tables import read_table
+from tessera.sources.files import read_split_lines
+from tessera.sources.tables import MOVIE_RATINGS, MOVIES, read_table
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
 
 
+# ---------------------------------------------------------------- raw exports
+
+def ratings_from_export(spark: SparkSession, path: str) -> DataFrame:
+    """Ratings from the lines ``user_id::movie_id::rating::rated_at`` of a text export."""
+    return read_split_lines(spark, path, "::", MOVIE_RATINGS)
+
+
+def movies_from_export(spark: SparkSession, path: str) -> DataFrame:
+    """Movies from the lines ``movie_id::title::genres`` of a text export."""
+    return read_split_lines(spark, path, "::", MOVIES)
+
+
 # ---------------------------------------------------------------- steps
 
 def dedupe(ratings: DataFrame) -> DataFrame:
@@ -176,6 +189,30 @@ def genre_summary(dedup: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def genre_top_movies(dedup: DataFrame, movies: DataFrame, min_count: int = 100, k: int = 10) -> DataFrame:
+    """The ``k`` best-rated movies of every genre among known movies with more than ``min_count`` rows.
+
+    Ratings are one row per movie before they meet the titles, and each task
+    keeps only its best ``k`` of a genre before the ranking shuffle.
+    """
+    eligible = movie_stats(dedup).where(F.col("ratings") > F.lit(min_count)).select("movie_id", "mean_rating", "ratings")
+    titled = eligible.join(movies.select("movie_id", "title").distinct(), "movie_id").join(movie_genres(movies), "movie_id")
+    best = Window.partitionBy("genre").orderBy(F.col("mean_rating").desc_nulls_last(), "movie_id", "title")
+    ranked = titled.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= F.lit(k))
+    return ranked.select("genre", "rank", "movie_id", "title", "mean_rating", "ratings")
+
+
+def new_ratings(ratings: DataFrame, exported: DataFrame, users: DataFrame | Sequence[int] | None = None) -> DataFrame:
+    """Ratings, repeated lines kept, that equal no ``exported`` line in all columns (null equals null).
+
+    ``users`` (ids, or a table with ``user_id``) narrows the export; ``None`` takes every user.
+    """
+    rows = ratings.select(*RATING_COLUMNS)
+    if users is not None:
+        rows = semi_join(rows, users, "user_id")
+    return subtract_rows(rows, exported.select(*RATING_COLUMNS))
+
+
 def ratings_report(spark: SparkSession, ratings: DataFrame, out_dir: str, min_mean: float = 3.0,
                    min_count: int = 100, k: int = 10) -> DataFrame:
     """The whole ratings job: one row of headline figures.
@@ -209,14 +246,15 @@ def store_as_delimited_table(spark: SparkSession, dedup: DataFrame, database: st
                              location: str | None = None) -> DataFrame:
     """Store ratings as a tab-delimited text table in the catalog and read it back.
 
-    Null is written as ``\\N`` so it stays distinct from empty text.
+    Null is written as ``\\N`` so it stays distinct from empty text.  Backslashes
+    and line breaks inside a text are escaped in the files and restored on reading.
     """
     schema = "user_id BIGINT, movie_id BIGINT, rating FLOAT, rated_at STRING"
     name = create_delimited_table(spark, database, table, schema, sep="\t", location=location)
-    dedup.select(*RATING_COLUMNS).write.insertInto(name, overwrite=True)
+    dedup.select(*RATING_COLUMNS).withColumn("rated_at", escape_lines("rated_at")).write.insertInto(name, overwrite=True)
     if table not in list_tables(spark, database):
         raise RuntimeError(f"table {name} is missing from the catalog")
-    return spark.table(name)
+    return spark.table(name).withColumn("rated_at", unescape_lines("rated_at"))
 
 
 # ---------------------------------------------------------------- jobs over a folder of tables
@@ -289,6 +327,14 @@ def genre_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return genre_summary(_dedup(spark, tables_dir), read_table(spark, tables_dir, "movies"))
 
 
+def genre_top_movies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return genre_top_movies(_dedup(spark, tables_dir), read_table(spark, tables_dir, "movies"))
+
+
+def new_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return new_ratings(read_table(spark, tables_dir, "movie_ratings"), read_table(spark, tables_dir, "exported_ratings"))
+
+
 def ratings_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out_dir = new_work_dir(spark, "ratings_report")
     return ratings_report(spark, read_table(spark, tables_dir, "movie_ratings"), out_dir)
@@ -366,7 +412,19 @@ g AS (SELECT DISTINCT movie_id, genre
 SELECT genre, COUNT(*) AS ratings, COUNT(DISTINCT d.movie_id) AS movies, AVG(rating) AS mean_rating
 FROM d JOIN g ON d.movie_id = g.movie_id GROUP BY genre"""
 
-RATINGS_REPORT_SQL = "WITH " + _MOVIE_CTE + """,
+GENRE_TOP_MOVIES_SQL = "WITH " + _MOVIE_CTE + """,
+g AS (SELECT DISTINCT movie_id, genre
+      FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies) WHERE genre <> ''),
+r AS (SELECT genre, movie_id, title, mean_rating, ratings,
+             ROW_NUMBER() OVER (PARTITION BY genre ORDER BY mean_rating DESC NULLS LAST, movie_id, title) AS rank
+      FROM m JOIN (SELECT DISTINCT movie_id, title FROM movies) t USING (movie_id) JOIN g USING (movie_id)
+      WHERE ratings > 100)
+SELECT genre, CAST(rank AS INTEGER) AS rank, movie_id, title, mean_rating, ratings FROM r WHERE rank <= 10"""
+
+NEW_RATINGS_SQL = "SELECT * FROM movie_ratings r WHERE NOT EXISTS (SELECT 1 FROM exported_ratings e WHERE " + " AND ".join(
+    f"e.{c} IS NOT DISTINCT FROM r.{c}" for c in RATING_COLUMNS) + ")"
+
+RATINGS_REPORT_SQL ="WITH " + _MOVIE_CTE + """,
 fan AS (SELECT user_id, COUNT(*) AS ratings, AVG(rating) AS mean_rating
         FROM d WHERE movie_id IN (SELECT movie_id FROM m WHERE mean_rating > 3)
         GROUP BY user_id ORDER BY ratings DESC, user_id LIMIT 1)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.layout import bucket_of, partition_by, partition_profile, write_by_bucket
 from tessera.operators.ordering import kth_smallest, sequential_id
-from tessera.operators.sampling import sample_fraction, sample_n, sample_with_replacement, scan_position
+from tessera.operators.sampling import draw_n, sample_fraction, sample_n, sample_with_replacement, scan_position
 from tessera.session import new_work_dir
 from tessera.sources.tables import read_table
 
@@ -67,6 +67,10 @@ def sample_n_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sample_n(_receipts(spark, tables_dir), 1000, DEFAULT_SEED, by=scan_position())
 
 
+def draw_n_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return draw_n(_receipts(spark, tables_dir), 1000, DEFAULT_SEED, by=scan_position())
+
+
 def sequential_id_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return number_by_time(_receipts(spark, tables_dir))
 

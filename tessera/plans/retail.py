@@ -117,6 +117,27 @@ def stores_avg_above_from_days(days: DataFrame, threshold: float = DEFAULT_THRES
     )
 
 
+def high_revenue_stores(top: DataFrame, threshold: float = DEFAULT_THRESHOLD, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """The stores whose mean revenue over their trading days exceeds ``threshold``, with that mean.
+
+    The comparison is exact; only the returned mean is a double.
+    """
+    per_store = store_daily(top, zone).groupBy("storeID").agg(F.sum("money").alias("total"), F.count(F.lit(1)).alias("days"))
+    bar = F.lit(Decimal(str(threshold))) * F.col("days")
+    return per_store.where(F.col("total") > bar).select(
+        "storeID", (F.col("total").cast("double") / F.col("days")).alias("avg_money"))
+
+
+def province_daily(clean: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Receipt count and exact revenue per province and day; receipts dated outside the years 1 to 9999 are left out.
+
+    Works on a table and, as a running aggregate, on a stream.
+    """
+    dated = with_sale_day(clean, zone).where(F.expr("sale_day BETWEEN DATE '0001-01-01' AND DATE '9999-12-31'"))
+    return dated.groupBy("storeProvince", "sale_day").agg(
+        F.count(F.lit(1)).alias("receipts"), _money(F.sum(_amount())).alias("money"))
+
+
 def stores_ever_above(top: DataFrame, threshold: float = DEFAULT_THRESHOLD, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Per province, distinct stores with at least one day above ``threshold``."""
     return stores_ever_above_from_days(_province_store_days(top, zone), threshold)
@@ -261,6 +282,10 @@ def stores_avg_above_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stores_avg_above(_top(spark, tables_dir))
 
 
+def high_revenue_stores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return high_revenue_stores(_top(spark, tables_dir))
+
+
 def stores_ever_above_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stores_ever_above(_top(spark, tables_dir))
 
@@ -341,7 +366,17 @@ per_store AS (SELECT storeProvince, storeID, SUM(day_money) AS total, COUNT(*) A
               FROM store_days GROUP BY storeProvince, storeID)
 SELECT storeProvince, COUNT(*) AS stores FROM per_store WHERE total > 1000 * days GROUP BY storeProvince"""
 
-STORES_EVER_ABOVE_SQL = "WITH " + _TOP_CTES + """
+HIGH_REVENUE_STORES_SQL = "WITH " + _TOP_CTES + """,
+per_store AS (SELECT storeID, SUM(CAST(receivable AS DECIMAL(18,2))) AS total, COUNT(DISTINCT sale_day) AS days
+              FROM dated GROUP BY storeID)
+SELECT storeID, CAST(total AS DOUBLE) / days AS avg_money FROM per_store WHERE total > 1000 * days"""
+
+PROVINCE_DAILY_SQL = "WITH " + _CLEAN_CTE + """
+SELECT storeProvince, CAST(DATE '1970-01-01' + CAST(FLOOR((dateTS + 28800000) / 86400000) AS INTEGER) AS DATE) AS sale_day,
+       COUNT(*) AS receipts, CAST(SUM(CAST(receivable AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS money
+FROM clean WHERE dateTS BETWEEN -62135625600000 AND 253402271999999 GROUP BY ALL"""
+
+STORES_EVER_ABOVE_SQL ="WITH " + _TOP_CTES + """
 SELECT storeProvince, COUNT(DISTINCT storeID) AS stores FROM store_days WHERE day_money > 1000
 GROUP BY storeProvince"""
 

@@ -18,18 +18,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera.plans.retail import clean_receipts, province_daily
 from tessera.plans.tracks import (
-    DISTANCE_FEATURES, MESSAGE_SCHEMA, _liked, cluster_catalog, decode_messages, nearest_in_clusters,
-    pick_seeds, popular,
+    DISTANCE_FEATURES, MESSAGE_SCHEMA, _liked, cluster_catalog, decode_messages, latest_tracks, nearest_in_clusters,
+    parse_messages, pick_seeds, popular, split_decoded,
 )
+from tessera.operators.layout import persisted
 from tessera.operators.relational import dedupe_by_key
 from tessera.operators.sampling import unit_hash
 from tessera.session import new_work_dir, unique_name
 from tessera.sources.tables import RECEIPTS
 from tessera.streaming.operators import (
-    read_batch_counts, read_running_count, run_when_ready, stream_running_count, stream_word_count,
+    read_batch_counts, read_current_rows, read_running_count, run_when_ready, stream_current_rows, stream_running_count,
+    stream_word_count,
+)
+from tessera.streaming.sinks import (
+    create_table_at, foreach_batch, path_exists, run_until_done, stream_to_table, write_batch,
 )
-from tessera.streaming.sinks import create_table_at, path_exists, run_until_done, stream_to_table
 from tessera.streaming.sources import table_stream
 
 # Columns of a recommendation: the seed, the rank, the recommended track and its distance.
@@ -59,19 +64,40 @@ def append_receipt_files(stream: DataFrame, table: str, checkpoint: str,
 # ---------------------------------------------------------------- track topic
 
 
-def ingest_track_stream(records: DataFrame, good_table: str, bad_table: str, checkpoint: str,
-                        trigger: str | dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
-    """Decode track messages into ``good_table`` and quarantine the rest in ``bad_table``.
+def ingest_track_stream(records: DataFrame, good_path: str, bad_path: str, checkpoint: str,
+                        trigger: str | dict | None = None) -> StreamingQuery:
+    """Decode track messages into the table at ``good_path`` and quarantine the rest at ``bad_path``.
 
-    ``records`` is a Kafka stream (or stored Kafka records).  Good and bad
-    rows come from one deterministic decoding, each written by its own
-    checkpointed file-sink query, so every record lands in exactly one of the
-    two tables exactly once, however the input is batched or restarted.
+    ``records`` is a Kafka stream (or stored Kafka records).  One query reads
+    the topic and decodes each batch once.  Both tables keep rows by batch, and
+    a replayed batch replaces its own, so every record lands in exactly one
+    table exactly once.  Read them with :func:`read_ingested`.
     """
-    good, bad = decode_messages(records)
-    root = checkpoint.rstrip("/")
-    return (stream_to_table(good, good_table, f"{root}/good", trigger),
-            stream_to_table(bad, bad_table, f"{root}/bad", trigger))
+    def split(batch: DataFrame, batch_id: int) -> None:
+        with persisted(parse_messages(batch)) as decoded:
+            for rows, path in zip(split_decoded(decoded), (good_path, bad_path)):
+                write_batch(rows, batch_id, path)
+
+    return foreach_batch(records, split, checkpoint, trigger)
+
+
+def read_ingested(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of one table written by :func:`ingest_track_stream`; none before the first."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path).select(*schema.names)
+
+
+def keep_latest_tracks(records: DataFrame, out_path: str, checkpoint: str,
+                       trigger: str | dict | None = None) -> StreamingQuery:
+    """Keep one row per track id, its newest good record, in a table below ``out_path``."""
+    return stream_current_rows(latest_tracks(records), out_path, checkpoint, trigger)
+
+
+def keep_province_daily(receipts: DataFrame, out_path: str, checkpoint: str,
+                        trigger: str | dict | None = None) -> StreamingQuery:
+    """Keep revenue per province and day current while receipts arrive, however late, in a table below ``out_path``."""
+    return stream_current_rows(province_daily(clean_receipts(receipts)), out_path, checkpoint, trigger)
 
 
 def recommend_for_one_seed(catalog: DataFrame, liked: DataFrame, n: int = 10, k: int = 3,
@@ -124,6 +150,13 @@ def receipts_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(table)
 
 
+PROVINCE_DAILY_SCHEMA = T.StructType([
+    T.StructField("storeProvince", T.StringType()),
+    T.StructField("sale_day", T.DateType()),
+    T.StructField("receipts", T.LongType()),
+    T.StructField("money", T.DecimalType(18, 2)),
+])
+
 # Tables written by the track ingestion: decoded good records and the quarantine.
 GOOD_TRACKS_SCHEMA = T.StructType(MESSAGE_SCHEMA.fields + [
     T.StructField("timestamp", T.TimestampType()),
@@ -137,20 +170,33 @@ QUARANTINE_SCHEMA = T.StructType([
 ])
 
 
-def track_ingest_tables(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
-    """Run the track ingestion over the stored topic; returns the good and quarantine table names."""
+def track_ingest_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Run the track ingestion over the stored topic; returns the good and the quarantined rows."""
     work = new_work_dir(spark, "track_ingest")
-    good_table = create_table_at(spark, unique_name("tracks_good"), GOOD_TRACKS_SCHEMA, f"{work}/good")
-    bad_table = create_table_at(spark, unique_name("tracks_quarantine"), QUARANTINE_SCHEMA, f"{work}/bad")
-    for query in ingest_track_stream(table_stream(spark, tables_dir, "track_messages"), good_table, bad_table,
-                                     f"{work}/checkpoint", "available_now"):
-        run_until_done(query)
-    return good_table, bad_table
+    run_until_done(ingest_track_stream(table_stream(spark, tables_dir, "track_messages"), f"{work}/good", f"{work}/bad",
+                                       f"{work}/checkpoint", "available_now"))
+    return (read_ingested(spark, f"{work}/good", GOOD_TRACKS_SCHEMA),
+            read_ingested(spark, f"{work}/bad", QUARANTINE_SCHEMA))
 
 
 def track_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    good_table, _ = track_ingest_tables(spark, tables_dir)
-    return spark.table(good_table)
+    good, _ = track_ingest_tables(spark, tables_dir)
+    return good
+
+
+def latest_tracks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "latest_tracks")
+    run_until_done(keep_latest_tracks(table_stream(spark, tables_dir, "track_messages"), f"{work}/tracks",
+                                      f"{work}/checkpoint", "available_now"))
+    by_id = T.StructType(sorted(GOOD_TRACKS_SCHEMA.fields, key=lambda f: f.name != "id"))
+    return read_current_rows(spark, f"{work}/tracks", by_id)
+
+
+def province_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "province_daily")
+    run_until_done(keep_province_daily(table_stream(spark, tables_dir, "receipts"), f"{work}/revenue",
+                                       f"{work}/checkpoint", "available_now"))
+    return read_current_rows(spark, f"{work}/revenue", PROVINCE_DAILY_SCHEMA)
 
 
 def track_running_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ exact grid-pruned L1 search of :mod:`tessera.operators.neighbours`.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,12 +16,14 @@ from pyspark.sql import types as T
 from tessera.functions.arrays import pluck_first
 from tessera.functions.structured import parse_csv, to_csv_line
 from tessera.ml.features import assemble_features
+from tessera.ml.metrics import silhouette
 from tessera.ml.models import fit_kmeans
 from tessera.operators.layout import freeze
 from tessera.operators.neighbours import nearest_in_groups
 from tessera.operators.ordering import rank_rows, sequential_id
 from tessera.operators.sampling import unit_hash
 from tessera.session import new_work_dir
+from tessera.sources.kafka import write_kafka
 from tessera.sources.tables import AUDIO_FEATURES, TRACK_CATALOG, read_table
 
 MIN_POPULARITY = 50
@@ -73,15 +76,35 @@ def clean_catalog(catalog: DataFrame, min_popularity: int = MIN_POPULARITY) -> D
     return sequential_id(kept, [F.col("id").asc()], "order_id")
 
 
-def encode_messages(clean: DataFrame) -> DataFrame:
-    """Keyed CSV messages: key is ``order_id + 1`` as text, value the 21 fields."""
+def encode_messages(clean: DataFrame, *carry: str) -> DataFrame:
+    """Keyed CSV messages: key is ``order_id + 1`` as text, value the 21 fields; columns ``carry`` come first."""
     fields = ["order_id", *CATALOG_COLUMNS]
     return clean.select(
+        *carry,
         F.encode((F.col("order_id") + 1).cast("string"), "UTF-8").alias("key"),
         F.encode(to_csv_line(*fields), "UTF-8").alias("value"),
     )
 
 
+def missing_messages(clean: DataFrame, records: DataFrame) -> DataFrame:
+    """``id`` and message of every catalog track that no good record on the topic carries."""
+    good, _ = decode_messages(records)
+    return encode_messages(clean.join(good.select("id").distinct(), "id", "left_anti"), "id")
+
+
+def publish_if_configured(messages: DataFrame) -> DataFrame:
+    """Send ``messages`` to the topic that the session names, if it names one, and return them.
+
+    Settings: ``tessera.tracks.kafka.servers`` and ``tessera.tracks.kafka.topic``.
+    """
+    conf = messages.sparkSession.conf
+    servers, topic = (conf.get(f"tessera.tracks.kafka.{name}", None) for name in ("servers", "topic"))
+    if servers and topic:
+        messages = freeze(messages)
+        write_kafka(messages, servers, topic)
+    return messages
+
+
 def decode_messages(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split Kafka records into decoded good rows and quarantined bad ones.
 
@@ -90,14 +113,23 @@ def decode_messages(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     type.  Good rows carry the 21 fields plus ``timestamp``, ``partition`` and
     ``offset``; bad rows keep the raw text, ``partition`` and ``offset``.
     """
-    schema = T.StructType(MESSAGE_SCHEMA.fields + [T.StructField("_corrupt", T.StringType())])
+    return split_decoded(parse_messages(records))
+
+
+def parse_messages(records: DataFrame) -> DataFrame:
+    """Every record with its decoded fields, marked if they are bad."""
+    schema =T.StructType(MESSAGE_SCHEMA.fields + [T.StructField("_corrupt", T.StringType())])
     text = F.col("value").cast("string")
     decoded = records.select(
         text.alias("raw"), "timestamp", "partition", "offset",
         parse_csv(text, schema, corrupt_column="_corrupt").alias("msg"),
     )
     bad_flag = F.col("raw").isNull() | (F.col("raw") == F.lit("")) | F.col("msg._corrupt").isNotNull()
-    flagged = decoded.withColumn("__bad", bad_flag)
+    return decoded.withColumn("__bad", bad_flag)
+
+
+def split_decoded(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The good and the bad records of :func:`parse_messages`."""
     good = flagged.where(~F.col("__bad")).select(
         *[F.col(f"msg.{f.name}").alias(f.name) for f in MESSAGE_SCHEMA.fields], "timestamp", "partition", "offset"
     )
@@ -105,6 +137,18 @@ def decode_messages(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def latest_tracks(records: DataFrame) -> DataFrame:
+    """The newest good record of every track id, by timestamp, then partition and offset.
+
+    Works on stored records and, as a running aggregate, on a stream; the order
+    in which records arrive makes no difference.
+    """
+    good, _ = decode_messages(records)
+    newest = F.max_by(F.struct(*good.columns), F.struct("timestamp", "partition", "offset"))
+    rows = good.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("track")).agg(newest.alias("r"))
+    return rows.select("r.id", *[f"r.{c}" for c in good.columns if c != "id"])
+
+
 def artist_index(catalog: DataFrame) -> DataFrame:
     """Index of each artists text by frequency: 0 for the most frequent, ties by text."""
     counts = catalog.where(F.col("artists").isNotNull()).groupBy("artists").agg(
@@ -225,6 +269,41 @@ def nearest_same_key(seeds: DataFrame, catalog: DataFrame, n: int = 10,
     return found.select("seed_id", "rank", "id", "name", "artists", "distance")
 
 
+def with_scaled_features(tracks: DataFrame) -> DataFrame:
+    """Tracks with all model features known, each also divided by its sample stddev as ``__s_<feature>``.
+
+    The artist index is computed over all ``tracks``.
+    """
+    index = artist_index(tracks).select("artists", "artists_index")
+    rows = tracks.join(index, "artists", "left")
+    for c in MODEL_FEATURES:
+        rows = rows.where(F.col(c).isNotNull())
+    spread = feature_spread(rows, MODEL_FEATURES)
+    return rows.withColumns({f"__s_{c}": divide_by_spread(c, spread[c]) for c in MODEL_FEATURES})
+
+
+def compare_cluster_counts(catalog: DataFrame, counts: Iterable[int] = range(2, 9), random_seed: int = 1,
+                           min_popularity: int = MIN_POPULARITY) -> DataFrame:
+    """Silhouette and centres of the popular catalog clustered into each number of groups, the best one marked.
+
+    ``best`` is true for the highest silhouette, on ties for the fewest groups.
+    The silhouette is null where all tracks fall into one group.  Only centres
+    and scores pass the driver.
+    """
+    scaled = with_scaled_features(popular(catalog, min_popularity).select("artists", *DISTANCE_FEATURES))
+    vectors = freeze(assemble_features(scaled, [f"__s_{c}" for c in MODEL_FEATURES]).select("features"))
+    found = []
+    for k in counts:
+        model = fit_kmeans(vectors, k, random_seed)
+        groups = sum(size > 0 for size in model.summary.clusterSizes)
+        score = silhouette(model.transform(vectors)) if groups > 1 else None
+        found.append((k, score, [c.tolist() for c in model.clusterCenters()]))
+    # Silhouettes are at least -1; max() keeps the first of equal ones.
+    best = max(sorted(found, key=lambda f: f[0]), key=lambda f: -2.0 if f[1] is None else f[1], default=None)
+    return catalog.sparkSession.createDataFrame(
+        [(*f, f is best) for f in found], "k INT, silhouette DOUBLE, centers ARRAY<ARRAY<DOUBLE>>, best BOOLEAN")
+
+
 def cluster_catalog(catalog: DataFrame, seeds: DataFrame, k: int = 3, random_seed: int = 1,
                     min_popularity: int = MIN_POPULARITY) -> DataFrame:
     """Cluster popular catalog tracks together with the seed tracks by scaled features.
@@ -237,13 +316,8 @@ def cluster_catalog(catalog: DataFrame, seeds: DataFrame, k: int = 3, random_see
     base = ["id", "name", "artists", *DISTANCE_FEATURES]
     union = popular(catalog, min_popularity).select(*base, F.lit(False).alias("is_seed")).unionByName(
         seeds.select(*base, F.lit(True).alias("is_seed")))
-    index = artist_index(union).select("artists", "artists_index")
-    rows = union.join(index, "artists", "left")
-    for c in MODEL_FEATURES:
-        rows = rows.where(F.col(c).isNotNull())
-    spread = feature_spread(rows, MODEL_FEATURES)
-    scaled = rows.withColumns({f"__s_{c}": divide_by_spread(c, spread[c]) for c in MODEL_FEATURES})
-    keys = ["name", "artists", *MODEL_FEATURES]
+    scaled = with_scaled_features(union)
+    keys= ["name", "artists", *MODEL_FEATURES]
     catalog_rows = scaled.where(~F.col("is_seed")).groupBy(*keys).agg(
         F.min_by(F.struct(*[c for c in scaled.columns if c not in keys]), F.col("id")).alias("r")
     ).select(*keys, "r.*")
@@ -298,8 +372,18 @@ def clean_catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The keyed messages for the track topic; publishing is :func:`tessera.sources.kafka.write_kafka`."""
-    return encode_messages(clean_catalog(_catalog(spark, tables_dir)))
+    """The keyed messages for the track topic, published if the session names one."""
+    return publish_if_configured(encode_messages(clean_catalog(_catalog(spark, tables_dir))))
+
+
+def feed_catch_up_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages of the tracks that never reached the topic intact, published if the session names one."""
+    records = read_table(spark, tables_dir, "track_messages")
+    return publish_if_configured(missing_messages(clean_catalog(_catalog(spark, tables_dir)), records))
+
+
+def compare_cluster_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return compare_cluster_counts(_catalog(spark, tables_dir))
 
 
 def artist_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:

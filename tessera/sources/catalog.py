@@ -42,7 +42,7 @@ def create_delimited_table(spark: SparkSession, database: str, table: str, schem
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(
         f"CREATE TABLE {_ident(name)} ({schema_ddl}) USING csv "
-        f"OPTIONS (sep '{sep_lit}', nullValue '{null_lit}', header 'false', "
+        f"OPTIONS (sep '{sep_lit}', nullValue '{null_lit}', escape '\"', header 'false', "
         f"ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false'){where}"
     )
     return name

@@ -111,6 +111,7 @@ LABELLED_POINTS = T.StructType([T.StructField("line", T.StringType())])
 
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "movie_ratings": MOVIE_RATINGS,
+    "exported_ratings": MOVIE_RATINGS,
     "movies": MOVIES,
     "receipts": RECEIPTS,
     "bank_contacts": BANK_CONTACTS,

@@ -83,6 +83,37 @@ def read_running_count(spark: SparkSession, out_path: str) -> DataFrame:
     return spark.read.parquet(out_path).select("count")
 
 
+def stream_current_rows(result: DataFrame, out_path: str, checkpoint: str,
+                        trigger: str | dict | None = None) -> StreamingQuery:
+    """Keep the present rows of a streaming aggregate in a table below ``out_path``.
+
+    The aggregate's state lives in the checkpoint.  Batches write their full
+    result into two folders by turns, so a reader always finds a complete one,
+    and a replayed batch overwrites only its own.
+    """
+    def publish(rows: DataFrame, batch_id: int) -> None:
+        rows.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")).write.mode("overwrite").parquet(
+            f"{out_path.rstrip('/')}/{_TURNS[batch_id % 2]}")
+
+    return foreach_batch(result, publish, checkpoint, trigger, mode="complete")
+
+
+_TURNS = ("even", "odd")
+
+
+def read_current_rows(spark: SparkSession, out_path: str, schema: T.StructType) -> DataFrame:
+    """The newest rows written by :func:`stream_current_rows`; none before the first batch."""
+    newest, found = -1, spark.createDataFrame([], schema)
+    for turn in _TURNS:
+        path = f"{out_path.rstrip('/')}/{turn}"
+        if path_exists(spark, path):
+            rows = spark.read.parquet(path)
+            batch = rows.agg(F.max("batch_id")).first()[0]
+            if batch is not None and batch > newest:
+                newest, found = batch, rows.drop("batch_id")
+    return found
+
+
 def run_when_ready(stream: DataFrame, store_path: str, result_path: str, min_rows: int,
                    job: Callable[[DataFrame], DataFrame], checkpoint: str,
                    trigger: str | dict | None = None) -> StreamingQuery:

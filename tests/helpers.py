@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 PROJECT_TABLES = [
-    "movie_ratings", "movies", "receipts", "bank_contacts", "track_catalog", "track_messages",
+    "movie_ratings", "exported_ratings", "movies", "receipts", "bank_contacts", "track_catalog", "track_messages",
     "saved_track_pages", "audio_features", "text_lines", "labelled_points",
 ]
 

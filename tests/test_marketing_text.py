@@ -60,3 +60,30 @@ def test_rounding_uses_exact_mean(spark):
     df = spark.createDataFrame(rows, "age bigint, job string, campaign bigint, duration bigint, previous bigint, y string")
     row = marketing.by_outcome(df).first()
     assert row.avg_calls_curr == 2.68 and row.total_customers == 0
+
+
+def test_report_from_a_file_with_dotted_header(spark, sf0001, tmp_path):
+    contacts = marketing._contacts(spark, sf0001)
+    dotted = contacts.toDF(*[c.replace("_", ".") for c in contacts.columns])
+    dotted.coalesce(1).write.option("sep", ";").option("header", True).csv(str(tmp_path / "calls"))
+    read = marketing.contacts_from_file(spark, str(tmp_path / "calls"))
+    assert read.schema == contacts.schema and read.exceptAll(contacts).count() == contacts.exceptAll(read).count() == 0
+    assert_same_rows(marketing.marketing_report(spark, read, str(tmp_path / "out")), duck(sf0001), marketing.MARKETING_REPORT_SQL)
+    for name, sql in (("category_counts", marketing.CATEGORY_COUNTS_SQL), ("numeric_profile", marketing.NUMERIC_PROFILE_SQL),
+                      ("frequent_education", marketing.FREQUENT_EDUCATION_SQL), ("by_age", marketing.BY_AGE_SQL)):
+        assert_same_rows(spark.read.parquet(str(tmp_path / "out" / name)), duck(sf0001), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_subscription_scores_rank_subscribers_higher(spark, request, folder, tmp_path):
+    contacts = marketing._contacts(spark, request.getfixturevalue(folder))
+    rows = marketing.predict_subscription(contacts, str(tmp_path)).collect()
+    n = contacts.where("y IN ('yes', 'no')").count()
+    assert abs(len(rows) - 0.3 * n) <= 4 * (0.21 * n) ** 0.5
+    assert all(0 <= r.probability <= 1 and r.predicted_y == ("yes" if r.probability > 0.5 else "no") for r in rows)
+    hit = sum(r.y == r.predicted_y for r in rows) / len(rows)
+    report = spark.read.parquet(str(tmp_path / "accuracy")).first()
+    assert report.accuracy == pytest.approx(hit) and report.test_error == pytest.approx(1 - hit)
+    if n >= 2000:
+        yes, no = ([r.probability for r in rows if r.y == y] for y in ("yes", "no"))
+        assert sum((a > b) + 0.5 * (a == b) for a in yes for b in no) / (len(yes) * len(no)) >= 0.6

@@ -24,7 +24,10 @@ CASES = [
     (ratings.genre_summary_job, ratings.GENRE_SUMMARY_SQL),
     (ratings.ratings_report_job, ratings.RATINGS_REPORT_SQL),
     (ratings.delimited_table_job, ratings.DELIMITED_TABLE_SQL),
+    (ratings.genre_top_movies_job, ratings.GENRE_TOP_MOVIES_SQL),
+    (ratings.new_ratings_job, ratings.NEW_RATINGS_SQL),
 ]
+ODD_CASES = [*CASES[:6], *CASES[-2:]]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
@@ -32,7 +35,7 @@ def test_ratings_match_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), duck(sf001), sql)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:6], ids=[c[0].__name__ for c in CASES[:6]])
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
 def test_ratings_match_sql_on_odd_rows(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), duck(odd), sql)
 
@@ -82,3 +85,35 @@ def test_most_rated_threshold_is_strict(spark):
     rows = [(u, 1, 4.0, str(u)) for u in range(3)] + [(u, 2, 3.0, str(u)) for u in range(2)]
     top = ratings.most_rated(ratings.dedupe(_ratings(spark, rows)), min_count=2, k=10).collect()
     assert [(r.rank, r.movie_id, r.ratings) for r in top] == [(1, 1, 3)]
+
+
+def test_delimited_table_keeps_any_text(spark):
+    texts = [" a ", "\t", "a\nb", "a\r\nb", "\\N", "\\n", "\\", "\\\\n", 'say "x"\\', "", None]
+    rows = _ratings(spark, [(i, 1, 1.0, t) for i, t in enumerate(texts)])
+    stored = ratings.store_as_delimited_table(spark, rows, "ratings_db", "any_text",
+                                              location=f"{spark.sparkContext.getCheckpointDir()}/any_text")
+    assert [r.rated_at for r in stored.orderBy("user_id").collect()] == texts
+
+
+def test_new_ratings_keep_repeats_and_compare_nulls(spark):
+    rows = _ratings(spark, [(1, 1, 4.0, "5"), (1, 1, 4.0, "5"), (1, 2, None, None), (1, 2, None, ""), (2, 1, 3.0, "5"), (3, 1, 1.0, "5")])
+    seen = _ratings(spark, [(1, 2, None, None), (2, 1, 2.5, "5"), (9, 9, 1.0, "5")])
+    got = sorted(tuple(r) for r in ratings.new_ratings(rows, seen, [1, 2, 2]).collect())
+    assert got == [(1, 1, 4.0, "5"), (1, 1, 4.0, "5"), (1, 2, None, ""), (2, 1, 3.0, "5")]
+    assert ratings.new_ratings(rows, seen.union(ratings.new_ratings(rows, seen))).count() == 0
+
+
+def test_report_from_text_exports(spark, tmp_path):
+    (tmp_path / "ratings.dat").write_text("1::10::4.5::100\n1::10::4.5::100\n2::10::::\n2::11::3::7\n")
+    (tmp_path / "movies.dat").write_text("10::Lane, The (1999)::Drama|Comedy\n11::Été (2001)::Drama\n")
+    rows = ratings.ratings_from_export(spark, str(tmp_path / "ratings.dat"))
+    assert sorted(rows.collect(), key=str) == sorted(_ratings(
+        spark, [(1, 10, 4.5, "100"), (1, 10, 4.5, "100"), (2, 10, None, ""), (2, 11, 3.0, "7")]).collect(), key=str)
+    report = ratings.ratings_report(spark, rows, str(tmp_path / "out")).first()
+    assert (report.top_fan_user_id, report.movies_above_mean) == (1, 1)
+    side = lambda name: spark.read.parquet(str(tmp_path / "out" / name))
+    assert {r.column_name: r.nulls for r in side("null_counts").collect()} == {"user_id": 0, "movie_id": 0, "rating": 1, "rated_at": 0}
+    assert side("user_stats").count() == 2 and side("most_rated").count() == 0
+    top = ratings.genre_top_movies(ratings.dedupe(rows), ratings.movies_from_export(spark, str(tmp_path / "movies.dat")), min_count=0)
+    assert sorted((r.genre, r["rank"], r.title) for r in top.collect()) == [
+        ("Comedy", 1, "Lane, The (1999)"), ("Drama", 1, "Lane, The (1999)"), ("Drama", 2, "Été (2001)")]

@@ -94,3 +94,29 @@ def test_buckets_keep_stores_together(spark, sf001):
     per_store = out.groupBy("storeID").agg(F.count_distinct("bucket").alias("b"))
     assert per_store.where(F.col("b") > 1).count() == 0
     assert out.count() == receipts._receipts(spark, sf001).count()
+
+
+@pytest.mark.parametrize("n", [1, 500, 30_000])
+def test_draw_n_is_exact_uniform_and_repeatable(spark, n):
+    from tessera.operators.sampling import draw_n
+
+    rows = spark.range(1000)
+    got = [r.id for r in draw_n(rows, n, 3, ["id"]).collect()]
+    assert len(got) == n and sorted(got) == sorted(r.id for r in draw_n(rows.repartition(7), n, 3, ["id"]).collect())
+    for share in (0.1, 0.5):
+        assert abs(sum(i < 1000 * share for i in got) - n * share) <= 4 * math.sqrt(n * share * (1 - share))
+    # With 500 draws of 1000 rows about 393 different ones are expected.
+    assert n != 500 or 350 < len(set(got)) < 435
+    assert draw_n(rows.limit(0), n, 3, ["id"]).count() == 0
+
+
+def test_drawn_receipts_do_not_depend_on_file_splits(spark, sf001):
+    want = receipts.draw_n_job(spark, sf001)
+    assert want.columns == receipts._receipts(spark, sf001).columns and want.count() == 1000
+    want = sorted(map(str, want.collect()))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        assert sorted(map(str, receipts.draw_n_job(spark, sf001).collect())) == want
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)

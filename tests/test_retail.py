@@ -11,6 +11,7 @@ CASES = [
     (retail.top_province_receipts_job, retail.TOP_PROVINCE_RECEIPTS_SQL),
     (retail.store_daily_job, retail.STORE_DAILY_SQL),
     (retail.stores_avg_above_job, retail.STORES_AVG_ABOVE_SQL),
+    (retail.high_revenue_stores_job, retail.HIGH_REVENUE_STORES_SQL),
     (retail.stores_ever_above_job, retail.STORES_EVER_ABOVE_SQL),
     (retail.store_span_job, retail.STORE_SPAN_SQL),
     (retail.avg_ticket_job, retail.AVG_TICKET_SQL),

@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, duck
-from tessera.plans import streams, text
+from tessera.plans import retail, streams, text
 from tessera.plans.tracks import MESSAGE_SCHEMA
 from tessera.sources.tables import KAFKA_RECORDS, RECEIPTS, TEXT_LINES, read_table
 from tessera.streaming import operators, sinks
@@ -162,8 +162,7 @@ def _python_decode(value):
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
 def test_track_ingest_splits_every_record_once(spark, request, folder):
     tables = request.getfixturevalue(folder)
-    good_table, bad_table = streams.track_ingest_tables(spark, tables)
-    good, bad = spark.table(good_table), spark.table(bad_table)
+    good, bad = streams.track_ingest_tables(spark, tables)
     records = read_table(spark, tables, "track_messages")
     keys = [(r.partition, r.offset) for r in good.select("partition", "offset").collect()] + \
            [(r.partition, r.offset) for r in bad.select("partition", "offset").collect()]
@@ -183,20 +182,48 @@ def test_track_ingest_splits_every_record_once(spark, request, folder):
 
 def test_track_ingest_restart_is_exactly_once(spark, sf0001, tmp_path):
     waves = land_waves(os.path.join(sf0001, "track_messages.parquet"), str(tmp_path / "topic"), waves=3)
-    from tessera.plans.streams import GOOD_TRACKS_SCHEMA, QUARANTINE_SCHEMA
-    good = sinks.create_table_at(spark, "tracks_good_restart", GOOD_TRACKS_SCHEMA, str(tmp_path / "good"))
-    bad = sinks.create_table_at(spark, "tracks_bad_restart", QUARANTINE_SCHEMA, str(tmp_path / "bad"))
+    paths = str(tmp_path / "good"), str(tmp_path / "bad")
     for wave in waves:
         write_wave(wave)
         records = records_stream(spark, str(tmp_path / "topic"), max_files_per_trigger=1)
-        for q in streams.ingest_track_stream(records, good, bad, str(tmp_path / "checkpoint"), "available_now"):
-            sinks.run_until_done(q)
-    n_good, n_bad = spark.table(good).count(), spark.table(bad).count()
+        sinks.run_until_done(streams.ingest_track_stream(records, *paths, str(tmp_path / "checkpoint"), "available_now"))
+    good = streams.read_ingested(spark, paths[0], streams.GOOD_TRACKS_SCHEMA)
+    bad = streams.read_ingested(spark, paths[1], streams.QUARANTINE_SCHEMA)
+    n_good, n_bad = good.count(), bad.count()
     assert n_good + n_bad == read_table(spark, sf0001, "track_messages").count()
-    both = spark.table(good).select("partition", "offset").union(spark.table(bad).select("partition", "offset"))
+    both = good.select("partition", "offset").union(bad.select("partition", "offset"))
     assert both.distinct().count() == n_good + n_bad
-    spark.sql(f"DROP TABLE {good}")
-    spark.sql(f"DROP TABLE {bad}")
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_latest_tracks_in_any_order_of_arrival(spark, request, folder, tmp_path):
+    tables = request.getfixturevalue(folder)
+    newest = {}
+    for r in streams.track_ingest_job(spark, tables).where("id IS NOT NULL").collect():
+        if r.id not in newest or (r.timestamp, r.partition, r.offset) > (newest[r.id].timestamp, newest[r.id].partition, newest[r.id].offset):
+            newest[r.id] = r
+    want = {i: r.asDict() for i, r in newest.items()}
+    once = streams.latest_tracks_job(spark, tables)
+    assert {r.id: r.asDict() for r in once.collect()} == want and once.count() == len(want)
+    waves = land_waves(os.path.join(tables, "track_messages.parquet"), str(tmp_path / "topic"), waves=3)
+    for wave in reversed(waves):
+        write_wave(wave)
+        records = records_stream(spark, str(tmp_path / "topic"))
+        sinks.run_until_done(streams.keep_latest_tracks(records, str(tmp_path / "out"), str(tmp_path / "ck"), "available_now"))
+    got = operators.read_current_rows(spark, str(tmp_path / "out"), once.schema).collect()
+    assert {r.id: r.asDict() for r in got} == want and len(got) == len(want)
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_province_daily_matches_sql_also_after_restarts(spark, request, folder, tmp_path):
+    tables = request.getfixturevalue(folder)
+    assert_same_rows(streams.province_daily_job(spark, tables), duck(tables), retail.PROVINCE_DAILY_SQL)
+    for wave in land_waves(os.path.join(tables, "receipts.parquet"), str(tmp_path / "in"), waves=2):
+        write_wave(wave)
+        stream = file_stream(spark, str(tmp_path / "in"), "parquet", RECEIPTS)
+        sinks.run_until_done(streams.keep_province_daily(stream, str(tmp_path / "out"), str(tmp_path / "ck"), "available_now"))
+    got = operators.read_current_rows(spark, str(tmp_path / "out"), streams.PROVINCE_DAILY_SCHEMA)
+    assert_same_rows(got, duck(tables), retail.PROVINCE_DAILY_SQL)
 
 
 def test_run_when_ready_fires_once(spark, sf0001, tmp_path):

@@ -145,3 +145,45 @@ def test_recommend_in_clusters_equals_brute_force_within_each_cluster(spark, sf0
         want += [(s.id, rank + 1, pid) for rank, (_, pid) in enumerate(near[:10])]
     assert want
     assert sorted((r.seed_id, r["rank"], r.id) for r in got) == sorted(want)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_catch_up_sends_only_what_never_arrived(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    clean, records = tracks.clean_catalog_job(spark, tables), read_table(spark, tables, "track_messages")
+    arrived = {r.id for r in tracks.decode_messages(records)[0].select("id").collect()}
+    every = {r.id: (r.key, r.value) for r in tracks.encode_messages(clean, "id").collect()}
+    missing = tracks.feed_catch_up_job(spark, tables)
+    assert {r.id: (r.key, r.value) for r in missing.collect()} == {i: m for i, m in every.items() if i not in arrived}
+    assert tracks.missing_messages(clean, records.limit(0)).count() == clean.count()
+    landed = missing.select("key", "value", F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"),
+                            F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
+    assert tracks.missing_messages(clean, records.unionByName(landed)).count() == 0
+
+
+def test_messages_are_published_when_a_topic_is_set(spark, sf0001, monkeypatch):
+    sent = []
+    monkeypatch.setattr(tracks, "write_kafka", lambda messages, servers, topic: sent.append((messages.count(), servers, topic)))
+    assert tracks.feed_messages_job(spark, sf0001).count() and not sent
+    spark.conf.set("tessera.tracks.kafka.servers", "broker:9092")
+    spark.conf.set("tessera.tracks.kafka.topic", "tracks")
+    try:
+        published = tracks.feed_messages_job(spark, sf0001).count()
+        assert sent == [(published, "broker:9092", "tracks")]
+    finally:
+        spark.conf.unset("tessera.tracks.kafka.servers")
+        spark.conf.unset("tessera.tracks.kafka.topic")
+
+
+def test_cluster_counts_give_settled_centres_and_one_best(spark, sf0001):
+    catalog = read_table(spark, sf0001, "track_catalog")
+    found = tracks.compare_cluster_counts(catalog, [2, 3, 4]).collect()
+    scaled = tracks.with_scaled_features(tracks.popular(catalog).select("artists", *tracks.DISTANCE_FEATURES))
+    points = np.array([list(r) for r in scaled.select(*[f"__s_{c}" for c in tracks.MODEL_FEATURES]).collect()])
+    for r in found:
+        centres = np.array(r.centers)
+        nearest = ((points[:, None] - centres) ** 2).sum(2).argmin(1)
+        assert len(centres) == r.k
+        for i, centre in enumerate(centres):
+            assert np.allclose(points[nearest == i].mean(0), centre, rtol=1e-4)
+    assert [r.k for r in found if r.best] == [max(found, key=lambda r: (r.silhouette, -r.k)).k]
