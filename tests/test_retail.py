@@ -105,3 +105,22 @@ def test_business_report_writes_side_outputs(spark, sf0001, tmp_path):
         written = spark.read.parquet(f"{out}/{name}")
         alone = job(spark, sf0001)
         assert written.exceptAll(alone).count() == 0 and alone.exceptAll(written).count() == 0, name
+
+
+def test_high_revenue_stores_average_over_trading_days(spark):
+    day = 86_400_000
+    rows = [
+        ("1", 1, "A", 1500.0, 0, "cash", 1, 1.0), ("2", 1, "A", 500.01, 3 * day, "cash", 1, 1.0),  # mean 1000.005
+        ("3", 2, "A", 1500.0, 0, "cash", 1, 1.0), ("4", 2, "A", 500.0, 3 * day, "cash", 1, 1.0),   # exactly the threshold
+        ("5", 3, "A ", 600.0, 0, "cash", 1, 1.0), ("6", 3, "A", 600.0, 0, "cash", 1, 1.0),         # one day in two spellings
+        ("7", 2, "A", 9000.0, None, "cash", 1, 1.0),
+    ]
+    top = retail.top_province_receipts(retail.clean_receipts(_receipts(spark, rows)))
+    got = {r.storeID: r.avg_money for r in retail.high_revenue_stores(top).collect()}
+    assert got == {1: pytest.approx(1000.005), 3: 1200.0}
+
+
+def test_province_days_leave_out_impossible_dates(spark):
+    rows = [("1", 1, "A", 1.0, t, "cash", 1, 1.0) for t in (0, 0, None, 2**63 - 1, -2**63, 10**15)]
+    got = [tuple(map(str, r)) for r in retail.province_daily(retail.clean_receipts(_receipts(spark, rows))).collect()]
+    assert got == [("A", "1970-01-01", "2", "2.00")]
