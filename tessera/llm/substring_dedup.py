@@ -11,7 +11,9 @@ Skew is kept out in two ways.  Windows that repeat within one batch of texts
 travel once, with a mark, so a passage with very many copies reaches its bucket
 at most once per batch.  And word runs that a sample shows to be common rank
 last as minimisers, so windows that merely touch a common passage spread over
-other buckets.  The sample steers the placement only, never the result.
+other buckets.  The sample steers the placement only, never the result.  A
+bucket that is still too large for memory is read piece by piece, and its windows
+are dealt anew, each by its own 128-bit hash.
 
 Results belong to a text, not to a row: equal texts share them.  Null texts have
 no words.  Texts shorter than a window stay whole.
@@ -35,12 +37,16 @@ from tessera.operators.relational import quoted
 
 SEED_WORDS = 3
 BUCKET_BYTES = 12 << 20
+# A bucket is compared in memory up to so many times BUCKET_BYTES.
+LARGEST_BUCKET = 3
 SAMPLE_ROWS = 2000
 COMMON_SHARE = 0.01
 KNOWN_WORDS = 300_000
 # A run of windows: its text's key, its first window, how many there are, and whether they are new in their
 # batch (0), the first of several in their batch (1) or later ones (2, which travel without their words).
 RUN = np.dtype([("key", "V12"), ("start", "<i4"), ("n", "<i4"), ("kind", "u1")])
+# A repeated word range has no hash.  A single window with a hash is repeated if another has the same hash, or if one of them is known to be.
+PASSAGES = "key binary, start int, end int, hash binary, known boolean"
 _LATE = np.uint64(1 << 63)
 
 
@@ -137,15 +143,21 @@ def pack_runs(texts: Sequence[bytes | None], keys: Sequence[bytes], hashes: Word
         yield int(bucket[part[0]]), runs[part].tobytes(), squeeze.compress(b" ".join(strings))
 
 
-def repeated_runs(runs: np.ndarray, codes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text key, first word and end of each run of repeated windows in one bucket."""
-    known, sent = runs[runs["kind"] > 0], runs[runs["kind"] < 2]
+def _windows(sent: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each window of runs that travel with their words: its run, its place in the run, and its first word among all words."""
     lengths = sent["n"].astype(np.int64) + window - 1
     offset = np.cumsum(lengths) - lengths
     run_of = np.repeat(np.arange(len(sent)), sent["n"])
     inside = np.arange(len(run_of)) - np.repeat(np.cumsum(sent["n"]) - sent["n"], sent["n"])
+    return run_of, inside, offset[run_of] + inside
+
+
+def repeated_runs(runs: np.ndarray, codes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text key, first word and end of each run of repeated windows in one bucket."""
+    known, sent = runs[runs["kind"] > 0], runs[runs["kind"] < 2]
+    run_of, inside, at = _windows(sent, window)
     if len(sent):
-        _, again = repeats(codes, offset[run_of] + inside, window)
+        _, again = repeats(codes, at, window)
         if (sent["kind"] == 1).any():  # a marked window makes its only other occurrence here a repeat as well
             again |= sent["kind"][run_of] == 1
         run_of, inside = run_of[again], inside[again]
@@ -156,9 +168,49 @@ def repeated_runs(runs: np.ndarray, codes: np.ndarray, window: int) -> tuple[np.
             np.concatenate([first + count, known["start"] + known["n"]]) + window - 1)
 
 
-def common_seeds(docs: DataFrame, text: str) -> np.ndarray:
-    """Hashes of the word runs that more than ``COMMON_SHARE`` of at most ``SAMPLE_ROWS`` sampled texts hold."""
-    sample = docs.sample(0.05, seed=11).limit(SAMPLE_ROWS)
+def _passages(keys: np.ndarray, start: np.ndarray, end: np.ndarray, hashes: np.ndarray | None = None, known: np.ndarray | None = None) -> pa.RecordBatch:
+    """Rows of ``PASSAGES``."""
+    n = len(keys)
+    return pa.RecordBatch.from_arrays([
+        pa.array([k.tobytes() for k in keys], pa.binary()), pa.array(start, pa.int32()), pa.array(end, pa.int32()),
+        pa.nulls(n, pa.binary()) if hashes is None else pa.array([h.tobytes() for h in hashes], pa.binary()),
+        pa.nulls(n, pa.bool_()) if known is None else pa.array(known, pa.bool_())], ["key", "start", "end", "hash", "known"])
+
+
+def bucket_passages(batches: Iterator[pa.RecordBatch], window: int, most: int) -> Iterator[pa.RecordBatch]:
+    """``PASSAGES`` of one bucket: its repeated word ranges, or all its windows with their hashes if it has over ``most`` bytes.
+
+    At most about ``most`` bytes are held at a time.
+    """
+    hashes, unpack = WordHashes(), zstandard.ZstdDecompressor()
+    held, size, fits = [], 0, True
+
+    def hashed() -> Iterator[pa.RecordBatch]:
+        runs, codes = map(np.concatenate, zip(*held))
+        known, sent = runs[runs["kind"] > 0], runs[runs["kind"] < 2]
+        run_of, inside, at = _windows(sent, window)
+        both = np.stack([run_hashes(codes, window), run_hashes(codes * np.uint64(0xD6E8FEB86659FD93), window)], 1)[at] if len(at) else []
+        start = sent["start"][run_of] + inside
+        yield _passages(known["key"], known["start"], known["start"] + known["n"] + window - 1)
+        yield _passages(sent["key"][run_of], start, start + window, both, sent["kind"][run_of] == 1)
+
+    for batch in batches:
+        for r, w in zip(batch.column("runs"), batch.column("words")):
+            held.append((np.frombuffer(r.as_buffer(), RUN), hashes.of(unpack.decompress(w.as_buffer()).split())))
+            size += sum(x.nbytes for x in held[-1])
+            if size > most:
+                yield from hashed()
+                held, size, fits = [], 0, False
+    if held:
+        yield from [_passages(*repeated_runs(*map(np.concatenate, zip(*held)), window))] if fits else hashed()
+
+
+def common_seeds(docs: DataFrame, text: str, rows: int) -> np.ndarray:
+    """Hashes of the word runs that more than ``COMMON_SHARE`` of about ``SAMPLE_ROWS`` texts hold, drawn from all ``rows``.
+
+    Rows are drawn one by one, so a text with very many copies does not crowd out the others.
+    """
+    sample = docs.sample(min(1.0, SAMPLE_ROWS / max(1, rows)), seed=11)
 
     def seeds(texts):
         hashes = WordHashes()
@@ -166,8 +218,8 @@ def common_seeds(docs: DataFrame, text: str) -> np.ndarray:
 
     found = map_texts(sample, seeds, [T.StructField("seeds", T.ArrayType(T.LongType()))], text)
     counts = found.select(F.explode("seeds").alias("seed")).groupBy("seed").count()
-    rows = counts.where(F.col("count") > COMMON_SHARE * SAMPLE_ROWS).select("seed").collect()
-    return np.array([r.seed for r in rows], np.int64).view(np.uint64)
+    common = counts.where(F.col("count") > COMMON_SHARE * SAMPLE_ROWS).select("seed").collect()
+    return np.array([r.seed for r in common], np.int64).view(np.uint64)
 
 
 def repeated_passages(docs: DataFrame, window: int = 35, text: str = "text") -> DataFrame:
@@ -175,8 +227,9 @@ def repeated_passages(docs: DataFrame, window: int = 35, text: str = "text") ->
 
     ``docs`` has a 12-byte ``key`` for each text, as :func:`text_key` makes it.
     """
-    total = docs.agg(F.sum(F.octet_length(quoted(text)))).first()[0] or 0
-    buckets, common = max(1, 3 * total // BUCKET_BYTES), common_seeds(docs, text)
+    total, rows = docs.agg(F.sum(F.octet_length(quoted(text))), F.count(F.lit(1))).first()
+    buckets, common = max(1, 3 * (total or 0) // BUCKET_BYTES), common_seeds(docs, text, rows)
+    most = LARGEST_BUCKET * BUCKET_BYTES
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -185,16 +238,16 @@ def repeated_passages(docs: DataFrame, window: int = 35, text: str = "text") ->
             for row in rows:
                 yield pa.RecordBatch.from_arrays([pa.array([x]) for x in row], ["bucket", "runs", "words"])
 
-    def count(table: pa.Table) -> pa.Table:
-        hashes, unpack = WordHashes(), zstandard.ZstdDecompressor()
-        runs = np.concatenate([np.frombuffer(r.as_buffer(), RUN) for r in table.column("runs")])
-        codes = np.concatenate([hashes.of(unpack.decompress(w.as_buffer()).split()) for w in table.column("words")])
-        keys, start, end = repeated_runs(runs, codes, window)
-        return pa.table({"key": pa.array([k.tobytes() for k in keys], pa.binary()), "start": pa.array(start, pa.int32()), "end": pa.array(end, pa.int32())})
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return bucket_passages(batches, window, most)
 
     packed = (docs.select("key", quoted(text).cast("binary").alias(TEXT))
               .mapInArrow(pack, "bucket long, runs binary, words binary"))
-    found = packed.groupBy("bucket").applyInArrow(count, "key binary, start int, end int")
+    found = freeze(packed.groupBy("bucket").applyInArrow(count, PASSAGES))
+    # A hash comes at most once from each batch of texts, so its list stays short.
+    same = found.where("hash IS NOT NULL").groupBy("hash").agg(F.collect_list(F.struct("key", "start", "end")).alias("places"), F.max("known").alias("known"))
+    again = same.where((F.size("places") > 1) | F.col("known")).select(F.inline("places"))
+    found = found.where("hash IS NULL").select("key", "start", "end").unionAll(again)
     return found.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("passages"))
 
 

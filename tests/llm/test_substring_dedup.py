@@ -2,10 +2,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tessera.llm import substring_dedup
-from tessera.llm.substring_dedup import remove_repeated_passages, smallest_of
+from tessera.llm.substring_dedup import WordHashes, bucket_passages, common_seeds, pack_runs, remove_repeated_passages, run_hashes, smallest_of
 
 
 def slow_removal(texts, window):
@@ -60,5 +61,35 @@ def test_common_passages(spark, monkeypatch):
     assert [got[i] for i in range(len(texts))] == slow_removal(texts, 10)
 
 
+def test_common_runs_are_found_in_all_partitions(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "SAMPLE_ROWS", 100)
+    rows = spark.range(0, 8000, 1, 8)
+    docs = rows.selectExpr("concat_ws(' ', id, -id, id * 7, if(id < 4000, string(id * 11), 'all rights reserved here')) AS text")
+    seeds = run_hashes(WordHashes().of(b"all rights reserved here".split()), substring_dedup.SEED_WORDS)
+    assert set(seeds.tolist()) <= set(common_seeds(docs, "text", 8000).tolist())
+
+
+def test_large_buckets_are_dealt_anew(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "LARGEST_BUCKET", 0)
+    texts = corpus()
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+    got = single_spaced(remove_repeated_passages(docs, 10).collect())
+    assert [got[i] for i in range(len(texts))] == slow_removal(texts, 10)
+
+
+def test_large_buckets_are_not_held_whole():
+    taken = []
+
+    def batches():
+        for i in range(50):
+            taken.append(i)
+            text = " ".join(f"{i}-{k}" for k in range(200)).encode()
+            rows = list(pack_runs([text], [b"%012d" % i], WordHashes(), 10, 1, np.zeros(0, np.uint64)))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["bucket", "runs", "words"])
+
+    next(bucket_passages(batches(), 10, 10_000))
+    assert len(taken) < 10
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
