@@ -13,7 +13,8 @@ aal 2 attribution attribution assurance licen[cs]e
 afl 2 academic academic free licen[cs]e( v(ersion)? ?[1-3]( [0-9])?)?
 afl 3 afl afl [1-3] [0-9]
 agpl-1.0 2 affero affero general public licen[cs]e( version)? 1( 0)?
-agpl-3.0 3 agpl agpl( v)? ?3( 0)?( only| or later)?
+agpl-3.0 3 agpl agpl (v ?)?3( 0)?( only| or later)?
+agpl-3.0 3 agpl3 agpl3( 0)?( only| or later)?
 agpl-3.0 3 agplv3 agplv3
 agpl-3.0 3 affero under the (terms of the )?gnu affero general public licen[cs]e
 agpl-3.0 2 affero (gnu )?affero general public licen[cs]e( v(ersion)? ?3( 0)?)?
@@ -46,7 +47,8 @@ bsd-2-clause 2 bsd bsd 2 clause( licen[cs]e)?
 bsd-2-clause 2 simplified simplified bsd licen[cs]e
 bsd-2-clause 2 freebsd freebsd licen[cs]e
 bsd-3-clause 2 bsd bsd 3 clause( licen[cs]e)?
-bsd-3-clause 2 revised (new|modified|revised) bsd licen[cs]e
+bsd-3-clause 2 revised revised bsd licen[cs]e
+bsd-3-clause 2 modified modified bsd licen[cs]e
 bsd-3-clause 2 new new bsd licen[cs]e
 bsd-3-clause 3 endorse neither the names? of .{1,80} may be used to endorse or promote products
 bsd-4-clause 2 bsd bsd 4 clause( licen[cs]e)?
@@ -89,15 +91,18 @@ ecl-2.0 2 educational educational community licen[cs]e( version)?( [12] 0)?
 efl-2.0 2 eiffel eiffel forum licen[cs]e( version)?( [12])?
 elastic-2.0 2 elastic elastic licen[cs]e( v(ersion)?)?( ?2( 0)?)?
 entessa 2 entessa entessa public licen[cs]e
-epl-1.0 3 epl epl( v)? ?1 0
+epl-1.0 3 epl epl (v ?)?1 0
+epl-1.0 3 epl1 epl1 0
 epl-1.0 2 eclipse eclipse public licen[cs]e( v(ersion)?)? ?1 0
-epl-2.0 3 epl epl( v)? ?2 0
+epl-2.0 3 epl epl (v ?)?2 0
+epl-2.0 3 epl2 epl2 0
 epl-2.0 2 eclipse eclipse public licen[cs]e( v(ersion)?)? ?2 0
 epl 1 eclipse eclipse public licen[cs]e
 edl-1.0 2 eclipse eclipse distribution licen[cs]e( v(ersion)?)?( ?1 0)?
 eudatagrid 2 datagrid eu datagrid software licen[cs]e
 eupl 2 union european union public licen[cs]e( v(ersion)?)?( ?1 [012])?
-eupl 3 eupl eupl( v)?( ?1 [012])?
+eupl 3 eupl eupl( v( ?1 [012])?| 1 [012])?
+eupl 3 eupl1 eupl1 [012]
 fair 2 fair fair licen[cs]e
 frameworx 2 frameworx frameworx( open)? licen[cs]e
 freetype 2 freetype freetype (project )?licen[cs]e
@@ -137,14 +142,17 @@ json 3 evil the software shall be used for good not evil
 latex-lppl 2 latex latex project public licen[cs]e( version)?( 1 [0-3][abc]?)?
 latex-lppl 3 lppl lppl( 1 [0-3][abc]?)?
 lgpl-2.0 2 library (gnu )?library general public licen[cs]e( v(ersion)? ?2( 0)?)?
-lgpl-2.1 3 lgpl lgpl( v)? ?2 1( only| or later)?
+lgpl-2.1 3 lgpl lgpl (v ?)?2 1( only| or later)?
+lgpl-2.1 3 lgpl2 lgpl2 1( only| or later)?
 lgpl-2.1 2 lesser (gnu )?lesser general public licen[cs]e v(ersion)? ?2 1
-lgpl-3.0 3 lgpl lgpl( v)? ?3( 0)?( only| or later)?
+lgpl-3.0 3 lgpl lgpl (v ?)?3( 0)?( only| or later)?
+lgpl-3.0 3 lgpl3 lgpl3( 0)?( only| or later)?
 lgpl-3.0 3 lgplv3 lgplv3
 lgpl-3.0 2 lesser (gnu )?lesser general public licen[cs]e v(ersion)? ?3( 0)?
 lgpl 2 lesser (gnu )?lesser general public licen[cs]e
 lgpl 1 lgpl (gnu )?lgpl
-libpng 2 libpng (libpng|png reference library) licen[cs]e
+libpng 2 libpng libpng licen[cs]e
+libpng 2 png png reference library licen[cs]e
 libtiff 2 libtiff libtiff licen[cs]e
 liliq 2 québec licence libre du québec
 llama 2 llama llama( [234])? community licen[cs]e( agreement)?
@@ -160,8 +168,10 @@ mit-0 3 mit licen[cs]e identifier mit 0
 motosoto 2 motosoto motosoto( open source)? licen[cs]e
 mpl-1.0 2 mozilla mozilla public licen[cs]e v(ersion)? ?1 0
 mpl-1.1 2 mozilla mozilla public licen[cs]e v(ersion)? ?1 1
-mpl-1.1 3 mpl mpl( v)? ?1 1
-mpl-2.0 3 mpl mpl( v)? ?2 0
+mpl-1.1 3 mpl mpl (v ?)?1 1
+mpl-1.1 3 mpl1 mpl1 1
+mpl-2.0 3 mpl mpl (v ?)?2 0
+mpl-2.0 3 mpl2 mpl2 0
 mpl-2.0 2 mozilla mozilla public licen[cs]e v(ersion)? ?2 0
 mpl-2.0 3 mozilla subject to the terms of the mozilla public licen[cs]e
 mpl 1 mozilla mozilla public licen[cs]e
@@ -176,7 +186,8 @@ ncsa 2 ncsa ncsa open source licen[cs]e
 nethack 2 nethack nethack general public licen[cs]e
 netscape 2 netscape netscape public licen[cs]e( version)?( 1 [01])?
 nokia 2 nokia nokia open source licen[cs]e
-noncommercial 1 commercial for non ?commercial (use|purposes) only
+noncommercial 1 commercial for non commercial (use|purposes) only
+noncommercial 1 noncommercial for noncommercial (use|purposes) only
 nposl-3.0 2 profit non profit open software licen[cs]e( 3 0)?
 ntp 2 ntp ntp licen[cs]e
 oclc-2.0 2 oclc oclc research public licen[cs]e( 2 0)?

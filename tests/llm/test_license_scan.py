@@ -52,6 +52,36 @@ def test_covered_detections_go(spark, text, labels):
     assert {d.label for d in row.detections or []} == labels
 
 
+def matches(items):
+    """Strings that a parsed expression matches: each way through its groups, one character for each range."""
+    out = [""]
+    for op, arg in items:
+        part = {"LITERAL": lambda: [chr(arg)], "ANY": lambda: ["x"], "SUBPATTERN": lambda: matches(arg[3]),
+                "IN": lambda: [chr(c if str(kind) == "LITERAL" else c[0]) for kind, c in arg],
+                "BRANCH": lambda: [s for branch in arg[1] for s in matches(branch)],
+                "MAX_REPEAT": lambda: [""] * (arg[0] == 0) + matches(arg[2])}[str(op)]()
+        out = [a + b for a in out for b in part]
+    return out
+
+
+def test_every_match_holds_its_keyword_and_passes_the_hint():
+    hint = re.compile(HINT)
+    for line in SIGNATURES.strip().splitlines():
+        keyword, pattern = line.split(" ", 3)[2:]
+        for text in matches(re._parser.parse(pattern)):
+            if "  " not in f" {text} ":  # words stand one space apart
+                assert keyword in text.split() and hint.search(text), (line, text)
+
+
+@pytest.mark.parametrize("text, label", [
+    ("LGPL3", "lgpl-3.0"), ("AGPL3 or later", "agpl-3.0"), ("LGPL2.1", "lgpl-2.1"), ("EPL1.0", "epl-1.0"), ("EPL2.0", "epl-2.0"), ("EUPL1.2", "eupl"),
+    ("MPL1.1", "mpl-1.1"), ("MPL2.0", "mpl-2.0"), ("for noncommercial use only", "noncommercial"), ("PNG reference library license", "libpng"),
+    ("the modified BSD license", "bsd-3-clause")])
+def test_variants_of_names(spark, text, label):
+    row = scan_licenses(spark.createDataFrame([(text,)], "text string")).first()
+    assert [d.label for d in row.detections] == [label]
+
+
 def test_every_signature_passes_the_hint():
     hint = re.compile(HINT)
     for line in SIGNATURES.strip().splitlines():
