@@ -8,8 +8,9 @@ that occurs inside compressed data is recognised, because the member around it
 has not ended yet.
 
 Files go through Spark's own text source, so archives can lie in any file
-system that Spark reaches, and a lost task is simply run again.  Name archives
-without ``.gz``, or Spark unpacks them whole before they can be split.
+system that Spark reaches, and a lost task is simply run again.  Files named
+``.gz`` are read by one task each, other files in byte ranges.  Members may have
+any gzip header.  Bytes that belong to no record are an error.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 
 import pyarrow as pa
@@ -29,8 +30,15 @@ from pyspark.sql import types as T
 from tessera.llm.batches import TEXT, text_chunks
 from tessera.session import new_work_dir
 
-# Gzip magic, deflate, no flags, no time: how the members written here and by common crawlers start.
-MEMBER_START = b"\x1f\x8b\x08\x00\x00\x00\x00\x00"
+# Gzip magic, deflate: how every member starts.
+GZIP_START = b"\x1f\x8b\x08"
+# With no flags and no time: how the members written here and by common crawlers start.  Long enough not to occur by chance.
+MEMBER_START = GZIP_START + b"\x00\x00\x00\x00\x00"
+# Has Spark hand over files named .gz as they are.  Hadoop's shaded client, which Spark ships, has a prefix before some of these names.
+PACKED = {"pathGlobFilter": "*.gz"} | {
+    prefix + name: value for prefix in ("", "org.apache.hadoop.shaded.") for name, value in (
+        ("io.compression.codecs", "org.apache.hadoop.io.compress.PassthroughCodec"), ("io.compress.passthrough.extension", ".gz"))}
+NOT_PACKED = {"pathGlobFilter": "{z,gz,*[^z],*[^g]z,*[^.]gz}"}
 _INNER_START = re.compile(b"(?<=" + re.escape(MEMBER_START[:4]) + b")(?=" + re.escape(MEMBER_START[4:]) + b")")
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = T.StructType([
@@ -125,37 +133,64 @@ def parse_record(data: bytes) -> dict | None:
             "refers_to": fields.get("warc-refers-to", "").strip("<>") or None, "payload": None if revisit else payload}
 
 
-def unpack_members(pieces: Iterator[tuple[object, bytes]]) -> Iterator[bytes]:
-    """Unpacked WARC records from ``(range, bytes)`` pieces that each follow a ``MEMBER_START``.
+def unpack_members(pieces: Iterator[tuple[object, bytes]], start: bytes = MEMBER_START,
+                   stray: Callable[[object], None] = lambda where: None) -> Iterator[bytes]:
+    """Unpacked members with WARC records from ``(range, bytes)`` pieces that each follow ``start``.
 
     A piece continues the member before it in its range as long as that has not
-    ended.  Pieces that do not decode to a WARC record are not members.  A member
-    not finished at the end of its range raises ``ValueError``: the archive is cut
-    off, or was written elsewhere and holds a member start inside compressed data
-    in another range.  The latter can be read with ranges as large as the file
+    ended, and may hold more members after that.  ``stray`` is called with the
+    range of bytes that are neither such a member nor zeros between members.  A
+    member not finished at the end of its range raises ``ValueError``: the archive
+    is cut off, or was written elsewhere and holds a member start inside compressed
+    data in another range.  The latter can be read with ranges as large as the file
     (``spark.sql.files.maxPartitionBytes``).
     """
     unpacker, data, at = None, b"", None
     for where, piece in pieces:
         if data and where != at:
             raise ValueError(f"unfinished record at the end of {at}")
-        for retry in (bool(unpacker) and not data, False):
-            unpacker, at = unpacker or zlib.decompressobj(31), where
+        if unpacker and where != at:
+            stray(at)
+            unpacker = None
+        at, rest = where, start + piece
+        while rest := rest if unpacker else rest.lstrip(b"\0"):
+            begun, unpacker = bool(unpacker), unpacker or zlib.decompressobj(31)
             try:
-                data += unpacker.decompress(MEMBER_START + piece)
-                break
+                data += unpacker.decompress(rest)
             except zlib.error:
                 if data:
                     raise
-                unpacker = None  # what came before was no member; this piece may start one
-                if not retry:
-                    break
-        if unpacker and (unpacker.eof or not data[:5] == b"WARC/"[:len(data)]):
-            if data.startswith(b"WARC/"):
-                yield data
-            unpacker, data = None, b""
+                stray(at)
+                unpacker = None
+                if begun:  # what came before was no member; this piece may start one
+                    continue
+                break
+            rest = unpacker.unused_data
+            if unpacker.eof or not data[:5] == b"WARC/"[:len(data)]:
+                if data.startswith(b"WARC/"):
+                    yield data
+                elif data:
+                    stray(at)
+                unpacker, data = None, b""
     if data:
         raise ValueError(f"unfinished record at the end of {at}")
+    if unpacker:
+        stray(at)
+
+
+def split_records(member: bytes) -> Iterator[bytes]:
+    """The records of an unpacked member, which is one unless an archive was packed as a whole."""
+    at = 0
+    while at < len(member):
+        head = member.find(b"\r\n\r\n", at)
+        length = _header(member[at:head]).get("content-length", "") if head >= 0 and member.startswith(b"WARC/", at) else ""
+        end = head + 4 + int(length) if length.isdecimal() else len(member) + 1
+        if end > len(member):
+            raise ValueError(f"no whole record at byte {at} of a member that starts with {member[:200]!r}")
+        yield member[at:end]
+        at = end
+        while member.startswith(b"\r\n", at):
+            at += 2
 
 
 def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
@@ -167,10 +202,18 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pieces():
+            last = None
             for chunk in text_chunks(batches):
-                yield from zip(zip(chunk.column("file").to_pylist(), chunk.column("start").to_pylist()), chunk.column(TEXT).to_pylist())
+                for *where, start, piece in zip(*(chunk.column(c).to_pylist() for c in ("file", "at", "start", TEXT))):
+                    # Nothing stands before the first piece of a file.
+                    yield where, piece if where != last and where[1] == 0 else start + piece
+                    last = where
+
+        def stray(where):
+            raise ValueError(f"bytes that belong to no record in the range of {where}")
+
         rows, size = [], 0
-        for record in unpack_members(p for p in pieces() if p[1]):
+        for record in (r for member in unpack_members(pieces(), b"", stray) for r in split_records(member)):
             row = parse_record(record)
             if row:
                 rows.append(row)
@@ -180,9 +223,12 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
                 rows, size = [], 0
         yield _batch(rows, schema)
 
-    raw = (spark.read.option("encoding", "ISO-8859-1").option("lineSep", MEMBER_START.decode("latin-1")).text(path)
-           .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
-                   F.col("value").cast("binary").alias(TEXT)))
+    def cut(start: bytes, options: dict[str, str]) -> DataFrame:
+        files = spark.read.options(encoding="ISO-8859-1", lineSep=start.decode("latin-1"), **options).text(path)
+        return files.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"),
+                            F.lit(start).alias("start"), F.col("value").cast("binary").alias(TEXT))
+
+    raw = cut(MEMBER_START, NOT_PACKED).unionAll(cut(GZIP_START, PACKED))
     return raw.mapInArrow(records, schema)
 
 

@@ -2,7 +2,10 @@ import glob
 import gzip
 import os
 import random
+import struct
+import zlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm.warc import MEMBER_START, base32_sha1, mark_revisits, page_archive_job, read_warc, unpack_members, write_warc
@@ -61,6 +64,42 @@ def test_member_start_inside_stored_data():
     assert list(unpack_members((0, p) for p in pieces)) == [record] * 2
 
 
+def foreign_member(record, flags=0, extra=b"", time=1_700_000_000):
+    packer = zlib.compressobj(6, zlib.DEFLATED, -15)
+    body = packer.compress(record) + packer.flush()
+    return b"\x1f\x8b\x08" + bytes([flags]) + struct.pack("<I", time) + b"\0\x03" + extra + body + struct.pack("<II", zlib.crc32(record), len(record))
+
+
+def response(i, payload):
+    block = b"HTTP/1.1 200 OK\r\n\r\n" + payload
+    return b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:x:%d>\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (i, len(block), block)
+
+
+@pytest.mark.parametrize("name", ["a.warc.gz", "a.warc"])
+def test_members_with_any_header(spark, tmp_path, name):
+    payloads = [random.Random(i).randbytes(5000) + b"\x1f\x8b\x08" * (i % 2) for i in range(60)]
+    headers = [(0, b"", 0), (0, b""), (8, b"page.warc\0"), (4, b"\x04\0abcd"), (12, b"\x03\0\x1f\x8b\x08n\0")]
+    members = [foreign_member(response(i, p), *headers[i % 5]) for i, p in enumerate(payloads)]
+    for archive_name, data in ((name, members), ("b-" + name, members[1:5])):
+        (tmp_path / archive_name).write_bytes(b"".join(data))
+    got = sorted((r.record_id, r.payload) for r in read_warc(spark, str(tmp_path)).collect())
+    assert got == sorted((f"urn:x:{i}", p) for i, p in [*enumerate(payloads), *list(enumerate(payloads))[1:5]])
+    assert read_warc(spark, str(tmp_path / name)).count() == 60
+
+
+def test_archive_packed_as_a_whole(spark, tmp_path):
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(b"".join(response(i, b"x" * i) for i in range(20))))
+    assert {r.payload_bytes for r in read_warc(spark, str(tmp_path)).collect()} == set(range(20))
+
+
+@pytest.mark.parametrize("name", ["a.warc.gz", "a.warc"])
+@pytest.mark.parametrize("stray", [b"WARC/1.0 not packed", gzip.compress(b"hello"), foreign_member(response(2, b"cut off"))[:-30]])
+def test_bytes_outside_records_are_an_error(spark, tmp_path, name, stray):
+    (tmp_path / name).write_bytes(foreign_member(response(1, b"x")) + stray)  # damaged on purpose
+    with pytest.raises(Exception, match="belong to no record|unfinished record"):
+        read_warc(spark, str(tmp_path)).collect()
+
+
 def test_revisits(spark):
     rows = [(1, b"a"), (5, b"a"), (3, b"a"), (2, b""), (4, b""), (6, b"b"), (None, b"a"), (7, b"c"), (7, b"c")]
     got = mark_revisits(spark.createDataFrame(rows, "k long, p binary"), "k", "p").collect()
