@@ -33,6 +33,7 @@ from tessera.llm.bpe import byte_symbols, tokenizer_spec
 from tessera.operators.layout import freeze
 from tessera.operators.relational import quoted
 
+CHUNK_BYTES = 500_000
 SEGMENT_CHARS = 500_000
 # At most so many linked pairs are common; the table of common pairs is broadcast.
 COMMON_PAIRS = 200_000
@@ -189,7 +190,7 @@ def align_tokens(docs: DataFrame, spec: str, model: bytes, text: str = "text", c
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align = aligner(spec, model)
-        for chunk in text_chunks(batches, 2 << 20):
+        for chunk in text_chunks(batches, CHUNK_BYTES):
             a, b, groups, links = zip(*align.whole([(t or b"").decode("utf-8", "replace") for t in chunk.column(TEXT).to_pylist()]))
             ends = np.cumsum([0, *map(len, links)])
             yield pa.RecordBatch.from_arrays(
