@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.temporal import epoch_seconds_year
@@ -21,12 +21,16 @@ from tessera.operators.aggregate import collect_by
 from tessera.operators.aggregate import null_counts as column_null_counts
 from tessera.operators.relational import fill_rounded_mean, semi_join, subtract_rows
 from tessera.operators.sampling import hash_split
+from tessera.operators.timeline import totals_before
 from tessera.session import new_work_dir, unique_name
 from tessera.sources.catalog import create_delimited_table, list_tables
 from tessera.sources.files import read_split_lines
 from tessera.sources.tables import MOVIE_RATINGS, MOVIES, read_table
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
+_YEAR_10000 = 253_402_300_800
+# 2 to this power registers: a standard error of 0.3 %.
+_SKETCH_BITS = 17
 
 
 # ---------------------------------------------------------------- raw exports
@@ -213,6 +217,46 @@ def new_ratings(ratings: DataFrame, exported: DataFrame, users: DataFrame | Sequ
     return subtract_rows(rows, exported.select(*RATING_COLUMNS))
 
 
+def whole_seconds(col: str) -> Column:
+    """Epoch seconds of a text of digits; null for any other text and for numbers beyond BIGINT."""
+    return F.when(F.col(col).rlike(r"\A[0-9]+\z"), F.col(col).try_cast("bigint"))
+
+
+def known_before(dedup: DataFrame) -> DataFrame:
+    """Each rating with the number and mean of the earlier ratings of its movie and of its user.
+
+    Features for training that don't look ahead: ratings of the same second
+    don't count for each other.  Rows without a rating or a time neither
+    appear nor count.
+    """
+    rows = dedup.select("user_id", "movie_id", "rating", whole_seconds("rated_at").alias("rated_at")).dropna(subset=["rating", "rated_at"])
+    for side in ("movie", "user"):
+        before = totals_before(rows, f"{side}_id", "rated_at", {"n": F.count("rating"), "total": F.sum(F.col("rating").cast("double"))})
+        rows = rows.join(before, [f"{side}_id", "rated_at"]).withColumns({
+            f"{side}_ratings_before": F.coalesce("n", F.lit(0)), f"{side}_mean_before": F.col("total") / F.col("n")}).drop("n", "total")
+    return rows.select("user_id", "movie_id", "rating", "rated_at", "movie_ratings_before", "movie_mean_before", "user_ratings_before", "user_mean_before")
+
+
+def store_active_users(ratings: DataFrame, path: str) -> None:
+    """Add the users of each calendar month (UTC) in ``ratings`` to the monthly summaries at ``path``.
+
+    A summary is a distinct-count sketch of bounded size.  Summaries of one
+    month merge, and a user counts once however often they are added, so a
+    repeated load changes nothing and a new month needs only its own ratings.
+    """
+    seconds = whole_seconds("rated_at")
+    day = F.date_from_unix_date(F.floor(seconds / F.lit(86_400)).cast("int"))
+    dated = ratings.where(seconds < F.lit(_YEAR_10000)).select("user_id", F.substring(day.cast("string"), 1, 7).alias("month"))
+    dated.groupBy("month").agg(F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("users")).write.mode("append").parquet(path)
+
+
+def active_users(spark: SparkSession, path: str) -> DataFrame:
+    """Different users active in each month and year, within 2 %, from the summaries at ``path``."""
+    months = spark.read.parquet(path).groupBy("month").agg(F.hll_union_agg("users").alias("users"))
+    years = months.groupBy(F.substring("month", 1, 4).alias("month")).agg(F.hll_union_agg("users").alias("users"))
+    return months.unionByName(years).select(F.col("month").alias("period"), F.hll_sketch_estimate("users").alias("active_users"))
+
+
 def ratings_report(spark: SparkSession, ratings: DataFrame, out_dir: str, min_mean: float = 3.0,
                    min_count: int = 100, k: int = 10) -> DataFrame:
     """The whole ratings job: one row of headline figures.
@@ -335,6 +379,16 @@ def new_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return new_ratings(read_table(spark, tables_dir, "movie_ratings"), read_table(spark, tables_dir, "exported_ratings"))
 
 
+def known_before_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return known_before(_dedup(spark, tables_dir))
+
+
+def active_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = new_work_dir(spark, "active_users")
+    store_active_users(read_table(spark, tables_dir, "movie_ratings"), path)
+    return active_users(spark, path)
+
+
 def ratings_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out_dir = new_work_dir(spark, "ratings_report")
     return ratings_report(spark, read_table(spark, tables_dir, "movie_ratings"), out_dir)
@@ -435,3 +489,19 @@ SELECT (SELECT AVG(u) FROM (SELECT AVG(rating) AS u FROM d GROUP BY user_id)) AS
 FROM fan"""
 
 DELIMITED_TABLE_SQL = RATINGS_DEDUPE_SQL
+
+KNOWN_BEFORE_SQL = """
+WITH r AS (
+  SELECT DISTINCT user_id, movie_id, rating, CAST(rated_at AS BIGINT) AS rated_at, rated_at AS line FROM movie_ratings
+  WHERE rating IS NOT NULL AND regexp_full_match(rated_at, '[0-9]+') AND TRY_CAST(rated_at AS BIGINT) IS NOT NULL)
+SELECT user_id, movie_id, rating, rated_at, COUNT(*) OVER m, AVG(rating) OVER m, COUNT(*) OVER u, AVG(rating) OVER u FROM r
+WINDOW m AS (PARTITION BY movie_id ORDER BY rated_at RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       u AS (PARTITION BY user_id ORDER BY rated_at RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+
+# Exact figures; the job's may differ by 2 %.
+ACTIVE_USERS_SQL = """
+WITH r AS (
+  SELECT user_id, strftime(make_timestamp(CAST(rated_at AS BIGINT) * 1000000), '%Y-%m') AS month FROM movie_ratings
+  WHERE regexp_full_match(rated_at, '[0-9]+') AND TRY_CAST(rated_at AS BIGINT) < 253402300800)
+SELECT month AS period, COUNT(DISTINCT user_id) AS active_users FROM r GROUP BY month
+UNION ALL SELECT month[:4], COUNT(DISTINCT user_id) FROM r GROUP BY month[:4]"""

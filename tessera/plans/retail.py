@@ -29,6 +29,10 @@ DEFAULT_THRESHOLD = 1000
 DEFAULT_ZONE = "+08:00"
 
 
+# Size of a store's summary of amounts: a rank error of about 0.4 %.
+_SKETCH_ITEMS = 1000
+
+
 def _amount() -> F.Column:
     return F.col("receivable").cast("decimal(18,2)")
 
@@ -262,6 +266,30 @@ def _top(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_province_receipts(_clean(spark, tables_dir), DEFAULT_TOP)
 
 
+def store_ticket_sizes(clean: DataFrame, path: str) -> None:
+    """Add a summary of each store's receipt amounts to those at ``path``.
+
+    A summary has a bounded size whatever the number of receipts, and
+    summaries of one store merge, so each period is read once.
+    """
+    sketch = F.kll_sketch_agg_double(F.col("receivable").cast("double"), F.lit(_SKETCH_ITEMS))
+    clean.groupBy("storeID").agg(sketch.alias("amounts")).write.mode("append").parquet(path)
+
+
+def ticket_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    """Median and 95th percentile of every store's amounts, within 1 % in rank, from the summaries at ``path``."""
+    stores = spark.read.parquet(path).groupBy("storeID").agg(F.kll_merge_agg_double("amounts").alias("amounts"))
+    quantile = lambda p: F.kll_sketch_get_quantile_double("amounts", F.lit(p))
+    return stores.select("storeID", F.kll_sketch_get_n_double("amounts").alias("receipts"), quantile(0.5).alias("median_amount"),
+                         quantile(0.95).alias("p95_amount"))
+
+
+def ticket_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = new_work_dir(spark, "ticket_sizes")
+    store_ticket_sizes(_clean(spark, tables_dir), path)
+    return ticket_quantiles(spark, path)
+
+
 def clean_receipts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _clean(spark, tables_dir)
 

@@ -17,7 +17,7 @@ from tessera.functions.arrays import pluck_first
 from tessera.functions.structured import parse_csv, to_csv_line
 from tessera.ml.features import assemble_features
 from tessera.ml.metrics import silhouette
-from tessera.ml.models import fit_kmeans
+from tessera.ml.models import fit_kmeans, side_by_side
 from tessera.operators.layout import freeze
 from tessera.operators.neighbours import nearest_in_groups
 from tessera.operators.ordering import rank_rows, sequential_id
@@ -292,12 +292,14 @@ def compare_cluster_counts(catalog: DataFrame, counts: Iterable[int] = range(2,
     """
     scaled = with_scaled_features(popular(catalog, min_popularity).select("artists", *DISTANCE_FEATURES))
     vectors = freeze(assemble_features(scaled, [f"__s_{c}" for c in MODEL_FEATURES]).select("features"))
-    found = []
-    for k in counts:
+
+    def fit(k: int) -> tuple[int, float | None, list[list[float]]]:
         model = fit_kmeans(vectors, k, random_seed)
         groups = sum(size > 0 for size in model.summary.clusterSizes)
         score = silhouette(model.transform(vectors)) if groups > 1 else None
-        found.append((k, score, [c.tolist() for c in model.clusterCenters()]))
+        return k, score, [c.tolist() for c in model.clusterCenters()]
+
+    found = side_by_side(catalog.sparkSession, fit, list(counts))
     # Silhouettes are at least -1; max() keeps the first of equal ones.
     best = max(sorted(found, key=lambda f: f[0]), key=lambda f: -2.0 if f[1] is None else f[1], default=None)
     return catalog.sparkSession.createDataFrame(
