@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.operators.layout import freeze
 from tessera.session import new_work_dir
 
 
@@ -49,6 +50,34 @@ def _all_equal(cols, names):
     return cond
 
 
+FEW_QUERIES = 64
+
+
+def nearest(queries: DataFrame, candidates: DataFrame, group_col: str, value_cols: Sequence[str], n: int,
+            query_id: str = "seed_id", candidate_id: str = "id") -> DataFrame:
+    """As :func:`nearest_in_groups`, but up to ``FEW_QUERIES`` queries take one scan of the candidates instead of a grid."""
+    queries = freeze(queries.select(query_id, group_col, *value_cols))
+    if queries.count() > FEW_QUERIES:
+        return nearest_in_groups(queries, candidates, group_col, value_cols, n, query_id, candidate_id)
+    return nearest_by_scan(queries, candidates, group_col, value_cols, n, query_id, candidate_id)
+
+
+def nearest_by_scan(queries: DataFrame, candidates: DataFrame, group_col: str, value_cols: Sequence[str], n: int,
+                    query_id: str = "seed_id", candidate_id: str = "id") -> DataFrame:
+    """The answer of :func:`nearest_in_groups` for a small, broadcast table of ``queries``.
+
+    Every candidate meets the queries of its group; each task keeps the ``n`` best of each query before the shuffle.
+    """
+    asked = [f"__q{i}" for i in range(len(value_cols))]
+    few = queries.dropna(subset=list(value_cols)).select(F.col(query_id).alias("__query"), F.col(group_col).alias("__qg"),
+                                                         *[F.col(c).alias(a) for c, a in zip(value_cols, asked)])
+    met = candidates.dropna(subset=list(value_cols)).join(F.broadcast(few), F.col(group_col) == F.col("__qg"))
+    met = met.where(~F.col("__query").eqNullSafe(F.col(candidate_id))).withColumn("distance", l1_distance(asked, value_cols))
+    best = Window.partitionBy("__query").orderBy("distance", candidate_id)
+    top = met.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= F.lit(n))
+    return top.select(F.col("__query").alias(query_id), "rank", "distance", *[c for c in candidates.columns if c not in (group_col, query_id)])
+
+
 def nearest_in_groups(queries: DataFrame, candidates: DataFrame, group_col: str, value_cols: Sequence[str],
                       n: int, query_id: str = "seed_id", candidate_id: str = "id",
                       grid_dims: int = 3, per_cell: float | None = None,

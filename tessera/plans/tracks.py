@@ -19,7 +19,7 @@ from tessera.ml.features import assemble_features
 from tessera.ml.metrics import silhouette
 from tessera.ml.models import fit_kmeans, side_by_side
 from tessera.operators.layout import freeze
-from tessera.operators.neighbours import nearest_in_groups
+from tessera.operators.neighbours import nearest
 from tessera.operators.ordering import rank_rows, sequential_id
 from tessera.operators.sampling import unit_hash
 from tessera.session import new_work_dir
@@ -137,18 +137,6 @@ def split_decoded(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def latest_tracks(records: DataFrame) -> DataFrame:
-    """The newest good record of every track id, by timestamp, then partition and offset.
-
-    Works on stored records and, as a running aggregate, on a stream; the order
-    in which records arrive makes no difference.
-    """
-    good, _ = decode_messages(records)
-    newest = F.max_by(F.struct(*good.columns), F.struct("timestamp", "partition", "offset"))
-    rows = good.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("track")).agg(newest.alias("r"))
-    return rows.select("r.id", *[f"r.{c}" for c in good.columns if c != "id"])
-
-
 def artist_index(catalog: DataFrame) -> DataFrame:
     """Index of each artists text by frequency: 0 for the most frequent, ties by text."""
     counts = catalog.where(F.col("artists").isNotNull()).groupBy("artists").agg(
@@ -206,6 +194,13 @@ def latest_pages(pages: DataFrame) -> DataFrame:
     return best.select("request_url", "p.account_id", "p.body")
 
 
+def page_tracks(pages: DataFrame) -> DataFrame:
+    """Tracks of all pages with a valid body, every fetch included: ``account_id``, ``fetched_at``, ``id`` and ``popularity``."""
+    valid = pages.where(F.try_parse_json("body").isNotNull())
+    items = valid.select("account_id", "fetched_at", F.explode(F.from_json("body", PAGE_SCHEMA)["items"]).alias("item"))
+    return items.select("account_id", "fetched_at", "item.track.id", "item.track.popularity").where(F.col("id").isNotNull())
+
+
 def flatten_saved_tracks(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One row per saved track of the latest pages, and the pages whose body is not valid JSON."""
     latest = latest_pages(pages).withColumn("__valid", F.try_parse_json("body").isNotNull())
@@ -263,9 +258,9 @@ def nearest_same_key(seeds: DataFrame, catalog: DataFrame, n: int = 10,
                      min_popularity: int = MIN_POPULARITY) -> DataFrame:
     """For each seed, the ``n`` nearest popular catalog tracks with the same musical key."""
     candidates = popular(catalog, min_popularity).select("id", "name", "artists", *DISTANCE_FEATURES)
-    found = nearest_in_groups(seeds.withColumn("__group", F.col("key")),
-                              candidates.withColumn("__group", F.col("key")),
-                              "__group", DISTANCE_FEATURES, n, query_id="seed_id", candidate_id="id")
+    found = nearest(seeds.withColumn("__group", F.col("key")),
+                    candidates.withColumn("__group", F.col("key")),
+                    "__group", DISTANCE_FEATURES, n, query_id="seed_id", candidate_id="id")
     return found.select("seed_id", "rank", "id", "name", "artists", "distance")
 
 
@@ -335,7 +330,7 @@ def nearest_in_clusters(clustered: DataFrame, rows: DataFrame, n: int = 10) -> D
     joined = clustered.join(feats, ["id", "is_seed"])
     seeds = joined.where(F.col("is_seed")).select(F.col("id").alias("seed_id"), "cluster", *DISTANCE_FEATURES)
     cands = joined.where(~F.col("is_seed")).select("id", "cluster", "name", "artists", *DISTANCE_FEATURES)
-    found = nearest_in_groups(seeds, cands, "cluster", DISTANCE_FEATURES, n, query_id="seed_id", candidate_id="id")
+    found = nearest(seeds, cands, "cluster", DISTANCE_FEATURES, n, query_id="seed_id", candidate_id="id")
     return found.select("seed_id", "rank", "id", "name", "artists", "distance")
 
 

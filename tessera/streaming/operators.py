@@ -8,13 +8,15 @@ restarted query (or a replayed batch) must reach the same result.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera.operators.layout import persisted
+from tessera.operators.relational import quoted
 from tessera.plans.text import word_count
 from tessera.streaming.sinks import foreach_batch, path_exists, write_batch
 
@@ -70,17 +72,13 @@ def running_count(stream: DataFrame) -> DataFrame:
 def stream_running_count(stream: DataFrame, out_path: str, checkpoint: str,
                          trigger: str | dict | None = None) -> StreamingQuery:
     """Re-emit the complete running count on every trigger, replacing the last one at ``out_path``."""
-    def publish(counts: DataFrame, batch_id: int) -> None:
-        counts.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")).write.mode("overwrite").parquet(out_path)
-
-    return foreach_batch(running_count(stream), publish, checkpoint, trigger, mode="complete")
+    return stream_current_rows(running_count(stream), out_path, checkpoint, trigger)
 
 
 def read_running_count(spark: SparkSession, out_path: str) -> DataFrame:
     """The latest count published by :func:`stream_running_count`."""
-    if not path_exists(spark, out_path):
-        return spark.createDataFrame([(0,)], "count BIGINT")
-    return spark.read.parquet(out_path).select("count")
+    counts = read_current_rows(spark, out_path, T.StructType([T.StructField("count", T.LongType())]))
+    return counts if counts.count() else spark.createDataFrame([(0,)], "count BIGINT")
 
 
 def stream_current_rows(result: DataFrame, out_path: str, checkpoint: str,
@@ -114,6 +112,63 @@ def read_current_rows(spark: SparkSession, out_path: str, schema: T.StructType)
     return found
 
 
+def stream_newest_rows(stream: DataFrame, out_path: str, checkpoint: str, keys: Sequence[str], order: Sequence[str],
+                       trigger: str | dict | None = None) -> StreamingQuery:
+    """Keep the newest row of every key, by ``order``, in a table below ``out_path``.
+
+    The table is a stack of layers.  A batch adds a layer of its own newest
+    rows, merged with the layers on top of the stack that are at most twice
+    as large, so it writes in proportion to its rows and not to the table's.
+    A manifest for each batch names the layers that make up the table, so readers
+    always find a complete one, and a replayed batch starts from the manifest before it.
+    """
+    root = out_path.rstrip("/")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        layers = [r for r in _layers(spark, root, batch_id) if r["rows"]]
+        with persisted(newest_rows(batch, keys, order)) as fresh:
+            n, merged = fresh.count(), fresh
+            if not n:
+                return
+            while layers and layers[-1]["rows"] <= 2 * n:
+                top = layers.pop()
+                n, merged = n + top["rows"], merged.unionByName(spark.read.parquet(f"{root}/layers/{top['layer']}"))
+            newest_rows(merged, keys, order).write.mode("overwrite").parquet(f"{root}/layers/{batch_id}")
+        rows = spark.read.parquet(f"{root}/layers/{batch_id}").count()
+        stack = [(r["layer"], r["rows"]) for r in layers] + [(int(batch_id), rows)]
+        write_batch(spark.createDataFrame(stack, "layer BIGINT, rows BIGINT").coalesce(1), batch_id, f"{root}/manifests")
+
+    return foreach_batch(stream, merge, checkpoint, trigger)
+
+
+def newest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row for each combination of ``keys``: the last by ``order``, all values from that row."""
+    newest = rows.groupBy(*map(quoted, keys)).agg(F.max_by(F.struct(*map(quoted, rows.columns)), F.struct(*map(quoted, order))).alias("r"))
+    return newest.select("r.*")
+
+
+def _layers(spark: SparkSession, root: str, before: int | None = None) -> list:
+    """The layers of the last manifest, oldest first; of the last one ``before`` a batch if given."""
+    if not path_exists(spark, f"{root}/manifests"):
+        return []
+    manifests = spark.read.parquet(f"{root}/manifests")
+    if before is not None:
+        manifests = manifests.where(F.col("batch_id") < before)
+    last = manifests.agg(F.max("batch_id")).first()[0]
+    return [] if last is None else manifests.where(F.col("batch_id") == last).orderBy("layer").collect()
+
+
+def read_newest_rows(spark: SparkSession, out_path: str, schema: T.StructType, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The table written by :func:`stream_newest_rows`; no rows before the first batch."""
+    root = out_path.rstrip("/")
+    layers = _layers(spark, root)
+    if not layers:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.parquet(*[f"{root}/layers/{r['layer']}" for r in layers])
+    return (newest_rows(rows, keys, order) if len(layers) > 1 else rows).select(*schema.names)
+
+
 def run_when_ready(stream: DataFrame, store_path: str, result_path: str, min_rows: int,
                    job: Callable[[DataFrame], DataFrame], checkpoint: str,
                    trigger: str | dict | None = None) -> StreamingQuery:

@@ -9,6 +9,7 @@ how a stopped and restarted query sees new files.
 import csv
 import io
 import os
+import time
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, duck
 from tessera.plans import retail, streams, text
-from tessera.plans.tracks import MESSAGE_SCHEMA
-from tessera.sources.tables import KAFKA_RECORDS, RECEIPTS, TEXT_LINES, read_table
+from tessera.plans.tracks import MESSAGE_SCHEMA, decode_messages, page_tracks
+from tessera.sources.tables import AUDIO_FEATURES, KAFKA_RECORDS, RECEIPTS, TABLE_SCHEMAS, TEXT_LINES, read_table
 from tessera.streaming import operators, sinks
 from tessera.streaming.sources import exact_pattern, file_stream, records_stream, table_stream
 
@@ -210,7 +211,7 @@ def test_latest_tracks_in_any_order_of_arrival(spark, request, folder, tmp_path)
         write_wave(wave)
         records = records_stream(spark, str(tmp_path / "topic"))
         sinks.run_until_done(streams.keep_latest_tracks(records, str(tmp_path / "out"), str(tmp_path / "ck"), "available_now"))
-    got = operators.read_current_rows(spark, str(tmp_path / "out"), once.schema).collect()
+    got = streams.read_latest_tracks(spark, str(tmp_path / "out")).collect()
     assert {r.id: r.asDict() for r in got} == want and len(got) == len(want)
 
 
@@ -275,3 +276,85 @@ def test_stream_sql_equals_batch_sql(spark, odd):
     want = spark.sql(query.format(view="receipts_at_rest"))
     got = spark.table("receipts_sql_counts")
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
+
+
+def in_parts(spark, table, path, order, parts):
+    """Write a table as several files, to be read one after another in the given order."""
+    rows = table.withColumn("part", F.pmod(F.xxhash64(*table.columns), F.lit(parts))).persist()
+    for i in order:
+        rows.where(F.col("part") == i).drop("part").coalesce(1).write.mode("append").parquet(path)
+        time.sleep(0.05)
+    rows.unpersist()
+
+
+def test_newest_rows_are_written_in_proportion_to_the_batch(spark, tmp_path):
+    """Small batches after a large one leave the large layer alone; repeating a batch changes nothing."""
+    schema = "k long, v long, at long"
+    large = spark.range(5000).selectExpr("id AS k", "0L AS v", "0L AS at").coalesce(1)
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    large.write.parquet(source)
+    batches = [large.collect()]
+
+    def run():
+        stream = file_stream(spark, source, "parquet", schema, 1)
+        sinks.run_until_done(operators.stream_newest_rows(stream, out, str(tmp_path / "ck"), ["k"], ["at", "v"], "available_now"))
+
+    run()
+    for i in range(1, 7):
+        rows = [(int(k), i, i if k % 2 else -i) for k in range(i, 400, i)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        batches.append(rows)
+        run()
+    best = {}
+    for k, v, at in (tuple(r) for b in batches for r in b):
+        best[k] = max(best.get(k, (-100, 0)), (at, v))
+    kind = spark.createDataFrame([], schema).schema
+    read = lambda: {r.k: (r["at"], r.v) for r in operators.read_newest_rows(spark, out, kind, ["k"], ["at", "v"]).collect()}
+    assert read() == best
+    layers = operators._layers(spark, out)
+    assert layers[0]["layer"] == 0 and layers[0]["rows"] == 5000 and len(layers) < 5
+
+
+def good_records(con, spark, tables):
+    good, _ = decode_messages(read_table(spark, tables, "track_messages"))
+    con.register("good_records", good.select("id", "partition", "offset", "timestamp").toPandas().assign(
+        timestamp=lambda t: t["timestamp"].dt.tz_localize("UTC")))
+    return con
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_republished_tracks(spark, request, folder, tmp_path):
+    tables = request.getfixturevalue(folder)
+    con = good_records(duck(tables), spark, tables)
+    assert_same_rows(streams.republished_job(spark, tables), con, streams.REPUBLISHED_SQL)
+    # In small batches, pages and records taking turns, with restarts between.
+    for name in ("saved_track_pages", "track_messages"):
+        in_parts(spark, read_table(spark, tables, name), str(tmp_path / name), (2, 0, 1), 3)
+    for _ in range(2):
+        pages, records = (file_stream(spark, str(tmp_path / n), "parquet", TABLE_SCHEMAS[n], 1) for n in ("saved_track_pages", "track_messages"))
+        sinks.run_until_done(streams.find_republished(pages, records, str(tmp_path / "out"), str(tmp_path / "ck"), trigger="available_now"))
+    assert_same_rows(streams.read_ingested(spark, str(tmp_path / "out"), streams.REPUBLISHED_SCHEMA), con, streams.REPUBLISHED_SQL)
+
+
+def test_each_account_is_served_once(spark, sf001, tmp_path):
+    pages, features, catalog = (read_table(spark, sf001, n) for n in ("saved_track_pages", "audio_features", "track_catalog"))
+    known = features.dropna(subset=AUDIO_FEATURES).select("id").distinct()
+    usable = page_tracks(pages).where("popularity IS NOT NULL").join(known, "id").select("account_id", "id").distinct()
+    ready = {r.account_id for r in usable.groupBy("account_id").count().where("count >= 30").collect()}
+    in_parts(spark, pages, str(tmp_path / "pages"), range(3), 3)
+    results = []
+    for i in range(2):
+        stream = file_stream(spark, str(tmp_path / "pages"), "parquet", TABLE_SCHEMAS["saved_track_pages"], 1)
+        sinks.run_until_done(streams.recommend_accounts_once(stream, features, catalog, str(tmp_path / "out"), str(tmp_path / "ck"), 5, 30, "available_now"))
+        results.append(sorted(streams.read_ingested(spark, str(tmp_path / "out"), streams.ACCOUNT_RECOMMENDATIONS).collect()))
+        pages.where("account_id % 2 = 0").coalesce(1).write.mode("append").parquet(str(tmp_path / "pages"))  # fetched again
+    assert results[0] == results[1] and ready
+    rows = {}
+    for r in results[0]:
+        rows.setdefault(r.account_id, []).append(r)
+    assert rows.keys() <= ready and len(rows) > len(ready) / 2
+    saved = {tuple(r) for r in usable.collect()}
+    for account, found in rows.items():
+        assert [r["rank"] for r in found] == list(range(1, len(found) + 1)) and len({r.seed_id for r in found}) == 1
+        assert (account, found[0].seed_id) in saved and found[0].seed_id not in {r.id for r in found}
+        assert [r.distance for r in found] == sorted(r.distance for r in found)
