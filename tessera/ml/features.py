@@ -1,11 +1,10 @@
-"""Feature preparation: LIBSVM parsing, assembling, scaling and indexing."""
+"""Feature preparation: LIBSVM parsing and assembling."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer, VectorAssembler, VectorIndexer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,44 +42,6 @@ def dense_from_entries(entries: Column, num_features: int) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(num_features - 1)), at)
 
 
-def parse_libsvm_lines(df: DataFrame, num_features: int, col: str = "line") -> DataFrame:
-    """Parse LIBSVM lines into ``label``, ``entries`` and a dense ``features`` vector.
-
-    All parsing runs as JVM expressions; no Python touches the rows.
-    """
-    parsed = df.select(libsvm_label(col).alias("label"), libsvm_entries(col).alias("entries"))
-    return parsed.withColumn("features", array_to_vector(dense_from_entries(F.col("entries"), num_features)))
-
-
 def assemble_features(df: DataFrame, cols: Sequence[str], output: str = "features") -> DataFrame:
     """Numeric columns as one vector; rows with a null or NaN among them are skipped."""
     return VectorAssembler(inputCols=list(cols), outputCol=output, handleInvalid="skip").transform(df)
-
-
-def standard_scale(df: DataFrame, col: str, output: str = "scaled") -> DataFrame:
-    """Divide each slot by its sample standard deviation, without centring (0 where it is 0)."""
-    model = StandardScaler(inputCol=col, outputCol=output, withMean=False, withStd=True).fit(df)
-    return model.transform(df)
-
-
-def index_strings(df: DataFrame, col: str, output: str, invalid: str = "keep") -> tuple:
-    """Most frequent value gets 0, ties by value; returns ``(indexed, model)``."""
-    model = StringIndexer(inputCol=col, outputCol=output, handleInvalid=invalid,
-                          stringOrderType="frequencyDesc").fit(df)
-    return model.transform(df), model
-
-
-def restore_labels(df: DataFrame, col: str, labels: list[str], output: str) -> DataFrame:
-    """Index back to the original label text."""
-    return IndexToString(inputCol=col, outputCol=output, labels=labels).transform(df)
-
-
-def index_categoricals(df: DataFrame, col: str, output: str, max_categories: int = 4) -> tuple:
-    """Treat vector slots with at most ``max_categories`` values as categories."""
-    model = VectorIndexer(inputCol=col, outputCol=output, maxCategories=max_categories,
-                          handleInvalid="keep").fit(df)
-    return model.transform(df), model
-
-
-def vector_slots(col: str) -> Column:
-    return vector_to_array(F.col(col))

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.numeric import ratio_half_up_units
 
@@ -138,6 +139,32 @@ def intersect_rows(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.intersect(b)
 
 
+def subtract_seen(a: DataFrame, b: DataFrame, most_bits: int = 1 << 27) -> DataFrame:
+    """The answer of :func:`subtract_rows`, for a table ``a`` of which ``b`` holds only a part.
+
+    Hashes of ``b``'s rows set bits in a bitmap of at most ``most_bits`` (16 MiB),
+    merged from all tasks and broadcast.  A row of ``a`` whose bit is unset
+    occurs nowhere in ``b``, so only the others go through the join.
+    """
+    bits = min(most_bits, 1 << max(15, (16 * b.count()).bit_length()))
+
+    def place(df: DataFrame) -> Column:
+        # Zeros of either sign are equal, so they must hash alike.
+        values = [F.when(quoted(f.name) == 0, F.lit(0).cast(f.dataType)).otherwise(quoted(f.name))
+                  if isinstance(f.dataType, (T.FloatType, T.DoubleType)) else quoted(f.name) for f in df.schema.fields]
+        return F.pmod(F.xxhash64(*values), F.lit(bits)) + 1
+
+    marked = b.select(place(b).alias("p")).groupBy(F.bitmap_bucket_number("p").alias("__page")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("__bits"))
+    at = F.bitmap_bit_position(F.col("__place"))
+    byte = F.conv(F.hex(F.substring("__bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    perhaps = F.coalesce(F.expr("shiftright(__byte, __bit) & 1") == 1, F.lit(False))
+    tested = a.withColumn("__place", place(a)).join(F.broadcast(marked), F.bitmap_bucket_number("__place") == F.col("__page"), "left")
+    tested = tested.withColumns({"__byte": byte, "__bit": F.pmod(at, F.lit(8)).cast("int")})
+    pick = lambda condition: tested.where(condition).select(*map(quoted, a.columns))
+    return pick(~perhaps).union(subtract_rows(pick(perhaps), b))
+
+
 def subtract_rows(a: DataFrame, b: DataFrame) -> DataFrame:
     """Rows of ``a`` that do not occur in ``b``, keeping ``a``'s duplicates.
 

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.layout import freeze
 from tessera.operators.relational import quoted
 
 _UNIT_BITS = 53
@@ -33,6 +34,20 @@ def sample_fraction(df: DataFrame, fraction: float, seed: int, by: Sequence[Colu
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
+def number_copies(df: DataFrame, name: str = "copy", at_once: int = 100_000) -> DataFrame:
+    """Number equal rows from 0 in column ``name``, so that every row differs and a draw by values treats each on its own.
+
+    Equal rows are counted, not sorted, and those of a very common row are
+    spread over many tasks.  The result does not depend on how ``df`` is stored.
+    """
+    counted = df.groupBy(*map(quoted, df.columns)).agg(F.count(F.lit(1)).alias("__n"))
+    steps = lambda start, stop: F.explode(F.sequence(start, stop))
+    few = counted.where(F.col("__n") <= at_once).select(*map(quoted, df.columns), steps(F.lit(0), F.col("__n") - 1).alias(name))
+    parts = counted.where(F.col("__n") > at_once).withColumn("__part", steps(F.lit(0), F.floor((F.col("__n") - 1) / at_once)))
+    last = F.least(F.col("__n"), (F.col("__part") + 1) * at_once) - 1
+    return few.unionByName(parts.repartition(F.col("__part")).select(*map(quoted, df.columns), steps(F.col("__part") * at_once, last).alias(name)))
+
+
 def _poisson_steps(rate: float) -> list[float]:
     """Probabilities of at most 0, 1, 2, ... events, until more are as good as impossible."""
     steps, total, k = [], 0.0, 0
@@ -142,5 +157,7 @@ def hash_split(df: DataFrame, weights: Sequence[float], seed: int, labels: Seque
 
 
 def random_split(df: DataFrame, weights: Sequence[float], seed: int) -> list[DataFrame]:
-    """Disjoint random parts with Spark's ``randomSplit`` (sorted per partition for repeatability)."""
-    return df.randomSplit(list(weights), seed)
+    """Disjoint random parts of the rows, equal rows drawn separately; the same rows give the same parts however they are stored."""
+    labels = [str(i) for i in range(len(weights))]
+    parts = freeze(hash_split(number_copies(df, "__copy"), weights, seed, labels, name="__split"))
+    return [parts.where(F.col("__split") == label).select(*map(quoted, df.columns)) for label in labels]

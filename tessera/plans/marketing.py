@@ -138,7 +138,7 @@ def predict_subscription(contacts: DataFrame, out_dir: str, seed: int = 1, trees
         *[F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit("missing")).alias(c) for c in texts],
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in NUMERIC_COLUMNS],
         *[F.col(c).isNull().cast("double").alias(f"{c}_missing") for c in NUMERIC_COLUMNS])
-    train, test = random_split(freeze(known), [0.7, 0.3], seed)
+    train, test = random_split(known, [0.7, 0.3], seed)
     categories = StringIndexer(inputCols=texts, outputCols=[f"{c}_index" for c in texts], handleInvalid="keep",
                                stringOrderType="alphabetAsc").fit(train)
     columns = [*categories.getOutputCols(), *NUMERIC_COLUMNS, *[f"{c}_missing" for c in NUMERIC_COLUMNS]]

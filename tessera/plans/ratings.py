@@ -19,12 +19,12 @@ from tessera.functions.temporal import epoch_seconds_year
 from tessera.functions.text import escape_lines, split_text, unescape_lines
 from tessera.operators.aggregate import collect_by
 from tessera.operators.aggregate import null_counts as column_null_counts
-from tessera.operators.relational import fill_rounded_mean, semi_join, subtract_rows
+from tessera.operators.relational import fill_rounded_mean, semi_join, subtract_seen
 from tessera.operators.sampling import hash_split
 from tessera.operators.timeline import totals_before
 from tessera.session import new_work_dir, unique_name
 from tessera.sources.catalog import create_delimited_table, list_tables
-from tessera.sources.files import read_split_lines
+from tessera.sources.files import read_split_lines, read_text
 from tessera.sources.tables import MOVIE_RATINGS, MOVIES, read_table
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
@@ -40,6 +40,26 @@ def ratings_from_export(spark: SparkSession, path: str) -> DataFrame:
     return read_split_lines(spark, path, "::", MOVIE_RATINGS)
 
 
+def load_export(spark: SparkSession, path: str, good_path: str, bad_path: str) -> DataFrame:
+    """Read a ratings export that may hold damaged lines; returns the stored sound rows.
+
+    A sound line has four fields: two whole numbers, a rating or nothing, and a
+    time or nothing.  Sound lines become typed rows at ``good_path``; all others go
+    unchanged to ``bad_path``.  Both tables are replaced, so loading a file again doubles nothing.
+    """
+    fields = F.split("value", "::", -1)
+    parsed = read_text(spark, path).select("value", F.size(fields).alias("n"), *[F.get(fields, F.lit(i)).alias(c) for i, c in enumerate(RATING_COLUMNS)])
+    whole = lambda c: F.when(F.col(c).rlike(r"\A[+-]?[0-9]+\z"), F.col(c).try_cast("bigint"))
+    number = F.when(F.col("rating").rlike(r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), F.col("rating").try_cast("float"))
+    rating = F.when(F.abs(number) < F.lit(float("inf")), number)
+    sound = (F.col("n") == 4) & whole("user_id").isNotNull() & whole("movie_id").isNotNull() & ((F.col("rating") == "") | rating.isNotNull())
+    sound = F.coalesce(sound, F.lit(False))
+    parsed.where(sound).select(whole("user_id").alias("user_id"), whole("movie_id").alias("movie_id"), rating.alias("rating"),
+                               F.nullif("rated_at", F.lit("")).alias("rated_at")).write.mode("overwrite").parquet(good_path)
+    parsed.where(~sound).select("value").write.mode("overwrite").text(bad_path)
+    return spark.read.parquet(good_path)
+
+
 def movies_from_export(spark: SparkSession, path: str) -> DataFrame:
     """Movies from the lines ``movie_id::title::genres`` of a text export."""
     return read_split_lines(spark, path, "::", MOVIES)
@@ -214,7 +234,7 @@ def new_ratings(ratings: DataFrame, exported: DataFrame, users: DataFrame | Sequ
     rows = ratings.select(*RATING_COLUMNS)
     if users is not None:
         rows = semi_join(rows, users, "user_id")
-    return subtract_rows(rows, exported.select(*RATING_COLUMNS))
+    return subtract_seen(rows, exported.select(*RATING_COLUMNS))
 
 
 def whole_seconds(col: str) -> Column:

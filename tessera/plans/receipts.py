@@ -1,7 +1,8 @@
 """Receipt-level utilities: sampling, global numbering, bucket layout and order statistics.
 
-Samplers draw by each receipt's position in its file, so a seed always gives
-the same rows and repeated receipts are drawn separately.
+Repeated receipts are drawn separately.  Samplers draw by each receipt's position
+in its file, so a seed gives the same rows as long as the files stay as they are;
+draws with replacement go by the receipts' values alone.
 """
 
 from __future__ import annotations
@@ -9,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.layout import bucket_of, partition_by, partition_profile, write_by_bucket
+from tessera.operators.layout import bucket_of, freeze, partition_by, partition_profile, write_by_bucket
 from tessera.operators.ordering import kth_smallest, sequential_id
-from tessera.operators.sampling import draw_n, sample_fraction, sample_n, sample_with_replacement, scan_position
+from tessera.operators.sampling import (
+    draw_n, number_copies, sample_fraction, sample_n, sample_with_replacement, scan_position,
+)
 from tessera.session import new_work_dir
 from tessera.sources.tables import read_table
 
@@ -44,6 +47,12 @@ def store_partition_profile(receipts: DataFrame, n: int = 8) -> DataFrame:
         F.col("max_key").alias("max_store"))
 
 
+def draw_receipts(receipts: DataFrame, n: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Exactly ``n`` receipts drawn with replacement; the same receipts give the same draws, whatever files they lie in."""
+    numbered = freeze(number_copies(receipts, "__copy"))
+    return draw_n(numbered, n, seed, by=numbered.columns).drop("__copy")
+
+
 def amount_kth_smallest(receipts: DataFrame, k: int = 3) -> DataFrame:
     """The exact ``k``-th smallest non-null receipt amount."""
     return kth_smallest(receipts, "receivable", k)
@@ -68,7 +77,7 @@ def sample_n_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def draw_n_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return draw_n(_receipts(spark, tables_dir), 1000, DEFAULT_SEED, by=scan_position())
+    return draw_receipts(_receipts(spark, tables_dir), 1000)
 
 
 def sequential_id_job(spark: SparkSession, tables_dir: str) -> DataFrame:

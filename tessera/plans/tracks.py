@@ -22,6 +22,7 @@ from tessera.operators.layout import freeze
 from tessera.operators.neighbours import nearest
 from tessera.operators.ordering import rank_rows, sequential_id
 from tessera.operators.sampling import unit_hash
+from tessera.operators.timeline import as_of_join
 from tessera.session import new_work_dir
 from tessera.sources.kafka import write_kafka
 from tessera.sources.tables import AUDIO_FEATURES, TRACK_CATALOG, read_table
@@ -246,6 +247,17 @@ def pick_seeds(liked: DataFrame, random_seed: int = 1) -> DataFrame:
 
 # ---------------------------------------------------------------- recommendations
 
+def last_savers(records: DataFrame, pages: DataFrame) -> DataFrame:
+    """Every good feed record with the account whose page last showed its track as saved before the record was published.
+
+    Of pages fetched at the same moment, the one of the highest account id counts.  No such page leaves nulls.
+    """
+    good, _ = decode_messages(records)
+    saves = page_tracks(pages).select("id", "fetched_at", "account_id").distinct()
+    found = as_of_join(good.select("id", "partition", "offset", "timestamp"), saves, "id", "timestamp", "fetched_at", ["account_id"], "save")
+    return found.select("id", "partition", "offset", "timestamp", "save.account_id", "save.fetched_at")
+
+
 def liked_seeds(liked: DataFrame) -> DataFrame:
     """Distinct liked track ids with popularity and all features known."""
     complete = liked
@@ -405,6 +417,10 @@ def features_not_in_catalog_job(spark: SparkSession, tables_dir: str) -> DataFra
     return features_not_in_catalog(read_table(spark, tables_dir, "audio_features"), _catalog(spark, tables_dir))
 
 
+def last_savers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return last_savers(read_table(spark, tables_dir, "track_messages"), read_table(spark, tables_dir, "saved_track_pages"))
+
+
 def standard_scale_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return standard_scale_catalog(_catalog(spark, tables_dir))
 

@@ -117,3 +117,28 @@ def test_report_from_text_exports(spark, tmp_path):
     top = ratings.genre_top_movies(ratings.dedupe(rows), ratings.movies_from_export(spark, str(tmp_path / "movies.dat")), min_count=0)
     assert sorted((r.genre, r["rank"], r.title) for r in top.collect()) == [
         ("Comedy", 1, "Lane, The (1999)"), ("Drama", 1, "Lane, The (1999)"), ("Drama", 2, "Été (2001)")]
+
+
+def test_load_damaged_export(spark, tmp_path):
+    """Lines made up for the test."""
+    sound = {"1::2::3.5::99": (1, 2, 3.5, "99"), "-4::5::::": (-4, 5, None, None), "6::7::1e0::x y": (6, 7, 1.0, "x y")}
+    bad = ["", "1::2::3", "1::2::3::4::5", "a::2::3::4", "1.0::2::3::4", " 1::2::3::4", "1::99999999999999999999::3::4", "1::2::NaN::4",
+           "1::2::1e99::4", "1::2:::3::4", "::2::3::4", "1::2:: 3::4", "1::2::3d::4"]
+    lines = [*sound, "1::2::3.5::99", *bad]
+    (tmp_path / "export").write_text("\n".join(lines) + "\n")
+    for _ in range(2):
+        good = ratings.load_export(spark, str(tmp_path / "export"), str(tmp_path / "good"), str(tmp_path / "bad"))
+        assert sorted(map(repr, map(tuple, good.collect()))) == sorted(map(repr, [*sound.values(), sound["1::2::3.5::99"]]))
+        assert sorted(r.value for r in spark.read.text(str(tmp_path / "bad")).collect()) == sorted(bad)
+
+
+@pytest.mark.parametrize("bits", [1 << 27, 1 << 15])
+def test_subtract_seen_gives_the_rows_of_a_plain_join(spark, bits):
+    from tessera.operators.relational import subtract_rows, subtract_seen
+
+    rows = [(i % 50, None if i % 7 == 0 else str(i % 11), -0.0 if i % 3 else float(i)) for i in range(2000)]
+    a = spark.createDataFrame(rows, "x int, y string, z double")
+    b = a.where("x < 20").selectExpr("x", "y", "if(z = 0, 0D, z) AS z").unionByName(spark.createDataFrame([(None, None, None)], a.schema))
+    got, want = subtract_seen(a, b, bits), subtract_rows(a, b)
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0 and got.count() == 1200
+    assert subtract_seen(a, b.limit(0)).count() == 2000

@@ -120,3 +120,19 @@ def test_drawn_receipts_do_not_depend_on_file_splits(spark, sf001):
         assert sorted(map(str, receipts.draw_n_job(spark, sf001).collect())) == want
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_drawn_receipts_do_not_depend_on_files(spark, sf001, tmp_path):
+    table = receipts._receipts(spark, sf001)
+    table.repartition(5, F.xxhash64("orderID", "receivable")).write.parquet(str(tmp_path / "five"))
+    draws = [receipts.draw_receipts(t, 800) for t in (table, spark.read.parquet(str(tmp_path / "five")))]
+    assert sorted(map(str, draws[0].collect())) == sorted(map(str, draws[1].collect()))
+
+
+@pytest.mark.parametrize("at_once", [100_000, 3])
+def test_number_copies(spark, at_once):
+    from tessera.operators.sampling import number_copies
+
+    rows = [(1, None)] * 10 + [(2, "a")] * 3 + [(3, "b")]
+    got = number_copies(spark.createDataFrame(rows, "x int, y string"), "i", at_once).collect()
+    assert sorted((r.x, r.i) for r in got) == [(1, i) for i in range(10)] + [(2, i) for i in range(3)] + [(3, 0)]

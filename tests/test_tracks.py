@@ -187,3 +187,27 @@ def test_cluster_counts_give_settled_centres_and_one_best(spark, sf0001):
         for i, centre in enumerate(centres):
             assert np.allclose(points[nearest == i].mean(0), centre, rtol=1e-4)
     assert [r.k for r in found if r.best] == [max(found, key=lambda r: (r.silhouette, -r.k)).k]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_last_savers(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    messages, pages = read_table(spark, path, "track_messages"), read_table(spark, path, "saved_track_pages")
+    saves = [tuple(r) for r in tracks.page_tracks(pages).select("id", "fetched_at", "account_id").collect()]
+    by_id = {}
+    for i, at, account in saves:
+        by_id.setdefault(i, []).append((at, account))
+    rows = tracks.last_savers(messages, pages).collect()
+    assert len(rows) == tracks.decode_messages(messages)[0].count() and any(r.account_id for r in rows)
+    for r in rows:
+        at, account = max((s for s in by_id.get(r.id, []) if s[0] <= r.timestamp), default=(None, None))
+        assert (r.fetched_at, r.account_id) == (at, account)
+
+
+def test_few_seeds_give_the_same_neighbours(spark, sf001):
+    from tessera.operators.neighbours import nearest_by_scan
+
+    seeds = tracks.liked_seeds(tracks._liked(spark, sf001)).limit(20).withColumn("g", F.col("key"))
+    catalog = tracks.popular(read_table(spark, sf001, "track_catalog")).select("id", "name", *tracks.DISTANCE_FEATURES).withColumn("g", F.col("key"))
+    grid, scan = (f(seeds, catalog, "g", tracks.DISTANCE_FEATURES, 10) for f in (nearest_in_groups, nearest_by_scan))
+    assert sorted(map(str, grid.select(scan.columns).collect())) == sorted(map(str, scan.collect()))
