@@ -7,7 +7,7 @@ columns they cover.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import MinMaxScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -129,7 +129,7 @@ def predict_subscription(contacts: DataFrame, out_dir: str, seed: int = 1, trees
     """Learn from 70% of the calls with a known outcome who subscribes, and score the others.
 
     Texts are categories and null is one of them; a missing number is marked as
-    such.  Writes ``accuracy`` (with the test error) and ``scored`` below
+    such.  Writes ``model``, ``accuracy`` (with the test error) and ``scored`` below
     ``out_dir`` and returns the scored calls.
     """
     texts = [f.name for f in BANK_CONTACTS.fields if isinstance(f.dataType, T.StringType) and f.name != "y"]
@@ -146,6 +146,9 @@ def predict_subscription(contacts: DataFrame, out_dir: str, seed: int = 1, trees
     bins = max(32, 1 + max(map(len, categories.labelsArray)))
     forest = RandomForestClassifier(numTrees=trees, seed=seed, maxBins=bins)
     model = Pipeline(stages=[categories, VectorAssembler(inputCols=columns, outputCol="features"), forest]).fit(train)
+    # The stored model scores without the summary of its training, which would travel to every task with the plan it came from.
+    model.write().overwrite().save(f"{out_dir}/model")
+    model = PipelineModel.load(f"{out_dir}/model")
     chance = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
     scored = model.transform(test).select("y", chance.alias("probability")).withColumn(
         "predicted_y", F.when(F.col("probability") > 0.5, "yes").otherwise("no"))
