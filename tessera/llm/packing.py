@@ -50,9 +50,10 @@ _LETTERS = re.compile(rb"(?:[A-Za-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
 class WordTokenizer:
     """Token ids of texts, for tokenizers that drop white space.
 
-    Each distinct word is encoded once per batch.  Where the tokenizer folds
-    case and splits final punctuation off (checked on a probe), a word's lower-case
-    stem is kept for later batches, and stems of Western letters go straight to its model.
+    Words met before are looked up; at most about ``CACHED_WORDS`` are kept from
+    one batch to the next.  Where the tokenizer folds case and splits final
+    punctuation off (checked on a probe), a new word takes the ids of its
+    lower-case stem, and stems of Western letters go straight to its model.
     """
 
     def __init__(self, spec: str):
@@ -61,7 +62,8 @@ class WordTokenizer:
         self._library = Tokenizer.from_str(spec)
         self._library.no_truncation()
         self._library.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._words: dict[bytes, bytes] = {}
+        self._stems_met: dict[bytes, bytes] = {}
         self._symbols = {b: symbol for symbol, b in byte_symbols().items()}
         stem, stop, comma, both = self._encode_words(["abß".encode(), b".", b",", "aBß.".encode()])
         self._marks = {b".": stop, b",": comma}
@@ -83,24 +85,22 @@ class WordTokenizer:
     def encode(self, texts: Sequence[bytes | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         split = [(t or b"").split() for t in texts]
-        if len(self._known) > CACHED_WORDS:
-            self._known = {}
-        known, marks, words, others = self._known, self._marks, {}, []
-        for word in set().union(*split):
+        if len(self._words) > CACHED_WORDS:
+            self._words = {}
+        if len(self._stems_met) > CACHED_WORDS:
+            self._stems_met = {}
+        words, stems, marks, others = self._words, self._stems_met, self._marks, []
+        for word in set().union(*split).difference(words):
             stem = word[:-1] if word[-1:] in marks else word
             if self._stems and (stem.isalpha() or _LETTERS.fullmatch(stem)):
                 lower = stem.lower()
-                ids = known.get(lower)
+                ids = stems.get(lower)
                 if ids is None:
-                    ids = known[lower] = self._model_ids(lower)
+                    ids = stems[lower] = self._model_ids(lower)
                 words[word] = ids if stem is word else ids + marks[word[-1:]]
-            elif word in known:
-                words[word] = known[word]
             else:
                 others.append(word)
-        new = dict(zip(others, self._encode_words(others)))
-        known.update(new)
-        words.update(new)
+        words.update(zip(others, self._encode_words(others)))
         return [b"".join(map(words.__getitem__, ws)) for ws in split]
 
 

@@ -41,7 +41,7 @@ BUCKET_BYTES = 12 << 20
 LARGEST_BUCKET = 3
 SAMPLE_ROWS = 2000
 COMMON_SHARE = 0.01
-KNOWN_WORDS = 300_000
+HASHED_AT_ONCE = 1 << 17
 # A run of windows: its text's key, its first window, how many there are, and whether they are new in their
 # batch (0), the first of several in their batch (1) or later ones (2, which travel without their words).
 RUN = np.dtype([("key", "V12"), ("start", "<i4"), ("n", "<i4"), ("kind", "u1")])
@@ -50,26 +50,57 @@ PASSAGES = "key binary, start int, end int, hash binary, known boolean"
 _LATE = np.uint64(1 << 63)
 
 
-class WordHashes(dict):
-    """64-bit hash of each word, computed when first met."""
-
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
-    def of(self, words: Sequence[bytes]) -> np.ndarray:
-        if len(self) > KNOWN_WORDS:
-            self.clear()
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+def _odd_powers(base: int, n: int) -> np.ndarray:
+    powers = np.full(n, base, np.uint64)
+    powers[0] = 1
+    return np.multiply.accumulate(powers)
+
+
+# A word's hash is a polynomial over its bytes modulo 2^64, so all words of a text come from one running sum.
+_BASE = 0x9E3779B97F4A7C15
+_POWERS, _INVERSES = _odd_powers(_BASE, 2 * HASHED_AT_ONCE), _odd_powers(pow(_BASE, -1, 1 << 64), 2 * HASHED_AT_ONCE)
+_BYTES = np.array([xxhash.xxh64_intdigest(bytes([b])) for b in range(256)], np.uint64)
+_SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
+
+
+def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and 64-bit hash of every word of ``data``."""
+    raw = np.frombuffer(data, np.uint8)
+    edges = np.flatnonzero(np.diff(_SPACE[raw], prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    hashes = np.empty(len(starts), np.uint64)
+    i = 0
+    while i < len(starts):
+        # Words that start within one stretch; a longer word is hashed on its own.
+        j = int(np.searchsorted(starts, starts[i] + HASHED_AT_ONCE))
+        low, long = starts[i], np.flatnonzero(ends[i:j] - starts[i:j] > HASHED_AT_ONCE)
+        high = min(ends[j - 1], low + 2 * HASHED_AT_ONCE)
+        sums = np.zeros(high - low + 1, np.uint64)
+        np.cumsum(_BYTES[raw[low:high]] * _POWERS[:high - low], out=sums[1:])
+        hashes[i:j] = (sums[np.minimum(ends[i:j], high) - low] - sums[starts[i:j] - low]) * _INVERSES[starts[i:j] - low]
+        for k in long + i:
+            hashes[k] = xxhash.xxh64_intdigest(data[starts[k]:ends[k]])
+        i = j
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= np.uint64(0xD6E8FEB86659FD93)
+    return starts, ends, hashes ^ hashes >> np.uint64(32)
 
 
 def run_hashes(words: np.ndarray, n: int) -> np.ndarray:
-    """A hash of every ``n`` consecutive word hashes."""
-    out = np.zeros(max(0, len(words) - n + 1), np.uint64)
-    for i in range(n):
-        out = out * np.uint64(0x9E3779B97F4A7C15) + words[i:i + len(out)]
+    """A hash of every ``n`` consecutive word hashes, from the hashes of runs half as long."""
+    if len(words) < n:
+        return np.zeros(0, np.uint64)
+
+    def joined(step: int) -> np.ndarray:
+        out = runs[:len(runs) - step] * np.uint64(0x9E3779B97F4A7C15)
+        out += runs[step:]
         out ^= out >> np.uint64(29)
-    return out
+        return out
+
+    runs, width = words, 1
+    while 2 * width <= n:
+        runs, width = joined(width), 2 * width
+    return joined(n - width) if n > width else runs
 
 
 def smallest_of(values: np.ndarray, n: int) -> np.ndarray:
@@ -108,18 +139,17 @@ def _edges(*columns: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(changed) + 1, [n]]) if n else np.zeros(1, np.int64)
 
 
-def pack_runs(texts: Sequence[bytes | None], keys: Sequence[bytes], hashes: WordHashes, window: int, buckets: int,
+def pack_runs(texts: Sequence[bytes | None], keys: Sequence[bytes], window: int, buckets: int,
               common: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
     """``(bucket, runs, packed words)`` for all windows of a batch of texts."""
-    split = [(t or b"").split() for t in texts]
-    words = [w for ws in split for w in ws]
-    sizes = np.fromiter(map(len, split), np.int64, len(split))
-    first = np.cumsum(sizes) - sizes
-    text_of = np.repeat(np.arange(len(split)), sizes)
-    if len(words) < window:
+    data = b" ".join(t or b"" for t in texts)
+    word_starts, word_ends, codes = word_hashes(data)
+    if len(codes) < window:
         return
-    codes = hashes.of(words)
-    starts = np.flatnonzero(text_of[window - 1:] == text_of[:len(words) - window + 1])
+    sizes = np.fromiter((len(t or b"") + 1 for t in texts), np.int64, len(texts))
+    text_of = np.searchsorted(np.cumsum(sizes), word_starts, side="right")
+    first = np.searchsorted(text_of, np.arange(len(texts)))
+    starts = np.flatnonzero(text_of[window - 1:] == text_of[:len(codes) - window + 1])
     seeds = run_hashes(codes, SEED_WORDS)
     seeds = np.where(np.isin(seeds, common), seeds | _LATE, seeds & ~_LATE) if len(common) else seeds & ~_LATE
     minimiser = smallest_of(seeds, window - SEED_WORDS + 1)[starts]
@@ -136,10 +166,12 @@ def pack_runs(texts: Sequence[bytes | None], keys: Sequence[bytes], hashes: Word
     bucket = ((minimiser[begin] * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(32)) % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
     cuts = _edges(bucket[order])
-    squeeze = zstandard.ZstdCompressor(level=3)
+    low, high = word_starts[at].tolist(), word_ends[at + count + window - 2].tolist()
+    sent = (kind[begin] < 2).tolist()
+    squeeze = zstandard.ZstdCompressor(level=1)
     for i, j in zip(cuts[:-1], cuts[1:]):
         part = order[i:j]
-        strings = [b" ".join(words[at[k]:at[k] + count[k] + window - 1]) for k in part if kind[begin[k]] < 2]
+        strings = [data[low[k]:high[k]] for k in part.tolist() if sent[k]]
         yield int(bucket[part[0]]), runs[part].tobytes(), squeeze.compress(b" ".join(strings))
 
 
@@ -182,7 +214,7 @@ def bucket_passages(batches: Iterator[pa.RecordBatch], window: int, most: int) -
 
     At most about ``most`` bytes are held at a time.
     """
-    hashes, unpack = WordHashes(), zstandard.ZstdDecompressor()
+    unpack = zstandard.ZstdDecompressor()
     held, size, fits = [], 0, True
 
     def hashed() -> Iterator[pa.RecordBatch]:
@@ -196,7 +228,7 @@ def bucket_passages(batches: Iterator[pa.RecordBatch], window: int, most: int) -
 
     for batch in batches:
         for r, w in zip(batch.column("runs"), batch.column("words")):
-            held.append((np.frombuffer(r.as_buffer(), RUN), hashes.of(unpack.decompress(w.as_buffer()).split())))
+            held.append((np.frombuffer(r.as_buffer(), RUN), word_hashes(unpack.decompress(w.as_buffer()))[2]))
             size += sum(x.nbytes for x in held[-1])
             if size > most:
                 yield from hashed()
@@ -213,8 +245,7 @@ def common_seeds(docs: DataFrame, text: str, rows: int) -> np.ndarray:
     sample = docs.sample(min(1.0, SAMPLE_ROWS / max(1, rows)), seed=11)
 
     def seeds(texts):
-        hashes = WordHashes()
-        return [[np.unique(run_hashes(hashes.of((t or b"").split()), SEED_WORDS)).view(np.int64) for t in texts]]
+        return [[np.unique(run_hashes(word_hashes(t or b"")[2], SEED_WORDS)).view(np.int64) for t in texts]]
 
     found = map_texts(sample, seeds, [T.StructField("seeds", T.ArrayType(T.LongType()))], text)
     counts = found.select(F.explode("seeds").alias("seed")).groupBy("seed").count()
@@ -232,9 +263,8 @@ def repeated_passages(docs: DataFrame, window: int = 35, text: str = "text") ->
     most = LARGEST_BUCKET * BUCKET_BYTES
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for chunk in text_chunks(batches):
-            rows = pack_runs(chunk.column(TEXT).to_pylist(), chunk.column("key").to_pylist(), hashes, window, buckets, common)
+            rows = pack_runs(chunk.column(TEXT).to_pylist(), chunk.column("key").to_pylist(), window, buckets, common)
             for row in rows:
                 yield pa.RecordBatch.from_arrays([pa.array([x]) for x in row], ["bucket", "runs", "words"])
 

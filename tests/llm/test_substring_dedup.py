@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from tessera.llm import substring_dedup
-from tessera.llm.substring_dedup import WordHashes, bucket_passages, common_seeds, pack_runs, remove_repeated_passages, run_hashes, smallest_of
+from tessera.llm.substring_dedup import bucket_passages, common_seeds, pack_runs, remove_repeated_passages, run_hashes, smallest_of, word_hashes
 
 
 def slow_removal(texts, window):
@@ -29,6 +29,17 @@ def test_smallest_of():
         assert smallest_of(values, n).tolist() == [values[i:i + n].min() for i in range(61 - n)]
 
 
+@pytest.mark.parametrize("at_once", [1 << 17, 8])
+def test_word_hashes(monkeypatch, at_once):
+    monkeypatch.setattr(substring_dedup, "HASHED_AT_ONCE", at_once)
+    data = b"  a b\tab ba a\n" + b"long" * 90_000 + b" \x0b\x0c\r b \x00 \x00\x00 " + " é ß\u00a0x ".encode() + b"ab " * 3000 + b"a" * 20 + b" end"
+    starts, ends, hashes = word_hashes(data)
+    words = [data[i:j] for i, j in zip(starts, ends)]
+    assert words == data.split()
+    assert len(set(hashes.tolist())) == len(set(words)) == len(set(zip(words, hashes.tolist())))
+    assert all(len(x) == 0 for x in (*word_hashes(b""), *word_hashes(b" \n")))
+
+
 def corpus():
     rng = random.Random(5)
     fresh = lambda n: [f"w{rng.randrange(400)}" for _ in range(n)]
@@ -65,7 +76,7 @@ def test_common_runs_are_found_in_all_partitions(spark, monkeypatch):
     monkeypatch.setattr(substring_dedup, "SAMPLE_ROWS", 100)
     rows = spark.range(0, 8000, 1, 8)
     docs = rows.selectExpr("concat_ws(' ', id, -id, id * 7, if(id < 4000, string(id * 11), 'all rights reserved here')) AS text")
-    seeds = run_hashes(WordHashes().of(b"all rights reserved here".split()), substring_dedup.SEED_WORDS)
+    seeds = run_hashes(word_hashes(b"all rights reserved here")[2], substring_dedup.SEED_WORDS)
     assert set(seeds.tolist()) <= set(common_seeds(docs, "text", 8000).tolist())
 
 
@@ -84,7 +95,7 @@ def test_large_buckets_are_not_held_whole():
         for i in range(50):
             taken.append(i)
             text = " ".join(f"{i}-{k}" for k in range(200)).encode()
-            rows = list(pack_runs([text], [b"%012d" % i], WordHashes(), 10, 1, np.zeros(0, np.uint64)))
+            rows = list(pack_runs([text], [b"%012d" % i], 10, 1, np.zeros(0, np.uint64)))
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["bucket", "runs", "words"])
 
     next(bucket_passages(batches(), 10, 10_000))
