@@ -26,7 +26,9 @@ from collections import defaultdict, deque
 from collections.abc import Mapping, Sequence
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,9 +52,9 @@ _LETTERS = re.compile(rb"(?:[A-Za-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
 class WordTokenizer:
     """Token ids of texts, for tokenizers that drop white space.
 
-    Words met before are looked up; at most about ``CACHED_WORDS`` are kept from
-    one batch to the next.  Where the tokenizer folds case and splits final
-    punctuation off (checked on a probe), a new word takes the ids of its
+    Each distinct word of a batch is encoded once, and about ``CACHED_WORDS`` stay
+    known for later batches.  Where the tokenizer folds case and splits final
+    punctuation off (checked on a probe), a word takes the ids of its
     lower-case stem, and stems of Western letters go straight to its model.
     """
 
@@ -62,8 +64,7 @@ class WordTokenizer:
         self._library = Tokenizer.from_str(spec)
         self._library.no_truncation()
         self._library.no_padding()
-        self._words: dict[bytes, bytes] = {}
-        self._stems_met: dict[bytes, bytes] = {}
+        self._known: dict[bytes, bytes] = {}
         self._symbols = {b: symbol for symbol, b in byte_symbols().items()}
         stem, stop, comma, both = self._encode_words(["abß".encode(), b".", b",", "aBß.".encode()])
         self._marks = {b".": stop, b",": comma}
@@ -82,26 +83,43 @@ class WordTokenizer:
             ids += [_packed(e.ids) for e in self._library.encode_batch_fast(part, add_special_tokens=False)]
         return ids
 
-    def encode(self, texts: Sequence[bytes | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        split = [(t or b"").split() for t in texts]
-        if len(self._words) > CACHED_WORDS:
-            self._words = {}
-        if len(self._stems_met) > CACHED_WORDS:
-            self._stems_met = {}
-        words, stems, marks, others = self._words, self._stems_met, self._marks, []
-        for word in set().union(*split).difference(words):
-            stem = word[:-1] if word[-1:] in marks else word
+    def _word_ids(self, distinct: Sequence[bytes]) -> list[bytes]:
+        if len(self._known) > CACHED_WORDS:
+            self._known = {}
+        known, marks, ids, others = self._known, self._marks, [], []
+        for i, word in enumerate(distinct):
+            mark = marks.get(word[-1:], b"")
+            stem = word[:-1] if mark else word
             if self._stems and (stem.isalpha() or _LETTERS.fullmatch(stem)):
-                lower = stem.lower()
-                ids = stems.get(lower)
-                if ids is None:
-                    ids = stems[lower] = self._model_ids(lower)
-                words[word] = ids if stem is word else ids + marks[word[-1:]]
+                stem = stem.lower()
+                found = known.get(stem)
+                if found is None:
+                    found = known[stem] = self._model_ids(stem)
+                ids.append(found + mark)
             else:
-                others.append(word)
-        words.update(zip(others, self._encode_words(others)))
-        return [b"".join(map(words.__getitem__, ws)) for ws in split]
+                ids.append(known.get(word, b""))
+                if word and not ids[-1]:
+                    others.append(i)
+        for i, found in zip(others, self._encode_words([distinct[i] for i in others])):
+            ids[i] = known[distinct[i]] = found
+        return ids
+
+    def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
+        """Ids of each text (UTF-8 bytes) and the end token, as little-endian unsigned 32-bit integers."""
+        words = pc.ascii_split_whitespace(pc.fill_null(texts, b"").view(pa.string()))
+        met = words.flatten().dictionary_encode()
+        ids = self._word_ids(met.dictionary.view(pa.binary()).to_pylist())
+        table, sizes = np.frombuffer(b"".join(ids), "<u4"), np.fromiter(map(len, ids), np.int64, len(ids)) // ID_BYTES
+        number = met.indices.to_numpy()
+        n = sizes[number]
+        ends = np.cumsum(n)
+        # Each word's ids are copied from the table of distinct words.
+        places = np.repeat((np.cumsum(sizes) - sizes)[number] - (ends - n), n) + np.arange(ends[-1] if len(ends) else 0)
+        limits = words.offsets.to_numpy() - words.offsets[0].as_py()
+        text_ends = np.concatenate([[0], ends])[limits[1:]]
+        flat = np.insert(table[places], text_ends, end_id)
+        offsets = np.concatenate([[0], text_ends + np.arange(1, len(texts) + 1)]) * ID_BYTES
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(flat)])
 
 
 def _packed(ids: Sequence[int]) -> bytes:
@@ -166,19 +184,18 @@ def tokenise(docs: DataFrame, spec: str, end_id: int, text: str, source: str, ca
     schema = T.StructType([docs.schema[c] for c in carry] + [
         T.StructField("source", docs.schema[source].dataType), T.StructField("ids", T.BinaryType()),
         T.StructField("tokens", T.LongType()), T.StructField("part", T.IntegerType()), T.StructField("before", T.LongType())])
-    end = end_id.to_bytes(ID_BYTES, "little")
 
     def run(batches):
         part, queued = TaskContext.get().partitionId(), defaultdict(int)
         for chunk in text_chunks(batches, BATCH_BYTES):
-            ids = [i + end for i in word_tokenizer(spec).encode(chunk.column(TEXT).to_pylist())]
-            tokens = [len(i) // ID_BYTES for i in ids]
+            ids = word_tokenizer(spec).encode(chunk.column(TEXT), end_id)
+            tokens = (pc.binary_length(ids).to_numpy() // ID_BYTES).tolist()
             before = []
             for s, n in zip(chunk.column("__source").to_pylist(), tokens):
                 before.append(queued[s])
                 queued[s] += n
             yield pa.RecordBatch.from_arrays(
-                [*(chunk.column(c) for c in carry), chunk.column("__source"), pa.array(ids, pa.binary()),
+                [*(chunk.column(c) for c in carry), chunk.column("__source"), ids,
                  pa.array(tokens, pa.int64()), pa.array([part] * len(ids), pa.int32()), pa.array(before, pa.int64())], schema.names)
 
     columns = [quoted(c) for c in carry] + [quoted(source).alias("__source"), quoted(text).cast("binary").alias(TEXT)]

@@ -3,6 +3,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -62,5 +63,8 @@ def test_words_match_library():
     spec = tokenizer_spec("word_bpe_49k.json")
     library = Tokenizer.from_str(spec)
     texts = ["Hello, WORLD. it's a.b. x,, é. Été, <|ENDOFTEXT|> <|endoftext|>.", "ΣΑΣ, naïve. İx é. A1. 'S", ""]
-    got = WordTokenizer(spec).encode([t.encode() for t in texts])
-    assert [np.frombuffer(g, "<u4").tolist() for g in got] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    tokenizer, batch = WordTokenizer(spec), pa.array([None, *(t.encode() for t in texts), b" \n"], pa.binary())
+    for got in (tokenizer.encode(batch, 2), tokenizer.encode(batch, 2), tokenizer.encode(batch.slice(1), 2)):
+        want = [library.encode(t, add_special_tokens=False).ids + [2] for t in ["", *texts, ""]]
+        assert [np.frombuffer(g, "<u4").tolist() for g in got.to_pylist()] == want[-len(got):]
+    assert len(tokenizer.encode(batch.slice(0, 0), 2)) == 0
