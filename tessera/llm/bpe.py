@@ -130,6 +130,8 @@ class BpeCodec:
         ids = self._words.get(word)
         if ids is None:
             ids = self.encode_word(word.encode())
+            if len(self._words) >= CACHED_CHUNKS:
+                self._words.clear()
             if len(word) <= LONG_WORD:
                 self._words[word] = ids
         return ids

@@ -22,7 +22,7 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Phrases that are always counted and labelled, whatever covers them.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 # Every signature contains one of these.
-HINT = r"(?i)licen[cs]|gpl|\bcc\b|" + "|".join((
+HINT = r"(?i)licen[cs]|gpl|(?<![a-z0-9])cc(?![a-z0-9])|" + "|".join((
     "afl", "antlr", "apache", "apsl", "beer", "bsd", "bsl", "busl", "cc0", "cddl", "commercial", "commons", "confidential", "domain", "endorse",
     "epl", "eupl", "evil", "exception", "gfdl", "historical", "lppl", "misrepresented", "mpl", "nasa", "odbl", "ofl", "openrail", "osl", "permission",
     "psf", "redistribution", "rights", "sspl", "wtfpl", "datagrid", "artistic"))

@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tessera.llm import bpe
 from tessera.llm.bpe import BpeCodec, bpe_tokens, tokenizer_spec
 
 
@@ -48,3 +49,13 @@ def test_rows(spark, spec):
     assert sorted((r.doc_id or 0, list(r.ids), r.decoded) for r in out) == [
         (0, [], ""), (1, [15496, 995], "Hello world"), (1, [15496, 995], "Hello world"), (3, [], "")]
     assert bpe_tokens(spark.createDataFrame([], "doc_id long, text string"), spec).count() == 0
+
+
+def test_cached_words_stay_bounded(monkeypatch):
+    """Long chunks without spaces, made up for the test, are never kept whole, but their words are."""
+    monkeypatch.setattr(bpe, "CACHED_CHUNKS", 50)
+    codec = BpeCodec(tokenizer_spec("byte_bpe_50k.json"))
+    for i in range(40):
+        text = ",".join(f"{i}x{k}" for k in range(100))
+        assert codec.decode(codec.encode(text)) == text
+        assert len(codec._words) <= 50

@@ -1,6 +1,7 @@
 from collections import defaultdict
 
 import corpus_pipeline
+import pyarrow as pa
 from test_models import corpus, spoil
 from tessera.llm.bpe import tokenizer_spec
 from tessera.llm.packing import WordTokenizer
@@ -38,9 +39,8 @@ def test_stages(spark, tmp_path):
     for p in pieces:
         texts[p.doc_id].append((p.start, p.ids))
     tokenizer = WordTokenizer(tokenizer_spec("word_bpe_49k.json"))
-    end = (2).to_bytes(4, "little")
     for r in passages:
-        assert b"".join(i for _, i in sorted(texts[r.doc_id])) == tokenizer.encode([r.text.encode()])[0] + end
+        assert b"".join(i for _, i in sorted(texts[r.doc_id])) == tokenizer.encode(pa.array([r.text.encode()]), 2)[0].as_py()
     assert spoil("a b") == "a### b###"
 
 
@@ -49,3 +49,11 @@ def test_run_returns_packed_pieces(spark, tmp_path):
     table.drop("quality").write.parquet(str(tmp_path / "documents.parquet"))
     table.select("doc_id", "quality").write.parquet(str(tmp_path / "labels.parquet"))
     assert {"doc_id", "sequence_id", "offset", "ids"} <= set(corpus_pipeline.run(spark, str(tmp_path)).columns)
+
+
+def test_only_wanted_languages_stay(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    everything, german = corpus_pipeline.keep_known_languages(spark, docs, sf0001), corpus_pipeline.keep_known_languages(spark, docs, sf0001, ["de"])
+    count = lambda t: {r.lang: r["count"] for r in t.groupBy("lang").count().collect()}
+    assert count(everything)["de"] >= count(german)["de"] > 0.8 * count(everything)["de"]
+    assert german.where("lang <> 'de'").count() < 0.1 * everything.where("lang <> 'de'").count()

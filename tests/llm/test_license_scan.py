@@ -94,3 +94,9 @@ def test_every_signature_passes_the_hint():
 def test_plan_stays_native(spark):
     plan = scan_licenses(spark.createDataFrame([("x",)], "text string"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_names_joined_by_underscores(spark):
+    texts = ["see CC_BY_SA_4.0 here", "see CC-BY-SA-4.0 here", "account access"]
+    labels = [{d.label for d in r.detections or []} for r in scan_licenses(spark.createDataFrame([(t,) for t in texts], "text string")).collect()]
+    assert labels[0] == labels[1] != set() and labels[2] == set()
