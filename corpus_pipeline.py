@@ -8,6 +8,9 @@ the documents.  ``tables_dir`` holds the ``labels`` that the quality model learn
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,10 +35,16 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     return score_quality(_rows(docs), model, carry=["row"]).where(F.col("score") >= GOOD).select("row.*")
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in one of the languages that the labelled documents are in; texts without a letter go."""
+def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str, languages: Collection[str] | None = None) -> DataFrame:
+    """Documents predicted to be in one of ``languages``, by default in any that the labelled documents are in.
+
+    Texts without a letter, null texts among them, always go.
+    """
     found = identify_languages(_rows(docs), train_language_model(docs), carry=["row"])
-    return found.where(F.col("lang_pred") != UNKNOWN).select("row.*")
+    wanted = F.col("lang_pred") != UNKNOWN
+    if languages is not None:
+        wanted &= F.col("lang_pred").isin(*languages)
+    return found.where(wanted).select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -71,10 +80,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``tables_dir``."""
+def run(spark: SparkSession, tables_dir: str, languages: Collection[str] | None = None) -> DataFrame:
+    """Apply all stages to the documents in ``tables_dir``; ``languages`` names those to keep, by default all known ones."""
     table = read_documents(spark, tables_dir)
     for _, stage in STAGES:
+        if stage is keep_known_languages:
+            stage = partial(stage, languages=languages)
         path = new_work_dir(spark, "corpus")
         stage(spark, table, tables_dir).write.parquet(path)
         table = spark.read.parquet(path)
