@@ -19,9 +19,11 @@ from tessera.functions.temporal import epoch_seconds_year
 from tessera.functions.text import escape_lines, split_text, unescape_lines
 from tessera.operators.aggregate import collect_by
 from tessera.operators.aggregate import null_counts as column_null_counts
+from tessera.operators.layout import freeze
 from tessera.operators.relational import fill_rounded_mean, semi_join, subtract_seen
 from tessera.operators.sampling import hash_split
 from tessera.operators.timeline import totals_before
+from tessera.operators.together import counts_together
 from tessera.session import new_work_dir, unique_name
 from tessera.sources.catalog import create_delimited_table, list_tables
 from tessera.sources.files import read_split_lines, read_text
@@ -237,6 +239,24 @@ def new_ratings(ratings: DataFrame, exported: DataFrame, users: DataFrame | Sequ
     return subtract_seen(rows, exported.select(*RATING_COLUMNS))
 
 
+def liked_together(ratings: DataFrame, movies: DataFrame, min_rating: float = 3.0, n: int = 10) -> DataFrame:
+    """For every movie the ``n`` others liked most by the same people, with titles where known.
+
+    A user likes a movie with any rating of it above ``min_rating``.  The
+    similarity of two movies is the share of those who like both among those who like either.
+    """
+    likes = freeze(ratings.where(F.col("rating") > F.lit(min_rating)).select("user_id", "movie_id").distinct())
+    owners, pairs = counts_together(likes, "user_id", "movie_id")
+    fans = lambda key, name: owners.select(F.col("movie_id").alias(key), F.col("owners").alias(name))
+    scored = pairs.join(fans("movie_id", "fans"), "movie_id").join(fans("other", "other_fans"), "other").withColumn(
+        "similarity", F.col("both") / (F.col("fans") + F.col("other_fans") - F.col("both")))
+    order = Window.partitionBy("movie_id").orderBy(F.desc("similarity"), "other")
+    top = scored.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= F.lit(n))
+    titles = movies.select(F.col("movie_id").alias("other"), F.col("title").alias("other_title"))
+    return top.join(titles, "other", "left").select("movie_id", "rank", F.col("other").alias("other_movie_id"), "other_title",
+                                                    F.col("both").alias("both_users"), "similarity")
+
+
 def whole_seconds(col: str) -> Column:
     """Epoch seconds of a text of digits; null for any other text and for numbers beyond BIGINT."""
     return F.when(F.col(col).rlike(r"\A[0-9]+\z"), F.col(col).try_cast("bigint"))
@@ -403,6 +423,10 @@ def known_before_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return known_before(_dedup(spark, tables_dir))
 
 
+def liked_together_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return liked_together(read_table(spark, tables_dir, "movie_ratings"), read_table(spark, tables_dir, "movies"))
+
+
 def active_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_dir(spark, "active_users")
     store_active_users(read_table(spark, tables_dir, "movie_ratings"), path)
@@ -525,3 +549,12 @@ WITH r AS (
   WHERE regexp_full_match(rated_at, '[0-9]+') AND TRY_CAST(rated_at AS BIGINT) < 253402300800)
 SELECT month AS period, COUNT(DISTINCT user_id) AS active_users FROM r GROUP BY month
 UNION ALL SELECT month[:4], COUNT(DISTINCT user_id) FROM r GROUP BY month[:4]"""
+
+LIKED_TOGETHER_SQL = """
+WITH likes AS (SELECT DISTINCT user_id, movie_id FROM movie_ratings WHERE rating > 3),
+fans AS (SELECT movie_id, COUNT(*) AS n FROM likes GROUP BY movie_id),
+pairs AS (SELECT a.movie_id, b.movie_id AS other, COUNT(*) AS both_users FROM likes a JOIN likes b USING (user_id)
+          WHERE a.movie_id <> b.movie_id GROUP BY ALL),
+scored AS (SELECT p.*, both_users / (f.n + g.n - both_users) AS similarity FROM pairs p JOIN fans f USING (movie_id) JOIN fans g ON g.movie_id = other),
+ranked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY movie_id ORDER BY similarity DESC, other) AS rank FROM scored)
+SELECT r.movie_id, rank, other, title, both_users, similarity FROM ranked r LEFT JOIN movies m ON m.movie_id = other WHERE rank <= 10"""

@@ -142,3 +142,25 @@ def test_subtract_seen_gives_the_rows_of_a_plain_join(spark, bits):
     got, want = subtract_seen(a, b, bits), subtract_rows(a, b)
     assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0 and got.count() == 1200
     assert subtract_seen(a, b.limit(0)).count() == 2000
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_liked_together(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    assert_same_rows(ratings.liked_together_job(spark, path), duck(path), ratings.LIKED_TOGETHER_SQL)
+
+
+@pytest.mark.parametrize("block,at_once", [(1000, 1 << 22), (3, 5)])
+def test_counts_together(spark, monkeypatch, block, at_once):
+    """Owners with many items are cut into parts, and no pair is lost or counted twice."""
+    from tessera.operators import together
+
+    monkeypatch.setattr(together, "PAIRS_AT_ONCE", at_once)
+    rows = sorted({(i % 7, (i * i) % (3 + 5 * (i % 7)) + (1 << 40)) for i in range(400)})
+    _, pairs = together.counts_together(spark.createDataFrame(rows, "o int, i long"), "o", "i", block)
+    want = {}
+    for o, i in rows:
+        for p, j in rows:
+            if o == p and i != j:
+                want[i, j] = want.get((i, j), 0) + 1
+    assert {(r.i, r.other): r.both for r in pairs.collect()} == want
