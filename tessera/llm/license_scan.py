@@ -49,27 +49,36 @@ def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def _running(values: str, combine: str) -> str:
+    """SQL for what ``combine`` makes of each element of an array and all before it, in steps that double the distance.
+
+    ``combine`` has places for two values, and must not mind their order or grouping.
+    """
+    both = combine.format("x", "s[j - shiftleft(1, step)]")
+    return _let("v", values, f"aggregate(sequence(0, length(bin(size(v))) - 1), v, (s, step) -> "
+                             f"transform(s, (x, j) -> if(j >= shiftleft(1, step), {both}, x)))")
+
+
 def _places(signatures: str) -> str:
     """SQL for all places where a rule matches the array ``w`` of words, in order; longer and stronger ones first."""
     spaces = lambda s: f"(length({s}) - length(replace({s}, ' ', '')))"
-    place = "'first', a.at + {0}, 'until', -(a.at + {0} + {1} + 1), 'rank', -r.priority, 'label', r.label, 'base', r.base".format(
-        spaces("m.gaps[i]"), spaces("m.hits[i]"))
     kind = "array<struct<first:int,until:int,rank:int,label:string,base:boolean>>"
-    walk = (f"aggregate(slice(sequence(0, size(m.hits)), 1, size(m.hits)), named_struct('at', -1, 'out', cast(array() as {kind})), "
-            f"(a, i) -> named_struct('at', a.at + {spaces('m.gaps[i]')} + {spaces('m.hits[i]')}, "
-            f"'out', concat(a.out, cast(array(named_struct({place})) as {kind}))), a -> a.out)")
+    # A match's last word is numbered by the spaces up to its end.
+    ends = _running(f"transform(m.hits, (hit, i) -> {spaces('m.gaps[i]')} + {spaces('hit')})", "{0} + {1}")
+    place = (f"named_struct('first', ends[i] - 1 - {spaces('hit')}, 'until', -ends[i], 'rank', -r.priority, 'label', r.label, 'base', r.base)")
+    walk = _let("ends", ends, f"cast(transform(m.hits, (hit, i) -> {place}) as {kind})")
     per_rule = _let("m", "named_struct('hits', regexp_extract_all(t, r.pattern, 0), 'gaps', split(t, r.pattern, -1))", walk)
     rules = _let("known", _rules(signatures), "flatten(transform(array_intersect(w, map_keys(known)), k -> known[k]))")
     return _let("t", "concat(' ', array_join(w, ' '), ' ')", f"array_sort(flatten(transform({rules}, r -> {per_rule})))")
 
 
 # Keeps places that no earlier place of the same or a higher priority covers.  Places are sorted by first word, longest first.
-_UNCOVERED = """aggregate(places, named_struct('e1', 0, 'e2', 0, 'e3', 0, 'out', cast(array() as array<struct<label:string,priority:int,first:int,until:int>>)),
-  (a, p) -> named_struct(
-    'e1', greatest(a.e1, -p.until), 'e2', if(p.rank <= -2, greatest(a.e2, -p.until), a.e2), 'e3', if(p.rank = -3, greatest(a.e3, -p.until), a.e3),
-    'out', if(-p.until <= case p.rank when -1 then a.e1 when -2 then a.e2 else a.e3 end, a.out,
-      concat(a.out, cast(array(named_struct('label', p.label, 'priority', -p.rank, 'first', p.first, 'until', -p.until)) as array<struct<label:string,priority:int,first:int,until:int>>)))),
-  a -> a.out)"""
+_UNCOVERED = _let(
+    "reach", _running("transform(places, p -> named_struct('e1', -p.until, 'e2', if(p.rank <= -2, -p.until, 0), 'e3', if(p.rank = -3, -p.until, 0)))",
+                      "named_struct('e1', greatest({0}.e1, {1}.e1), 'e2', greatest({0}.e2, {1}.e2), 'e3', greatest({0}.e3, {1}.e3))"),
+    """transform(
+        filter(places, (p, i) -> i = 0 or -p.until > case p.rank when -1 then reach[i - 1].e1 when -2 then reach[i - 1].e2 else reach[i - 1].e3 end),
+        p -> named_struct('label', p.label, 'priority', -p.rank, 'first', p.first, 'until', -p.until))""")
 
 
 def scan_licenses(docs: DataFrame, text: str = "text", signatures: str = SIGNATURES) -> DataFrame:

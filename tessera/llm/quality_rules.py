@@ -19,6 +19,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +35,15 @@ _LOWER = bytes(range(97, 123))
 _LETTER = re.compile(rb"[A-Za-z\x80-\xff]")
 
 
+# Odd factors that mix the hashes of five words into one.
+_MIX = (1, 0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F)
+
+
+def _numbered(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """One number for each pair of numbers below 2**31, the same for equal pairs only."""
+    return pd.factorize(a << 31 | b)[0]
+
+
 class TextView:
     """Figures of one text (UTF-8 bytes), each computed once, when first asked for.
 
@@ -71,18 +82,19 @@ class TextView:
     @cached_property
     def n_repeat_words(self) -> int:
         """Words inside five-word windows that the text holds twice or more."""
-        w = self.words
-        windows = list(zip(w, w[1:], w[2:], w[3:], w[4:]))
-        distinct = len(set(windows))
-        if distinct == len(windows):
+        if self.n_words < 6:
+            return 0
+        hashed = np.fromiter(map(hash, self.words), np.int64, self.n_words)
+        mixed = sum(hashed[i:len(hashed) - 4 + i] * m for i, m in enumerate(_MIX))
+        mixed.sort()
+        if (mixed[1:] != mixed[:-1]).all():  # equal windows have equal sums
             return 0
-        counts = Counter(windows)
-        covered = end = 0
-        for i, window in enumerate(windows):
-            if counts[window] > 1:
-                covered += i + 5 - max(i, end)
-                end = i + 5
-        return covered
+        known: dict[bytes, int] = {}
+        one = np.fromiter((known.setdefault(w, len(known)) for w in self.words), np.int64, self.n_words)
+        two = _numbered(one[:-1], one[1:])
+        five = _numbered(_numbered(two[:-2], two[2:])[:-1], one[4:])
+        repeated = np.flatnonzero(np.bincount(five)[five] > 1)
+        return int(np.minimum(np.diff(repeated, append=self.n_words), 5).sum())
 
     @cached_property
     def n_upper(self) -> int:
@@ -232,4 +244,4 @@ def quality_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = apply_quality_rules(read_documents(spark, tables_dir), measures=measures)
     return judged.select("doc_id", *measures,
                          ((F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
-                         .alias("base_failed"), "kept", "failed_rule")
+                         .alias("base_failed"), "kept")

@@ -48,11 +48,12 @@ def quantise(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
 def linked(a: tuple, b: tuple, threshold: float) -> np.ndarray:
     """Which rows of ``a`` and ``b`` (results of :func:`quantise`) have a cosine of ``threshold`` or more."""
     (unit_a, codes_a, scale_a, off_a), (unit_b, codes_b, scale_b, off_b) = a, b
-    # |x.y - x'.y'| <= |x - x'| |y| + |x'| |y - y'|, with |x'| <= 1 + |x - x'|; the last term covers float32 rounding.
+    # |x.y - x'.y'| <= |x - x'| |y| + |x'| |y - y'|, with |x'| <= 1 + |x - x'|.  A float32 sum of n products
+    # is off by at most about n rounding steps of 2^-24; scaling adds a few more.
     product = codes_a.astype(np.float32) @ codes_b.astype(np.float32).T
     product *= scale_b.astype(np.float32)
     product *= scale_a.astype(np.float32)[:, None]
-    slack = 1e-5
+    slack = 1.1 * (codes_a.shape[1] + 8) * 2.0 ** -24
     most = off_a.max(initial=0) + (1 + off_a.max(initial=0)) * off_b.max(initial=0) + slack
     rows, columns = np.nonzero(product >= threshold - most)
     cosine = product[rows, columns].astype(np.float64)

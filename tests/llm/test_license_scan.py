@@ -100,3 +100,9 @@ def test_names_joined_by_underscores(spark):
     texts = ["see CC_BY_SA_4.0 here", "see CC-BY-SA-4.0 here", "account access"]
     labels = [{d.label for d in r.detections or []} for r in scan_licenses(spark.createDataFrame([(t,) for t in texts], "text string")).collect()]
     assert labels[0] == labels[1] != set() and labels[2] == set()
+
+
+def test_very_many_places(spark):
+    found = scan_licenses(spark.createDataFrame([("MIT license, " * 50_000,)], "text string"))
+    row = found.selectExpr("size(phrases) n", "size(detections) d", "phrases[49999].first at", "detections[49999].until until").first()
+    assert tuple(row) == (50_000, 50_000, 99_998, 100_000)
