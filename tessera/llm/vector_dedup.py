@@ -4,7 +4,8 @@ Vectors are scaled to unit length and rounded to 8-bit integers.  How far a
 rounded vector lies from its original is known exactly, so each quantised
 product gives a lower and an upper bound of the cosine.  Pairs whose bounds lie
 on one side of the threshold are decided; the others are computed again in
-double precision.
+double precision.  Only the codes travel to every tile; whole vectors are
+fetched for those in undecided pairs.
 
 Equal vectors are merged first and counted.  The rest are cut into tiles, and
 every pair of tiles is one unit of work that reports, per vector, its number of
@@ -22,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,8 @@ from tessera.operators.relational import quoted
 TILE_ROWS = 4096
 ROWS_AT_ONCE = 512
 LEVELS = 127
+# Numbers multiplied at once when pairs are computed in double precision.
+PAIR_NUMBERS = 8_000_000
 
 
 def quantise(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -45,9 +49,12 @@ def quantise(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     return unit, codes, scale, np.sqrt(np.einsum("ij,ij->i", rest, rest))
 
 
-def linked(a: tuple, b: tuple, threshold: float) -> np.ndarray:
-    """Which rows of ``a`` and ``b`` (results of :func:`quantise`) have a cosine of ``threshold`` or more."""
-    (unit_a, codes_a, scale_a, off_a), (unit_b, codes_b, scale_b, off_b) = a, b
+def bounded_links(a: tuple, b: tuple, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows of ``a`` and ``b`` surely have a cosine of ``threshold`` or more, and which may have.
+
+    Both are the codes, scales and rounding lengths of :func:`quantise`.
+    """
+    (codes_a, scale_a, off_a), (codes_b, scale_b, off_b) = a, b
     # |x.y - x'.y'| <= |x - x'| |y| + |x'| |y - y'|, with |x'| <= 1 + |x - x'|.  A float32 sum of n products
     # is off by at most about n rounding steps of 2^-24; scaling adds a few more.
     product = codes_a.astype(np.float32) @ codes_b.astype(np.float32).T
@@ -59,22 +66,26 @@ def linked(a: tuple, b: tuple, threshold: float) -> np.ndarray:
     cosine = product[rows, columns].astype(np.float64)
     bound = off_a[rows] + (1 + off_a[rows]) * off_b[columns] + slack
     sure = cosine - bound >= threshold
-    open_ = np.flatnonzero(~sure & (cosine + bound >= threshold))
-    for i in range(0, len(open_), 100_000):
-        part = open_[i:i + 100_000]
-        sure[part] = np.einsum("ij,ij->i", unit_a[rows[part]], unit_b[columns[part]]) >= threshold
-    out = np.zeros(product.shape, bool)
-    out[rows[sure], columns[sure]] = True
-    return out
-
-
-def compare_tiles(a: dict, b: dict, same: bool, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Nodes of two tiles that have links between them, with their link counts and lowest connected node."""
-    qa, qb = quantise(a["vectors"]), quantise(b["vectors"])
-    cut = range(0, len(a["nodes"]), ROWS_AT_ONCE)
-    links = np.concatenate([linked(tuple(x[i:i + ROWS_AT_ONCE] for x in qa), qb, threshold) for i in cut])
-    if same:
-        np.fill_diagonal(links, False)
+    maybe = ~sure & (cosine + bound >= threshold)
+    out = np.zeros((2, *product.shape), bool)
+    out[0, rows[sure], columns[sure]] = True
+    out[1, rows[maybe], columns[maybe]] = True
+    return out[0], out[1]
+
+
+def exact_links(a: np.ndarray, b: np.ndarray, maybe: np.ndarray, threshold: float) -> np.ndarray:
+    """Which of the pairs marked in ``maybe`` have a cosine of ``threshold`` or more in double precision."""
+    unit_a, unit_b, links = quantise(a)[0], quantise(b)[0], np.zeros(maybe.shape, bool)
+    rows, columns = np.nonzero(maybe)
+    step = max(1, PAIR_NUMBERS // unit_a.shape[1])
+    for i in range(0, len(rows), step):
+        r, c = rows[i:i + step], columns[i:i + step]
+        links[r, c] = np.einsum("ij,ij->i", unit_a[r], unit_b[c]) >= threshold
+    return links
+
+
+def summarise(links: np.ndarray, a: dict, b: dict, same: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Nodes of two tiles that have ``links`` between them, with their link counts and lowest connected node."""
     rows, columns = np.flatnonzero(links.any(1)), np.flatnonzero(links.any(0))
     links = links[np.ix_(rows, columns)]
     counts_a = links @ b["copies"][columns].astype(np.float64)
@@ -99,37 +110,80 @@ def compare_tiles(a: dict, b: dict, same: bool, threshold: float) -> tuple[np.nd
 def _tile(row: dict, side: str) -> dict:
     nodes = np.frombuffer(row[f"nodes{side}"], np.int64)
     return {"nodes": nodes, "copies": np.frombuffer(row[f"copies{side}"], np.int64),
-            "vectors": np.frombuffer(row[f"vectors{side}"], np.float64).reshape(len(nodes), -1)}
+            "codes": (np.frombuffer(row[f"codes{side}"], np.int8).reshape(len(nodes), -1),
+                      np.frombuffer(row[f"scale{side}"], np.float64), np.frombuffer(row[f"off{side}"], np.float64))}
+
+
+def _matrix(column: pa.ChunkedArray, rows: int) -> np.ndarray:
+    return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(rows, -1)
 
 
 def tile_links(vectors: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
     """``node``, ``links`` and ``lowest`` for every pair of tiles in which a node has links.
 
     ``vectors`` holds distinct ``vector`` arrays with their ``node`` number and how many ``copies`` each has.
+    A node can have two rows for a pair of tiles: one of links that the codes decide, one of the others.
     """
     tiles = max(1, -(-vectors.count() // tile_rows))
+    parts = ("nodes", "copies", "codes", "scale", "off")
 
     def pack(table: pa.Table) -> pa.Table:
-        column = lambda c, kind: np.ascontiguousarray(table.column(c).to_numpy(), kind).tobytes()
-        flat = table.column("vector").combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-        return pa.table({"tile": table.column("tile")[:1], "size": table.column("size")[:1],
-                         "nodes": pa.array([column("node", np.int64)], pa.binary()),
-                         "copies": pa.array([column("copies", np.int64)], pa.binary()), "vectors": pa.array([flat.tobytes()], pa.binary())})
+        column = lambda c: table.column(c).to_numpy().astype(np.int64)
+        made = (column("node"), column("copies"), *quantise(_matrix(table.column("vector"), table.num_rows))[1:])
+        return pa.table({"tile": table.column("tile")[:1], "size": table.column("size")[:1]}
+                        | {name: pa.array([np.ascontiguousarray(x).tobytes()], pa.binary()) for name, x in zip(parts, made)})
 
     packed = freeze(vectors.withColumn("size", F.size("vector")).withColumn("tile", F.pmod(F.xxhash64("node"), F.lit(tiles)).cast("int"))
-                    .groupBy("tile", "size").applyInArrow(pack, "tile int, size int, nodes binary, copies binary, vectors binary"))
+                    .groupBy("tile", "size").applyInArrow(pack, "tile int, size int, " + ", ".join(f"{p} binary" for p in parts)))
     left = packed.withColumn("other", F.explode(F.sequence("tile", F.lit(tiles - 1))))
-    right = packed.select(F.col("tile").alias("other"), "size", *(F.col(c).alias(c + "2") for c in ("nodes", "copies", "vectors")))
+    right = packed.select(F.col("tile").alias("other"), "size", *(F.col(c).alias(c + "2") for c in parts))
     pairs = left.join(right, ["other", "size"]).repartition(tiles * (tiles + 1) // 2, "tile", "other")
+    summary = "node long, links long, lowest long"
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
-                found = compare_tiles(_tile(row, ""), _tile(row, "2"), row["tile"] == row["other"], threshold)
-                yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in found], ["node", "links", "lowest"])
-
-    return pairs.mapInArrow(compare, "node long, links long, lowest long")
+                a, b, same = _tile(row, ""), _tile(row, "2"), row["tile"] == row["other"]
+                blocks = [bounded_links(tuple(x[k:k + ROWS_AT_ONCE] for x in a["codes"]), b["codes"], threshold)
+                          for k in range(0, len(a["nodes"]), ROWS_AT_ONCE)]
+                links, maybe = (np.concatenate(x) for x in zip(*blocks))
+                if same:  # rounding may decide a pair one way round only
+                    links = links | links.T
+                    maybe = (maybe | maybe.T) & ~links
+                    np.fill_diagonal(links, False)
+                    np.fill_diagonal(maybe, False)
+                found = [pa.array(x.astype(np.int64)) for x in summarise(links, a, b, same)]
+                empty = [pa.nulls(len(found[0]), kind) for kind in (pa.int32(), pa.int32(), pa.bool_(), pa.int32(), pa.binary())]
+                yield pa.RecordBatch.from_arrays(found + empty, names)
+                # Each vector in an undecided pair becomes a row; those of the first tile say which of the second they may link with.
+                rows, columns = np.flatnonzero(maybe.any(1)), np.flatnonzero(maybe.any(0))
+                bits = np.packbits(maybe[np.ix_(rows, columns)], axis=1)
+                for side, tile, index in ((0, a, rows), (1, b, columns)):
+                    n = len(index)
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(tile["nodes"][index]), pa.array(tile["copies"][index]), pa.nulls(n, pa.int64()),
+                        pa.array(np.full(n, row["tile"], np.int32)), pa.array(np.full(n, row["other"], np.int32)), pa.array(np.full(n, side == 1)),
+                        pa.array(np.arange(n, dtype=np.int32)), pa.array([None] * n if side else [x.tobytes() for x in bits], pa.binary())], names)
+
+    def settle(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("second", "ascending"), ("at", "ascending")])
+        cut = table.num_rows - pc.sum(table.column("second")).as_py()
+        nodes, copies = (table.column(c).to_numpy().astype(np.int64) for c in ("node", "links"))
+        vectors = _matrix(table.column("vector"), table.num_rows)
+        bits = np.frombuffer(b"".join(table.column("bits")[:cut].to_pylist()), np.uint8).reshape(cut, -1)
+        maybe = np.unpackbits(bits, axis=1, count=table.num_rows - cut).astype(bool)
+        a, b = ({"nodes": nodes[part], "copies": copies[part]} for part in (slice(cut), slice(cut, None)))
+        same = table.column("tile")[0].as_py() == table.column("other")[0].as_py()
+        links = exact_links(vectors[:cut], vectors[cut:], maybe, threshold)
+        links = links | links.T if same else links
+        return pa.table([pa.array(x.astype(np.int64)) for x in summarise(links, a, b, same)], ["node", "links", "lowest"])
+
+    names = ["node", "links", "lowest", "tile", "other", "second", "at", "bits"]
+    compared = freeze(pairs.mapInArrow(compare, summary + ", tile int, other int, second boolean, at int, bits binary"))
+    undecided = compared.where("tile IS NOT NULL").join(vectors.select("node", "vector"), "node").withColumn("size", F.size("vector"))
+    return (compared.where("tile IS NULL").select("node", "links", "lowest")
+            .unionAll(undecided.groupBy("tile", "other", "size").applyInArrow(settle, summary)))
 
 
 def vector_groups(df: DataFrame, key: str = "vec_id", vector: str = "embedding", threshold: float = 0.9,

@@ -1,17 +1,21 @@
 import numpy as np
 import pytest
 
-from tessera.llm.vector_dedup import linked, quantise, vector_groups
+from tessera.llm.vector_dedup import bounded_links, exact_links, quantise, vector_groups
 
 
-def test_bounds_decide_like_double_precision():
+@pytest.mark.parametrize("size", [24, 4096])
+def test_bounds_decide_like_double_precision(size):
     rng = np.random.default_rng(1)
-    centres = rng.normal(size=(40, 24))
-    x = np.repeat(centres, 12, 0) + rng.normal(size=(480, 24)) * rng.choice([0.05, 0.3, 0.45], (480, 1))
+    centres = rng.normal(size=(40, size))
+    x = np.repeat(centres, 12, 0) + rng.normal(size=(480, size)) * rng.choice([0.05, 0.3, 0.34, 0.45], (480, 1))
     x[::5] *= 1e-30
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
-    got = linked(quantise(x), quantise(x), 0.9)
-    assert (got == (unit @ unit.T >= 0.9)).all()
+    near = unit @ unit.T >= 0.9
+    codes = quantise(x)[1:]
+    sure, maybe = bounded_links(codes, codes, 0.9)
+    assert maybe.any() and not (sure & ~near).any() and not (near & ~sure & ~maybe).any()
+    assert ((sure | exact_links(x, x, maybe, 0.9)) == near).all()
 
 
 @pytest.mark.parametrize("tile_rows", [4096, 17])
