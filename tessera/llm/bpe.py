@@ -7,7 +7,8 @@ only the two ranks beside it are looked up again.  Words longer than
 grow with the square of their length.  Both give the same tokens.
 
 Null texts are encoded like empty ones: no tokens.  Special tokens that occur
-in a text become their own id, as the ``tokenizers`` library does.
+in a text become their own id, as the ``tokenizers`` library does.  Repeated rows
+get equal tokens, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -5,6 +5,9 @@ over the embedded bytes of a window, each keeps its highest response, and a
 softmax over those gives the window's languages.  A text's languages are the mean
 over all its windows, so whole texts count.  The network is trained here in
 numpy, on random windows of a bounded sample of labelled texts.
+
+Texts that are null or hold no letter have no language.  Repeated rows get equal
+results, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -11,7 +11,8 @@ of unlabelled texts divided by the share of good ones is at least the prior, and
 comes close to it where bad texts fall below the cut.
 
 Scores depend on the text alone.  Null and empty texts are scored as texts
-without words.
+without words.  Repeated rows get equal scores, and an empty table gives an empty
+result.
 """
 
 from __future__ import annotations
