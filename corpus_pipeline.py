@@ -4,6 +4,9 @@
 rows that the stage before it kept, and returns a table that is written as
 Parquet and read back for the next one.  All but the last return the columns of
 the documents.  ``tables_dir`` holds the ``labels`` that the quality model learns from.
+
+Null and empty texts, like all texts without a letter, go in the language stage at the
+latest.  Repeated rows count once after the stage for near copies.
 """
 
 from __future__ import annotations
