@@ -16,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     its smaller neighbours to the smallest.  A few rounds turn each component
     into a star around its smallest node.  Each round is written to the shared
     work folder; nothing is collected, and a node with very many links is
-    joined, never gathered.  Loops and repeated links are allowed.
+    joined by merging, never gathered or broadcast.  Loops and repeated links are allowed.
     """
     stars = freeze(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
     before = None
@@ -27,9 +27,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = state
         both = stars.union(stars.select("v", "u"))
         lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = both.join(lowest.hint("merge"), "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(lowest, "u").select(F.explode(F.array(
+        small = large.join(lowest.hint("merge"), "u").select(F.explode(F.array(
             F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
         stars = freeze(small.select("e.u", "e.v").where("u <> v").distinct())
     roots = stars.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()

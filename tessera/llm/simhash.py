@@ -13,6 +13,9 @@ be so near to one value.
 
 Texts without words have fingerprint zero and link like any other.  Null texts
 are texts without words.  Equal rows get equal results.
+
+All tables here grow with the number of texts, so they are joined by merging:
+small files of such numbers can unpack to far more than a driver holds.
 """
 
 from __future__ import annotations
@@ -93,16 +96,16 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     probes = (table.select("fingerprint", "side", "value", _each(_ball(SEGMENT_BITS, radius)).alias("mask"))
               .select("fingerprint", "side", F.col("value").alias("own"), F.col("value").bitwiseXOR(F.col("mask")).alias("value"))
               .where("value >= own"))
-    found = freeze(probes.join(sizes, ["side", "value"]).where("value <> own OR size > 1"))
+    found = freeze(probes.join(sizes.hint("merge"), ["side", "value"]).where("value <> own OR size > 1"))
 
     few = found.where(F.col("size") <= HOT_SEGMENT).select(F.col("fingerprint").alias("a"), "side", "value")
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
     others = table.select(F.col("fingerprint").alias("b"), F.col("side").alias("s"), F.col("value").alias("v"))
-    checked = few.join(others, (F.col("side") == F.col("s")) & (F.col("value") == F.col("v")) & (F.col("a") != F.col("b")) & near)
+    checked = few.join(others.hint("merge"), (F.col("side") == F.col("s")) & (F.col("value") == F.col("v")) & (F.col("a") != F.col("b")) & near)
 
     hot = found.where(F.col("size") > HOT_SEGMENT)
     crowd = hot.select("fingerprint").union(
-        table.join(hot.select("side", "value").distinct(), ["side", "value"]).select("fingerprint")).distinct()
+        table.join(hot.select("side", "value").distinct().hint("merge"), ["side", "value"]).select("fingerprint")).distinct()
     meeting = crowd.select("fingerprint", _each(_ball(64, radius)).alias("mask")).select(
         F.col("fingerprint").alias("a"), fp.bitwiseXOR(F.col("mask")).alias("between"))
     shared = meeting.withColumn("b", F.min("a").over(Window.partitionBy("between"))).where("a <> b")
@@ -117,11 +120,11 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 2, key: str
     prints = freeze(simhash(docs, words, text=text, carry=(key,)))
     distinct = freeze(prints.groupBy("fingerprint").agg(F.min(quoted(key)).alias("lowest")))
     groups = connected_components(fingerprint_links(distinct, max_bits))
-    member = distinct.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
+    member = distinct.join(groups.hint("merge"), F.col("fingerprint") == F.col("node"), "left").select(
         F.col("fingerprint").alias("f"), "lowest", F.coalesce("component", "fingerprint").alias("component"))
     lowest = member.groupBy(F.col("component").alias("c")).agg(F.min("lowest").alias("component_id"))
-    named = member.join(lowest, F.col("component") == F.col("c")).select("f", "component_id")
-    return prints.join(named, F.col("fingerprint") == F.col("f"), "left").drop("f")
+    named = member.join(lowest.hint("merge"), F.col("component") == F.col("c")).select("f", "component_id")
+    return prints.join(named.hint("merge"), F.col("fingerprint") == F.col("f"), "left").drop("f")
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,3 +71,9 @@ def test_job_digest(spark, tmp_path):
     row = near_duplicates_job(spark, str(tmp_path)).first()
     assert row.fingerprint == f"{slow_fingerprint('a b c d'):016x}"
     assert simhash(spark.range(2).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))).distinct().count() == 2
+
+
+def test_near_copies_never_pass_the_driver(spark, tmp_path):
+    spark.range(300).select(F.xxhash64("id").alias("fingerprint")).write.parquet(str(tmp_path / "prints"))
+    links = fingerprint_links(spark.read.parquet(str(tmp_path / "prints")))
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
