@@ -58,7 +58,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
     key = F.struct("doc_id", text_key("text").alias("digest"))
     groups = near_duplicates(docs.select(key.alias("key"), "text"), key="key")
     first = groups.where(F.col("key") == F.col("component_id")).select(F.col("key").alias("kept")).distinct()
-    return docs.withColumn("__key", key).join(first, F.col("__key") == F.col("kept"), "left_semi").dropDuplicates(["__key"]).drop("__key")
+    return docs.withColumn("__key", key).join(first.hint("merge"), F.col("__key") == F.col("kept"), "left_semi").dropDuplicates(["__key"]).drop("__key")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
