@@ -70,8 +70,12 @@ def movies_from_export(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------- steps
 
 def dedupe(ratings: DataFrame) -> DataFrame:
-    """Remove identical lines; nulls compare equal and are kept."""
-    return ratings.select(*RATING_COLUMNS).distinct()
+    """Remove identical lines; nulls compare equal and are kept.
+
+    Few lines repeat, so they are spread by their keys before any are compared:
+    a task then holds its share of the lines, not all those of a dense input file.
+    """
+    return ratings.select(*RATING_COLUMNS).repartition("user_id", "movie_id", "rated_at").distinct()
 
 
 def null_counts(dedup: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, duck
 from tessera.plans import ratings
+from tessera.sources.tables import read_table
 
 CASES = [
     (ratings.dedupe_job, ratings.RATINGS_DEDUPE_SQL),
@@ -164,3 +165,9 @@ def test_counts_together(spark, monkeypatch, block, at_once):
             if o == p and i != j:
                 want[i, j] = want.get((i, j), 0) + 1
     assert {(r.i, r.other): r.both for r in pairs.collect()} == want
+
+
+def test_dedupe_compares_lines_only_after_spreading_them(spark, sf001):
+    plan = ratings.dedupe(read_table(spark, sf001, "movie_ratings"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" not in plan[plan.index("Exchange"):].split("== Initial Plan ==")[0]
