@@ -41,6 +41,25 @@ def totals_before(df: DataFrame, key: str, at: str, totals: Mapping[str, Column]
     return inside.join(carried, [_PART, key]).select(key, at, *map(both, totals))
 
 
+def with_totals_before(df: DataFrame, key: str, at: str, totals: Mapping[str, Column]) -> DataFrame:
+    """Every row with each total over the rows of its key with a strictly smaller ``at``, a whole number.
+
+    ``totals`` are as in :func:`totals_before`; counts may be zero or null where nothing came before.
+    Rows are moved, not joined: only a partition's first key can have rows in
+    earlier ones, so what is carried over is at most one row for each partition.
+    """
+    placed = _stretches(df, key, at)
+    own = Window.partitionBy(_PART, quoted(key)).orderBy(quoted(at)).rangeBetween(Window.unboundedPreceding, -1)
+    stretch = placed.groupBy(_PART, quoted(key).alias("__key")).agg(*[c.alias(n) for n, c in totals.items()])
+    parts = Window.partitionBy("__key").orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    carried = stretch.select(F.col(_PART).alias("__part"), "__key", F.count(F.lit(1)).over(parts).alias("__earlier"),
+                             *[F.sum(n).over(parts).alias(f"__{n}") for n in totals]).where(F.col("__earlier") > 0)
+    inside = placed.select("*", *[c.over(own).alias(n) for n, c in totals.items()])
+    joined = inside.join(F.broadcast(carried), (F.col(_PART) == F.col("__part")) & quoted(key).eqNullSafe(F.col("__key")), "left")
+    both = lambda n: F.coalesce(F.col(n) + F.col(f"__{n}"), F.col(n), F.col(f"__{n}")).alias(n)
+    return joined.select(*map(quoted, df.columns), *map(both, totals))
+
+
 def as_of_join(left: DataFrame, right: DataFrame, key: str, left_at: str, right_at: str, ties: Sequence[str] = (),
                name: str = "latest") -> DataFrame:
     """Every row of ``left`` with the newest row of ``right`` that has its key and is not later.

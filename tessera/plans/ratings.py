@@ -22,7 +22,7 @@ from tessera.operators.aggregate import null_counts as column_null_counts
 from tessera.operators.layout import freeze
 from tessera.operators.relational import fill_rounded_mean, semi_join, subtract_seen
 from tessera.operators.sampling import hash_split
-from tessera.operators.timeline import totals_before
+from tessera.operators.timeline import with_totals_before
 from tessera.operators.together import counts_together
 from tessera.session import new_work_dir, unique_name
 from tessera.sources.catalog import create_delimited_table, list_tables
@@ -275,8 +275,8 @@ def known_before(dedup: DataFrame) -> DataFrame:
     """
     rows = dedup.select("user_id", "movie_id", "rating", whole_seconds("rated_at").alias("rated_at")).dropna(subset=["rating", "rated_at"])
     for side in ("movie", "user"):
-        before = totals_before(rows, f"{side}_id", "rated_at", {"n": F.count("rating"), "total": F.sum(F.col("rating").cast("double"))})
-        rows = rows.join(before, [f"{side}_id", "rated_at"]).withColumns({
+        rows = with_totals_before(rows, f"{side}_id", "rated_at", {"n": F.count("rating"), "total": F.sum(F.col("rating").cast("double"))})
+        rows = rows.withColumns({
             f"{side}_ratings_before": F.coalesce("n", F.lit(0)), f"{side}_mean_before": F.col("total") / F.col("n")}).drop("n", "total")
     return rows.select("user_id", "movie_id", "rating", "rated_at", "movie_ratings_before", "movie_mean_before", "user_ratings_before", "user_mean_before")
 

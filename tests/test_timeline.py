@@ -6,7 +6,7 @@ import pytest
 from helpers import assert_same_rows, duck
 
 from tessera.operators.frequent import frequent_values
-from tessera.operators.timeline import as_of_join, totals_before
+from tessera.operators.timeline import as_of_join, totals_before, with_totals_before
 from tessera.plans import ratings, retail, text
 from tessera.sources.tables import read_table
 from pyspark.sql import functions as F
@@ -88,3 +88,16 @@ def test_frequent_values(spark):
     assert frequent_values(df.limit(0), ["v"], 0.1).count() == 0
     with pytest.raises(ValueError):
         frequent_values(df, ["v"], 0)
+
+
+def test_rows_with_totals_before(spark):
+    # Key 0 holds most rows, so that its timeline spans several partitions; many rows share a time.
+    rows = [(0 if i % 5 else i % 7, i * 37 % 90, float(i % 4)) for i in range(600)]
+    df = spark.createDataFrame(rows, "k long, at long, v double")
+    got = with_totals_before(df, "k", "at", {"n": F.count("v"), "total": F.sum("v")}).collect()
+    want = []
+    for k, at, v in rows:
+        before = [w for key, t, w in rows if key == k and t < at]
+        want.append((k, at, v, len(before), sum(before) if before else None))
+    order = lambda r: tuple(-1 if x is None else x for x in r)
+    assert sorted(map(tuple, got), key=order) == sorted(want, key=order)
