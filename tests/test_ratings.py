@@ -167,6 +167,40 @@ def test_counts_together(spark, monkeypatch, block, at_once):
     assert {(r.i, r.other): r.both for r in pairs.collect()} == want
 
 
+@pytest.mark.parametrize("held", [1 << 27, 100])
+def test_counts_together_leaves_out_pairs_that_cannot_win(spark, held):
+    """Only the most alike of each item leave the tasks, with ties; a table cut by owner gives the same winners."""
+    from tessera.operators import together
+
+    rows = sorted({(i % 23, (i * i) % (3 + 5 * (i % 23))) for i in range(900)})
+    frame = spark.createDataFrame(rows, "o int, i long")
+    owners = {}
+    for o, i in rows:
+        owners.setdefault(i, set()).add(o)
+
+    def winners(pairs):
+        share = lambda i, j, both: -both / (len(owners[i]) + len(owners[j]) - both)
+        return {i: sorted((share(i, j, both), j) for x, j, both in pairs if x == i)[:4] for i in owners}
+
+    every = [(i, j, len(owners[i] & owners[j])) for i in owners for j in owners if i != j and owners[i] & owners[j]]
+    _, pairs = together.counts_together(frame, "o", "i", block=7, best=4, held=held)
+    got = [tuple(r) for r in pairs.select("i", "other", "both").collect()]
+    assert set(got) <= set(every) and winners(got) == winners(every)
+    assert held == 100 or len(got) < len(every) / 2
+
+
+def test_items_met_are_counted_piece_by_piece(monkeypatch):
+    import numpy as np
+
+    from tessera.operators import together
+
+    flat, starts, sizes = np.array([4, 1, 2, 4, 0, 4, 2]), np.array([0, 2, 5]), np.array([2, 2, 2])
+    for at_once, total in ((1, 5), (3, 5), (100, 5), (100, 1000)):
+        monkeypatch.setattr(together, "PAIRS_AT_ONCE", at_once)
+        others, n = together._met(flat, starts, sizes, total)
+        assert (others.tolist(), n.tolist()) == ([1, 2, 4], [1, 2, 3])
+
+
 def test_dedupe_compares_lines_only_after_spreading_them(spark, sf001):
     plan = ratings.dedupe(read_table(spark, sf001, "movie_ratings"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
