@@ -1,37 +1,24 @@
-"""Exact k-nearest neighbours under Manhattan (L1) distance, without all pairs.
-
-Joining every query point to every candidate of its group grows with the
-product of the two.  Candidates that are exact copies in every value column
-are first cut to the few that can rank.  The rest are bucketed into a grid
-over the few value columns with the widest spread.  A query point is joined
-only to the cells within ``R`` steps of its own cell.  Any candidate outside
-that block differs by more than ``R × width`` in one gridded column, so its L1
-distance exceeds ``R × width``.  When the ``n``-th nearest found is within that
-bound, or the block already contains every cell of the group, the answer is
-final.  Otherwise the ``n``-th distance found so far gives the radius that
-makes the next round final, or, with fewer than ``n`` found, the radius
-doubles.  Each round is one equi-join on (group, cell) plus a per-point top-n,
-and its results are written to a shared folder, so rounds survive executor
-loss and the loop keeps no data on the driver.
-
-Dense cells are split into finer grid levels, as deep as their own sub-cell
-counts require, and only the candidates around them are stored at those
-levels; queries near a dense cell search at the fine level, so a hot spot of
-many distinct but nearly equal values does not pair every nearby query with
-all of its candidates.
+"""Exact k-nearest neighbours under Manhattan (L1) distance.
+
+Queries and candidates of a group are cut into large blocks, and every two
+blocks meet in one task.  There both are split at medians into small boxes of
+near points.  For each box of queries the boxes of candidates are visited from
+the nearest to the farthest, until none left can hold one of the ``n`` best.
+Medians follow the data, so a hot spot of nearly equal values is split as well
+as any other place.  Only the winners leave a task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import count
 
-from pyspark.sql import DataFrame, Observation, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessera.operators.layout import freeze
-from tessera.session import new_work_dir
 
 
 def l1_distance(cols_a: Sequence[str], cols_b: Sequence[str]):
@@ -42,20 +29,14 @@ def l1_distance(cols_a: Sequence[str], cols_b: Sequence[str]):
     return total
 
 
-def _all_equal(cols, names):
-    """``cols[i] == names[i]`` for every i."""
-    cond = F.lit(True)
-    for c, name in zip(cols, names):
-        cond = cond & (c == F.col(name))
-    return cond
-
-
 FEW_QUERIES = 64
+BOX_POINTS = 256
+BOX_QUERIES = 64
 
 
 def nearest(queries: DataFrame, candidates: DataFrame, group_col: str, value_cols: Sequence[str], n: int,
             query_id: str = "seed_id", candidate_id: str = "id") -> DataFrame:
-    """As :func:`nearest_in_groups`, but up to ``FEW_QUERIES`` queries take one scan of the candidates instead of a grid."""
+    """As :func:`nearest_in_groups`, but up to ``FEW_QUERIES`` queries take one scan of the candidates instead of a search by blocks."""
     queries = freeze(queries.select(query_id, group_col, *value_cols))
     if queries.count() > FEW_QUERIES:
         return nearest_in_groups(queries, candidates, group_col, value_cols, n, query_id, candidate_id)
@@ -78,10 +59,62 @@ def nearest_by_scan(queries: DataFrame, candidates: DataFrame, group_col: str, v
     return top.select(F.col("__query").alias(query_id), "rank", "distance", *[c for c in candidates.columns if c not in (group_col, query_id)])
 
 
+def _boxes(points: np.ndarray, size: int) -> list[np.ndarray]:
+    """Row numbers of ``points`` in boxes of at most ``size`` near points, split at the median of the widest column."""
+    done, open_ = [], [np.arange(len(points))]
+    while open_:
+        rows = open_.pop()
+        if len(rows) <= size:
+            done.append(rows)
+            continue
+        inside = points[rows]
+        widest = np.argmax(np.ptp(inside, axis=0))
+        half = len(rows) // 2
+        order = np.argpartition(inside[:, widest], half)
+        open_ += [rows[order[:half]], rows[order[half:]]]
+    return done
+
+
+def _nearest_rows(queries: np.ndarray, own: np.ndarray, points: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query row, point row and distance of the ``n`` nearest points of each query; ties go to the earlier point.
+
+    ``own`` is the row of the point that a query must not find, or -1.
+    """
+    boxes = _boxes(points, BOX_POINTS)
+    low, high = (np.array([f(points[b], axis=0) for b in boxes]) for f in (np.min, np.max))
+    found = []
+    for asked in _boxes(queries, BOX_QUERIES):
+        here = queries[asked]
+        # The margin covers the rounding of sums.
+        gap = np.maximum(0, np.maximum(low - here.max(axis=0), here.min(axis=0) - high)).sum(axis=1) * (1 - 1e-9)
+        order = np.argsort(gap, kind="stable")
+        cut = np.full(len(asked), np.inf)
+        rows, cols, far = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        for box in order:
+            if gap[box] > cut.max():
+                break
+            some = boxes[box]
+            # Added in column order, as by l1_distance.
+            distance = np.zeros((len(asked), len(some)))
+            for i in range(points.shape[1]):
+                distance += np.abs(here[:, i, None] - points[some, i])
+            r, c = np.nonzero((distance <= cut[:, None]) & (some != own[asked, None]))
+            if not len(r):
+                continue
+            rows, cols, far = (np.concatenate(x) for x in ((rows, r), (cols, some[c]), (far, distance[r, c])))
+            best = np.lexsort((cols, far, rows))
+            rows, cols, far = rows[best], cols[best], far[best]
+            rank = np.arange(len(rows)) - np.searchsorted(rows, rows)
+            last = rank == n - 1
+            cut[rows[last]] = far[last]
+            rows, cols, far = (x[rank < n] for x in (rows, cols, far))
+        found.append((asked[rows], cols, far))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
 def nearest_in_groups(queries: DataFrame, candidates: DataFrame, group_col: str, value_cols: Sequence[str],
-                      n: int, query_id: str = "seed_id", candidate_id: str = "id",
-                      grid_dims: int = 3, per_cell: float | None = None,
-                      broadcast_bytes: int = 64 << 20, max_levels: int = 24) -> DataFrame:
+                      n: int, query_id: str = "seed_id", candidate_id: str = "id", query_rows: int = 1 << 15,
+                      candidate_rows: int = 1 << 20, broadcast_bytes: int = 64 << 20) -> DataFrame:
     """For each query row, its ``n`` nearest candidates of the same group.
 
     ``queries`` holds ``query_id``, ``group_col`` and ``value_cols``;
@@ -90,253 +123,46 @@ def nearest_in_groups(queries: DataFrame, candidates: DataFrame, group_col: str,
     with a null value are ignored.  Returns ``query_id``, ``rank`` (1..n by
     distance, then candidate id), ``distance`` and the candidate's columns.
 
-    The candidates are broadcast to the probing tasks only when their
-    measured size (row count and text lengths, from the same pass that sizes
-    the grid) is at most ``broadcast_bytes``; larger candidate tables are
-    joined by a sort-merge join on (group, cell), whose skewed cells adaptive
-    execution splits.  The probe side is never broadcast: exploding a query
-    into its cells multiplies its rows, which the planner's size estimate
-    does not see.
+    A task holds about ``query_rows`` queries and ``candidate_rows`` candidates
+    of one group.  The candidates' other columns are joined to the winners, by a
+    broadcast if their text is no longer than ``broadcast_bytes``.
     """
-    spark = queries.sparkSession
     vals = list(value_cols)
-    cands = candidates
-    qs = queries.select(query_id, group_col, *vals)
-    for c in vals:
-        cands = cands.where(F.col(c).isNotNull())
-        qs = qs.where(F.col(c).isNotNull())
     payload = [c for c in candidates.columns if c != group_col]
-    out_cols = [query_id, "rank", "distance"] + [c for c in payload if c != query_id]
-    work = new_work_dir(spark, "nearest")
-
     # Copies (candidates equal in group and every value column) are at the
     # same distance from any query and rank among themselves by id, so only
     # their n + 1 smallest ids can be chosen (one may be the query itself).
-    # Keeping just those makes a point mass of many copies cost no more than
-    # n + 1 candidates; Spark limits each group per task before the shuffle.
-    # The reduced table is written once and read by every round.
     copies = Window.partitionBy(group_col, *vals).orderBy(candidate_id)
-    cands_path = f"{work}/candidates"
-    cands.withColumn("__copy", F.row_number().over(copies)).where(F.col("__copy") <= F.lit(n + 1)) \
-        .drop("__copy").write.parquet(cands_path)
-    cands = spark.read.parquet(cands_path)
-
-    # Grid columns: the value columns with the widest spread among candidates.
-    row_bytes = F.lit(64)
-    for field in cands.schema.fields:
-        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            row_bytes = row_bytes + F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)) + F.lit(8)
-        else:
-            row_bytes = row_bytes + F.lit(8)
-    stats = cands.agg(*[(F.max(c).cast("double") - F.min(c).cast("double")).alias(c) for c in vals],
-                      F.count(F.lit(1)).alias("__n"), F.count_distinct(group_col).alias("__groups"),
-                      F.sum(row_bytes).alias("__bytes")).first()
-    if not stats["__n"]:
-        schema = T.StructType([qs.schema[query_id], T.StructField("rank", T.IntegerType()),
-                               T.StructField("distance", T.DoubleType())]
-                              + [candidates.schema[c] for c in payload if c != query_id])
-        return spark.createDataFrame([], schema)
-    ranked = sorted(vals, key=lambda c: -(stats[c] or 0.0))
-    dims = [c for c in ranked[:grid_dims] if (stats[c] or 0.0) > 0] or ranked[:1]
-    volume = 1.0
-    for c in dims:
-        volume *= max(stats[c] or 0.0, 1e-9)
-    cells = max(1.0, stats["__n"] / max(stats["__groups"], 1) / (per_cell or 2.0 * n))
-    width = max((volume / cells) ** (1.0 / len(dims)), 1e-9)
-
-    # Grid levels: level L halves the cell width L times.  A coarse (level 0)
-    # cell holding more than ``target`` candidates needs the level at which
-    # none of its sub-cells holds more than ``target``; that need is measured,
-    # not guessed from the cell's count, so a hot cell of distinct but nearly
-    # equal values is split as finely as its values ask.  Candidates get rows
-    # at the finer levels only near dense cells (see below).  A query searches
-    # at a fine level while its block stays inside the coarse cells next to
-    # its own (radius at most 2^L cells), where every candidate has a row at
-    # that level; when it needs a wider block it moves to a coarser level.
-    # The pruning bound holds at any one level, so every answer stays exact.
-    target = per_cell or 2.0 * n
-    d = len(dims)
-    coarse = [F.floor(F.col(c).cast("double") / F.lit(width)).cast("long") for c in dims]
-    coarse_cols = [f"__oc{i}" for i in range(d)]
-    occupancy = cands.groupBy(F.col(group_col).alias("__og"), *[k.alias(o) for k, o in zip(coarse, coarse_cols)]) \
-        .agg(F.count(F.lit(1)).alias("__occupied"))
-    # A coarse cell's need is the first level at which none of its sub-cells
-    # holds more than ``target`` candidates.  It is found level by level,
-    # counting sub-cells only in the coarse cells that are still too dense,
-    # so values packed far closer than the coarse width keep being split.
-    dense_path = f"{work}/need=0"
-    occupancy.where(F.col("__occupied") > F.lit(target)).select("__og", *coarse_cols).write.parquet(dense_path)
-    dense = spark.read.parquet(dense_path)
-    members_path = f"{work}/dense_members"
-    cands.select(F.col(group_col).alias("__og"), *[k.alias(o) for k, o in zip(coarse, coarse_cols)], *dims) \
-        .join(dense, ["__og", *coarse_cols], "left_semi").write.parquet(members_path)
-    members = spark.read.parquet(members_path)
-    needs = []
-    level = 0
-    while level < max_levels and not dense.isEmpty():
-        level += 1
-        sub_width = width / float(2 ** level)
-        busiest = members.join(dense, ["__og", *coarse_cols], "left_semi").groupBy(
-            "__og", *coarse_cols, *[F.floor(F.col(c).cast("double") / F.lit(sub_width)).cast("long") for c in dims]
-        ).agg(F.count(F.lit(1)).alias("__n")).groupBy("__og", *coarse_cols).agg(F.max("__n").alias("__busiest"))
-        level_path = f"{work}/need={level}"
-        busiest.write.parquet(level_path)
-        busiest = spark.read.parquet(level_path)
-        needs.append(busiest.where(F.col("__busiest") <= F.lit(target)).select(
-            "__og", *coarse_cols, F.lit(level).alias("__need")))
-        dense = busiest.where(F.col("__busiest") > F.lit(target)).select("__og", *coarse_cols)
-    # Cells still too dense at the deepest level stay there; answers remain exact.
-    needs.append(dense.select("__og", *coarse_cols, F.lit(level).alias("__need")))
-    need = needs[0]
-    for extra in needs[1:]:
-        need = need.unionByName(extra)
-
-    def spread_need(reach: int) -> DataFrame:
-        """Largest need among each coarse cell and its neighbours within ``reach`` cells."""
-        spread = need.where(F.col("__need") > 0)
-        steps = F.sequence(F.lit(-reach), F.lit(reach))
-        for o in coarse_cols:
-            spread = spread.withColumn("__step", F.explode(steps)).withColumn(o, F.col(o) + F.col("__step")) \
-                .drop("__step")
-        return spread.groupBy("__og", *coarse_cols).agg(F.max("__need").alias("__mat"))
-
-    # Candidates are stored at levels 0 up to the largest need within two
-    # coarse cells; a query searches at the largest need within one.  Every
-    # candidate of a query's neighbourhood is then stored at the query's
-    # level, and every cell it probes there holds at most ``target``.
-    mat_path = f"{work}/levels"
-    spread_need(2).write.parquet(mat_path)
-    materialize = spark.read.parquet(mat_path)
-    query_levels_path = f"{work}/query_levels"
-    spread_need(1).write.parquet(query_levels_path)
-    query_levels = spark.read.parquet(query_levels_path)
-    deepest = materialize.agg(F.max("__mat")).first()[0] or 0
-
-    def cell(c):
-        return F.floor(F.col(c).cast("double") / F.col("__w")).cast("long")
-
-    level_width = F.lit(width) / F.pow(F.lit(2.0), F.col("__level"))
-    cell_cols = [f"__cell{i}" for i in range(d)]
-    home_cols = [f"__home{i}" for i in range(d)]
-    # Pairs carry only ids, the distance and per-query flags through the
-    # shuffle and ranking; the candidates' other columns are attached to the
-    # n winners at the end.
-    at_home = (F.col(group_col) == F.col("__og")) & _all_equal(coarse, coarse_cols)
-    leveled = cands.select(candidate_id, group_col, *vals).join(materialize, at_home, "left")
-    leveled = leveled.select(candidate_id, group_col, *vals,
-                             F.explode(F.sequence(F.lit(0), F.coalesce(F.col("__mat"), F.lit(0)))).alias("__level"))
-    leveled = leveled.withColumn("__w", level_width)
-    cands_grid = leveled.select(candidate_id, group_col, "__level", *vals,
-                                *[cell(c).alias(k) for c, k in zip(dims, cell_cols)])
-    small = stats["__bytes"] * (deepest + 1) <= broadcast_bytes
-    cands_side = F.broadcast(cands_grid) if small else cands_grid.hint("merge")
-    # The group's occupied range at level 0; at level L it is the same range
-    # in cells 2^L times smaller (halving a width is exact in floating point).
-    bounds0 = cands.groupBy(group_col).agg(*[F.min(k).alias(f"__b{i}lo") for i, k in enumerate(coarse)],
-                                           *[F.max(k).alias(f"__b{i}hi") for i, k in enumerate(coarse)])
-    q_vals = [f"__q{i}" for i in range(len(vals))]
-    located = qs.join(query_levels, (F.col(group_col) == F.col("__og")) & _all_equal(coarse, coarse_cols), "left")
-    located = located.select(query_id, group_col, F.coalesce(F.col("__mat"), F.lit(0)).alias("__level"),
-                             *[F.col(c).alias(q) for c, q in zip(vals, q_vals)]).join(bounds0, group_col, "inner")
-    q_of = dict(zip(vals, q_vals))
-    scale = F.pow(F.lit(2.0), F.col("__level")).cast("long")
-
-    def at_level(df):
-        """Width, home cells and the group's cell range at each row's level."""
-        df = df.withColumn("__w", level_width)
-        return df.withColumns({
-            **{h: F.floor(F.col(q_of[c]).cast("double") / F.col("__w")).cast("long") for c, h in zip(dims, home_cols)},
-            **{f"__lo{i}": F.col(f"__b{i}lo") * scale for i in range(d)},
-            **{f"__hi{i}": (F.col(f"__b{i}hi") + 1) * scale - 1 for i in range(d)},
-        })
-
-    base_cols = [query_id, group_col, "__level", "__r", *q_vals,
-                 *[f"__b{i}lo" for i in range(d)], *[f"__b{i}hi" for i in range(d)]]
-    # Largest radius, in cells, searched at a level above 0 before moving coarser.
-    fine_reach = 2
-
-    def coarsen(df):
-        """Above level 0, move a query whose block is wider than ``fine_reach`` cells up j levels.
-
-        Cells are 2^j times wider there, and the new radius covers at least
-        the same distance.  It is again at most ``fine_reach``, which is within
-        2^L for every L >= 1, so every candidate it can meet is stored there.
-        """
-        up = F.ceil(F.log2(F.col("__r").cast("double") / F.lit(float(fine_reach)))).cast("int")
-        up = F.when((F.col("__level") > 0) & (F.col("__r") > F.lit(fine_reach)), F.least(up, F.col("__level"))) \
-            .otherwise(F.lit(0))
-        return df.withColumn("__up", up).withColumns({
-            "__r": F.ceil(F.col("__r").cast("double") / F.pow(F.lit(2.0), F.col("__up"))).cast("long"),
-            "__level": (F.col("__level") - F.col("__up")).cast("int"),
-        }).select(*base_cols)
-
-    # Start each query at the radius that reaches its group's occupied cells.
-    gap = F.greatest(F.lit(0), *[F.greatest(F.col(f"__lo{i}") - F.col(h), F.col(h) - F.col(f"__hi{i}"))
-                                 for i, h in enumerate(home_cols)])
-    pending = coarsen(at_level(located).withColumn("__r", F.greatest(F.lit(1), gap).cast("long")))
-    # The starting table is written once: the queries' own lineage (often a
-    # parse of raw records) and the grid lookups then run a single time, not
-    # once per use in the first round.
-    start_path = f"{work}/pending=start"
-    pending.write.parquet(start_path)
-    pending = spark.read.parquet(start_path)
-    finished = []
-    radius = F.col("__r")
-    # Each query fans out into many probes and pairs, so the queries are
-    # spread over a fixed number of tasks first: a small query table read as
-    # one partition would otherwise do all of the pair work in a single task.
-    # (A fixed count is not merged back into one partition by adaptive execution.)
-    spread = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    for round_no in count():
-        covered = F.lit(True)
-        for i, h in enumerate(home_cols):
-            covered = covered & (F.col(h) - radius <= F.col(f"__lo{i}")) & (F.col(h) + radius >= F.col(f"__hi{i}"))
-        probes = at_level(pending).repartition(spread, query_id).withColumn("__covered", covered)
-        for i, (h, k) in enumerate(zip(home_cols, cell_cols)):
-            # Only cells inside the group's occupied range are probed.
-            first = F.greatest(F.col(h) - radius, F.col(f"__lo{i}"))
-            last = F.least(F.col(h) + radius, F.col(f"__hi{i}"))
-            cells_in_reach = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
-            probes = probes.withColumn(k, F.explode(cells_in_reach))
-        pairs = probes.join(cands_side, [group_col, "__level", *cell_cols]).where(
-            F.col(candidate_id) != F.col(query_id))
-        pairs = pairs.select(query_id, candidate_id, "__r", "__w", "__covered",
-                             l1_distance(q_vals, vals).alias("distance"))
-        per_query = Window.partitionBy(query_id)
-        top = pairs.withColumn("rank", F.row_number().over(per_query.orderBy("distance", candidate_id)))
-        top = top.where(F.col("rank") <= n)
-        top = top.withColumn("__found", F.count(F.lit(1)).over(per_query)).withColumn(
-            "__worst", F.max("distance").over(per_query))
-        final = F.col("__covered") | (
-            (F.col("__found") >= F.lit(n)) & (F.col("__worst") <= radius.cast("double") * F.col("__w")))
-        round_path = f"{work}/round={round_no}"
-        top.select(query_id, "rank", "distance", candidate_id, final.alias("__final"), "__found", "__worst") \
-            .write.mode("overwrite").parquet(round_path)
-        done = spark.read.parquet(round_path)
-        finished.append(done.where(F.col("__final")).select(query_id, "rank", "distance", candidate_id))
-        # One status row per query that found any candidate.  A query without
-        # one is final exactly when its block already covers its group.
-        status = done.where(F.col("rank") == 1).select(query_id, "__final", "__found", "__worst")
-        still = at_level(pending).join(status, query_id, "left").where(~F.coalesce(F.col("__final"), covered))
-        # With n candidates found, every closer candidate lies within
-        # floor(worst / width) + 1 cells in each gridded column, so that radius
-        # makes the next round final.  With fewer found, the radius doubles at
-        # level 0 and grows eightfold at finer levels, where cells are many
-        # times narrower and a block of fine cells holds few candidates.
-        exact_reach = F.greatest(radius + 1, F.floor(F.col("__worst") / F.col("__w")).cast("long") + 1)
-        growth = F.when(F.col("__level") > 0, F.lit(8)).otherwise(F.lit(2))
-        next_radius = F.when(F.col("__found") >= F.lit(n), exact_reach).otherwise(radius * growth)
-        still = still.withColumn("__r", next_radius.cast("long"))
-        still = coarsen(still)
-        left_over = Observation(f"nearest_pending_{round_no}")
-        pending_path = f"{work}/pending={round_no}"
-        still.observe(left_over, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(pending_path)
-        if not left_over.get["rows"]:
-            break
-        pending = spark.read.parquet(pending_path)
-    result = finished[0]
-    for extra in finished[1:]:
-        result = result.unionByName(extra)
-    details = cands.select(*payload)
-    found = result.join(F.broadcast(details) if small else details, candidate_id, "inner")
-    return found.select(*out_cols).withColumn("rank", F.col("rank").cast("int"))
+    cands = freeze(candidates.dropna(subset=[group_col, candidate_id, *vals]).withColumn("__copy", F.row_number().over(copies))
+                   .where(F.col("__copy") <= F.lit(n + 1)).drop("__copy"))
+    points = [F.col(c).cast("double").alias(f"__v{i}") for i, c in enumerate(vals)]
+    asked = freeze(queries.dropna(subset=[group_col, query_id, *vals]).select(F.col(query_id).alias("__query"), F.col(group_col).alias("__group"), *points))
+    offered = cands.select(F.col(candidate_id).alias("__candidate"), F.col(group_col).alias("__group"), *points)
+    blocks = lambda df, rows, name: df.groupBy("__group").agg(F.ceil(F.count(F.lit(1)) / rows).alias(name))
+    cuts = freeze(blocks(asked, query_rows, "__q_blocks").join(blocks(offered, candidate_rows, "__c_blocks"), "__group"))
+
+    def placed(df: DataFrame, key: str, own: str, other: str):
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}s") - 1)).alias(other)
+        return df.join(cuts, "__group").select(*df.columns, F.pmod(F.xxhash64(key), F.col(f"{own}s")).alias(own), every).groupBy(
+            "__group", "__q_block", "__c_block")
+
+    def search(left: pa.Table, right: pa.Table) -> pa.Table:
+        right = right.take(pc.sort_indices(right["__candidate"])) if right.num_rows else right
+        ids = right["__candidate"].combine_chunks()
+        if not left.num_rows or not right.num_rows:
+            return pa.table([left["__query"].slice(0, 0), ids.slice(0, 0), pa.array([], pa.float64())], ["__query", "__candidate", "distance"])
+        q, c = (np.column_stack([t[f"__v{i}"].to_numpy() for i in range(len(vals))]) for t in (left, right))
+        own = pc.fill_null(pc.index_in(left["__query"].cast(ids.type), value_set=ids), -1).to_numpy()
+        rows, cols, distance = _nearest_rows(q, own, c, n)
+        return pa.table([left["__query"].take(pa.array(rows)), ids.take(pa.array(cols)), pa.array(distance)], ["__query", "__candidate", "distance"])
+
+    kinds = (asked.schema["__query"].dataType.simpleString(), offered.schema["__candidate"].dataType.simpleString())
+    met = placed(asked, "__query", "__q_block", "__c_block").cogroup(placed(offered, "__candidate", "__c_block", "__q_block")).applyInArrow(
+        search, f"__query {kinds[0]}, __candidate {kinds[1]}, distance double")
+    best = Window.partitionBy("__query").orderBy("distance", "__candidate")
+    winners = freeze(met.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= F.lit(n)))
+    details = cands.select(*[F.col(c).alias("__candidate") if c == candidate_id else F.col(c) for c in payload if c != query_id or c == candidate_id])
+    size = cands.agg(F.sum(F.octet_length(F.to_json(F.struct(*payload))))).first()[0] or 0
+    found = winners.join(F.broadcast(details) if size <= broadcast_bytes else details.hint("merge"), "__candidate")
+    return found.select(F.col("__query").alias(query_id), "rank", "distance",
+                        *[F.col("__candidate").alias(c) if c == candidate_id else F.col(c) for c in payload if c != query_id])

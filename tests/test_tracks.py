@@ -211,3 +211,20 @@ def test_few_seeds_give_the_same_neighbours(spark, sf001):
     catalog = tracks.popular(read_table(spark, sf001, "track_catalog")).select("id", "name", *tracks.DISTANCE_FEATURES).withColumn("g", F.col("key"))
     grid, scan = (f(seeds, catalog, "g", tracks.DISTANCE_FEATURES, 10) for f in (nearest_in_groups, nearest_by_scan))
     assert sorted(map(str, grid.select(scan.columns).collect())) == sorted(map(str, scan.collect()))
+
+
+@pytest.mark.parametrize("query_rows,candidate_rows", [(1 << 15, 1 << 20), (7, 90)])
+def test_nearest_search_by_blocks_finds_the_same(spark, query_rows, candidate_rows):
+    """Made-up points with ties: cutting both sides into blocks changes no winner."""
+    rng = np.random.default_rng(3)
+    draw = lambda name, rows: [(f"{name}{i:04d}", i % 2, *map(float, rng.integers(0, 12, 3))) for i in range(rows)]
+    cands = draw("c", 700)
+    seeds = draw("s", 40) + cands[:5]
+    got = nearest_in_groups(spark.createDataFrame(seeds, "seed_id string, g int, a double, b double, c double"),
+                            spark.createDataFrame(cands, "id string, g int, a double, b double, c double"),
+                            "g", ["a", "b", "c"], 6, query_rows=query_rows, candidate_rows=candidate_rows).collect()
+    want = []
+    for sid, g, *sv in seeds:
+        pool = sorted((sum(abs(x - y) for x, y in zip(sv, cv)), cid) for cid, cg, *cv in cands if cg == g and cid != sid)
+        want += [(sid, r + 1, cid, d) for r, (d, cid) in enumerate(pool[:6])]
+    assert sorted((r.seed_id, r.rank, r.id, r.distance) for r in got) == sorted(want)
