@@ -10,6 +10,7 @@ size is small and splits skewed keys otherwise.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -30,6 +31,7 @@ from tessera.sources.files import read_split_lines, read_text
 from tessera.sources.tables import MOVIE_RATINGS, MOVIES, read_table
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
+LINES_PER_TASK = 1_000_000
 _YEAR_10000 = 253_402_300_800
 # 2 to this power registers: a standard error of 0.3 %.
 _SKETCH_BITS = 17
@@ -74,8 +76,14 @@ def dedupe(ratings: DataFrame) -> DataFrame:
 
     Few lines repeat, so they are spread by their keys before any are compared:
     a task then holds its share of the lines, not all those of a dense input file.
+    Lines are counted first, which takes only the footers of Parquet files, so that
+    larger tables are spread over more tasks and no share outgrows ``LINES_PER_TASK``.
     """
-    return ratings.select(*RATING_COLUMNS).repartition("user_id", "movie_id", "rated_at").distinct()
+    keys = ["user_id", "movie_id", "rated_at"]
+    tasks = math.ceil(ratings.count() / LINES_PER_TASK)
+    if tasks > int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return ratings.select(*RATING_COLUMNS).repartition(tasks, *keys).distinct()
+    return ratings.select(*RATING_COLUMNS).repartition(*keys).distinct()
 
 
 def null_counts(dedup: DataFrame) -> DataFrame:

@@ -205,3 +205,18 @@ def test_dedupe_compares_lines_only_after_spreading_them(spark, sf001):
     plan = ratings.dedupe(read_table(spark, sf001, "movie_ratings"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
     assert "Aggregate" not in plan[plan.index("Exchange"):].split("== Initial Plan ==")[0]
+
+
+SPREAD_BY_SIZE = [
+    ratings.ratings_report_job,
+]
+
+
+@pytest.mark.parametrize("job", SPREAD_BY_SIZE, ids=lambda job: job.__name__)
+def test_more_lines_are_compared_in_more_tasks(spark, sf0001, monkeypatch, job):
+    lines = read_table(spark, sf0001, "movie_ratings").count()
+    spread, dedupe = [], ratings.dedupe
+    monkeypatch.setattr(ratings, "LINES_PER_TASK", 500)
+    monkeypatch.setattr(ratings, "dedupe", lambda rows: spread.append(dedupe(rows)) or spread[-1])
+    job(spark, sf0001)
+    assert [rows.rdd.getNumPartitions() for rows in spread] == [-(-lines // 500)]
