@@ -210,6 +210,7 @@ def test_dedupe_compares_lines_only_after_spreading_them(spark, sf001):
 SPREAD_BY_SIZE = [
     ratings.ratings_report_job,
     ratings.best_rated_job,
+    ratings.dedupe_job,
 ]
 
 
