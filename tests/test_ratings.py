@@ -211,6 +211,7 @@ SPREAD_BY_SIZE = [
     ratings.ratings_report_job,
     ratings.best_rated_job,
     ratings.dedupe_job,
+    ratings.delimited_table_job,
 ]
 
 
