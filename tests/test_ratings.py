@@ -212,6 +212,7 @@ SPREAD_BY_SIZE = [
     ratings.best_rated_job,
     ratings.dedupe_job,
     ratings.delimited_table_job,
+    ratings.fill_missing_ratings_job,
 ]
 
 
