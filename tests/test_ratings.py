@@ -213,6 +213,7 @@ SPREAD_BY_SIZE = [
     ratings.dedupe_job,
     ratings.delimited_table_job,
     ratings.fill_missing_ratings_job,
+    ratings.mean_of_movie_means_job,
 ]
 
 
