@@ -214,6 +214,7 @@ SPREAD_BY_SIZE = [
     ratings.delimited_table_job,
     ratings.fill_missing_ratings_job,
     ratings.mean_of_movie_means_job,
+    ratings.mean_of_user_means_job,
 ]
 
 
