@@ -215,6 +215,7 @@ SPREAD_BY_SIZE = [
     ratings.fill_missing_ratings_job,
     ratings.mean_of_movie_means_job,
     ratings.mean_of_user_means_job,
+    ratings.most_rated_job,
 ]
 
 
