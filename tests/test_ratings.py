@@ -216,6 +216,7 @@ SPREAD_BY_SIZE = [
     ratings.mean_of_movie_means_job,
     ratings.mean_of_user_means_job,
     ratings.most_rated_job,
+    ratings.movies_above_mean_job,
 ]
 
 
