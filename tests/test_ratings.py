@@ -217,6 +217,7 @@ SPREAD_BY_SIZE = [
     ratings.mean_of_user_means_job,
     ratings.most_rated_job,
     ratings.movies_above_mean_job,
+    ratings.null_counts_job,
 ]
 
 
