@@ -218,6 +218,7 @@ SPREAD_BY_SIZE = [
     ratings.most_rated_job,
     ratings.movies_above_mean_job,
     ratings.null_counts_job,
+    ratings.labelled_split_job,
 ]
 
 
