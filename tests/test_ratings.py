@@ -219,6 +219,7 @@ SPREAD_BY_SIZE = [
     ratings.movies_above_mean_job,
     ratings.null_counts_job,
     ratings.labelled_split_job,
+    ratings.user_stats_job,
 ]
 
 
