@@ -220,6 +220,7 @@ SPREAD_BY_SIZE = [
     ratings.null_counts_job,
     ratings.labelled_split_job,
     ratings.user_stats_job,
+    ratings.with_titles_job,
 ]
 
 
