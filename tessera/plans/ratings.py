@@ -76,12 +76,14 @@ def dedupe(ratings: DataFrame) -> DataFrame:
 
     Few lines repeat, so they are spread by their keys before any are compared:
     a task then holds its share of the lines, not all those of a dense input file.
-    Lines are counted first, which takes only the footers of Parquet files, so that
-    larger tables are spread over more tasks and no share outgrows ``LINES_PER_TASK``.
+    Lines are counted first, which takes only the footers of Parquet files.  Those of
+    larger tables are spread over a given number of tasks, so that adaptive planning
+    doesn't merge their shares again and none outgrows ``LINES_PER_TASK``.
     """
     keys = ["user_id", "movie_id", "rated_at"]
     tasks = math.ceil(ratings.count() / LINES_PER_TASK)
-    if tasks > int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+    if tasks > 1:
+        tasks = max(tasks, ratings.sparkSession.sparkContext.defaultParallelism)
         return ratings.select(*RATING_COLUMNS).repartition(tasks, *keys).distinct()
     return ratings.select(*RATING_COLUMNS).repartition(*keys).distinct()
 

@@ -232,3 +232,24 @@ def test_more_lines_are_compared_in_more_tasks(spark, sf0001, monkeypatch, job):
     monkeypatch.setattr(ratings, "dedupe", lambda rows: spread.append(dedupe(rows)) or spread[-1])
     job(spark, sf0001)
     assert [rows.rdd.getNumPartitions() for rows in spread] == [-(-lines // 500)]
+
+
+NOT_MERGED = [
+    ratings.dedupe_job,
+]
+
+
+@pytest.mark.parametrize("job", NOT_MERGED, ids=lambda job: job.__name__)
+def test_shares_of_many_lines_are_not_merged(spark, sf0001, monkeypatch, job):
+    """Each share is compared on its own, also where a session has more shuffle partitions than there are shares."""
+    lines = read_table(spark, sf0001, "movie_ratings").count()
+    spread, dedupe, setting = [], ratings.dedupe, "spark.sql.shuffle.partitions"
+    monkeypatch.setattr(ratings, "LINES_PER_TASK", 500)
+    monkeypatch.setattr(ratings, "dedupe", lambda rows: spread.append(dedupe(rows)) or spread[-1])
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, 1000)
+    try:
+        job(spark, sf0001)
+        assert [rows.rdd.getNumPartitions() for rows in spread] == [-(-lines // 500)]
+    finally:
+        spark.conf.set(setting, usual)
