@@ -44,6 +44,32 @@ def ratings_from_export(spark: SparkSession, path: str) -> DataFrame:
     return read_split_lines(spark, path, "::", MOVIE_RATINGS)
 
 
+def _export_line(whole: str, number: str) -> str:
+    """Pattern of a line of exactly four fields: two whole numbers, a number or nothing, and any text."""
+    return rf"(?s)\A{whole}::{whole}::(?:{number})?::(?!.*::)"
+
+
+_LINE = _export_line(r"[+-]?[0-9]+", r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?")
+# Numbers of up to 18 digits before the point fit their types.
+_SHORT_LINE = _export_line(r"[+-]?[0-9]{1,18}", r"[+-]?[0-9]{1,18}(?:\.[0-9]*)?")
+
+
+def split_export(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sound ``lines`` of a ratings export as typed rows, and all others unchanged.
+
+    A filter splits a line again for each field that it looks at, which costs
+    more than reading it.  So lines are judged by their shape, and only those
+    with long numbers are split to see whether these fit their types.
+    """
+    fields = F.split("value", "::", -1)
+    user, movie, rating = (F.get(fields, F.lit(i)).try_cast(t) for i, t in enumerate(("bigint", "bigint", "float")))
+    fits = user.isNotNull() & movie.isNotNull() & F.coalesce(F.abs(rating) < F.lit(float("inf")), F.lit(True))
+    sound = F.col("value").rlike(_SHORT_LINE) | (F.col("value").rlike(_LINE) & fits)
+    rated_at = F.nullif(F.get(fields, F.lit(3)), F.lit(""))
+    rows = [c.alias(name) for c, name in zip((user, movie, rating, rated_at), RATING_COLUMNS)]
+    return lines.where(sound).select(*rows), lines.where(~sound)
+
+
 def load_export(spark: SparkSession, path: str, good_path: str, bad_path: str) -> DataFrame:
     """Read a ratings export that may hold damaged lines; returns the stored sound rows.
 
@@ -51,16 +77,9 @@ def load_export(spark: SparkSession, path: str, good_path: str, bad_path: str) -
     time or nothing.  Sound lines become typed rows at ``good_path``; all others go
     unchanged to ``bad_path``.  Both tables are replaced, so loading a file again doubles nothing.
     """
-    fields = F.split("value", "::", -1)
-    parsed = read_text(spark, path).select("value", F.size(fields).alias("n"), *[F.get(fields, F.lit(i)).alias(c) for i, c in enumerate(RATING_COLUMNS)])
-    whole = lambda c: F.when(F.col(c).rlike(r"\A[+-]?[0-9]+\z"), F.col(c).try_cast("bigint"))
-    number = F.when(F.col("rating").rlike(r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), F.col("rating").try_cast("float"))
-    rating = F.when(F.abs(number) < F.lit(float("inf")), number)
-    sound = (F.col("n") == 4) & whole("user_id").isNotNull() & whole("movie_id").isNotNull() & ((F.col("rating") == "") | rating.isNotNull())
-    sound = F.coalesce(sound, F.lit(False))
-    parsed.where(sound).select(whole("user_id").alias("user_id"), whole("movie_id").alias("movie_id"), rating.alias("rating"),
-                               F.nullif("rated_at", F.lit("")).alias("rated_at")).write.mode("overwrite").parquet(good_path)
-    parsed.where(~sound).select("value").write.mode("overwrite").text(bad_path)
+    sound, damaged = split_export(read_text(spark, path))
+    sound.write.mode("overwrite").parquet(good_path)
+    damaged.write.mode("overwrite").text(bad_path)
     return spark.read.parquet(good_path)
 
 

@@ -133,6 +133,27 @@ def test_load_damaged_export(spark, tmp_path):
         assert sorted(r.value for r in spark.read.text(str(tmp_path / "bad")).collect()) == sorted(bad)
 
 
+def test_export_lines_with_long_numbers_and_colons(spark):
+    """Lines made up for the test."""
+    top, digits = 2**63 - 1, "9" * 30
+    sound = {f"{top}::-{top + 1}::5.::1": (top, -top - 1, 5.0, "1"), f"+{'0' * 30}7::{'9' * 18}::.5::1": (7, 10**18 - 1, 0.5, "1"),
+             f"1::2::{digits}::": (1, 2, 1e30, None), "1::2::3:::5": (1, 2, 3.0, ":5"), "1::2::::5:": (1, 2, None, "5:"),
+             f"1::2::-0::{'a:' * 50_000}": (1, 2, -0.0, "a:" * 50_000), "1::2::3::\u2028é": (1, 2, 3.0, "\u2028é")}
+    bad = [f"{top + 1}::2::3::4", f"1::-{top + 2}::3::4", f"1::2::{'9' * 39}::4", "1::2::1e39::4", "1::2::3::::5", "1::2::3::\u2028::", "1:::2::3::4", "::::::",
+           f"1::2::3::{'a:' * 50_000}:"]
+    rows, rest = ratings.split_export(spark.createDataFrame([(line,) for line in [*sound, *bad]], "value string"))
+    got = sorted((r.user_id, r.movie_id, repr(r.rating and float(f"{r.rating:.6g}")), r.rated_at or "") for r in rows.collect())
+    assert got == sorted((u, m, repr(r), t or "") for u, m, r, t in sound.values())
+    assert sorted(r.value for r in rest.collect()) == sorted(bad)
+
+
+def test_export_lines_are_not_split_for_every_check(spark, tmp_path):
+    """A filter computes each mention of the split anew, so it may hold one for each number and no more."""
+    (tmp_path / "export").write_text("1::2::3.5::99\n")
+    for rows, fields in zip(ratings.split_export(spark.read.text(str(tmp_path / "export"))), (4, 0)):
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("split(") <= 3 + fields
+
+
 @pytest.mark.parametrize("bits", [1 << 27, 1 << 15])
 def test_subtract_seen_gives_the_rows_of_a_plain_join(spark, bits):
     from tessera.operators.relational import subtract_rows, subtract_seen
