recommend_accounts_once: keep a batch's tracks out of the state when they suffice

Symptom: Gathering each account's tracks took more than half of the task time of the account recommender.
Evidence: Every track of a batch was looked up in and added to the keyed state on its own, and each call is a message between Python and the JVM; the stage ran 16 s in its tasks for 1 s of JVM CPU.
Fix: Tracks known from earlier batches are read in one go, those of this batch are told apart in memory, at most as many as an account needs, and only those of accounts that must wait are stored. The state's layout is the same, so running queries can go on from their checkpoints.
Effect: at 1 GB of input CPU 739 -> 583 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 1812 -> 970 s, shuffle 2.11 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 2.24 -> 2.24 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 750 -> 600 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 32 -> 7 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -47,16 +47,34 @@ class _Gather(StatefulProcessor):
         held, served, first = self.progress.get() if self.progress.exists() else (0, False, None)
         if served:
             return
-        for batch in rows:
-            for item, value in zip(batch[self.item].tolist(), batch[self.value].tolist()):
-                if not self.items.containsKey((item,)):
-                    self.items.updateValue((item,), (value,))
-                    held, first = held + 1, item if first is None else first
+        # Each call to the state is a message to another process, so only what must outlive this batch goes there.
+        known = {item for (item,) in self.items.keys()} if held else set()
+        new = self._new_items(rows, known)
+        if first is None:
+            first = next(iter(new), None)
+        held += len(new)
         served = held >= self.enough
         if served:
-            yield pd.DataFrame({self.key: [key[0]], self.item: [first], self.value: [self.items.getValue((first,))[0]]})
-            self.items.clear()
-        self.progress.update((held, served, first))
+            value = new[first] if first in new else self.items.getValue((first,))[0]
+            yield pd.DataFrame({self.key: [key[0]], self.item: [first], self.value: [value]})
+            if known:
+                self.items.clear()
+        else:
+            for item, value in new.items():
+                self.items.updateValue((item,), (value,))
+        if new:
+            self.progress.update((held, served, first))
+
+    def _new_items(self, rows: Iterator[pd.DataFrame], known: set[str]) -> dict:
+        """First value of each item that is not ``known``, in order of arrival, up to the last one needed."""
+        new = {}
+        for batch in rows:
+            for item, value in zip(batch[self.item].tolist(), batch[self.value].tolist()):
+                if item not in known:
+                    new.setdefault(item, value)
+                    if len(known) + len(new) >= self.enough:
+                        return new
+        return new
 
     def close(self) -> None:
         pass

@@ -11,7 +11,9 @@ import io
 import os
 import time
 from collections import Counter
+from unittest.mock import Mock
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from helpers import assert_same_rows, duck
 from tessera.plans import retail, streams, text
 from tessera.plans.tracks import MESSAGE_SCHEMA, decode_messages, page_tracks
 from tessera.sources.tables import AUDIO_FEATURES, KAFKA_RECORDS, RECEIPTS, TABLE_SCHEMAS, TEXT_LINES, read_table
-from tessera.streaming import operators, sinks
+from tessera.streaming import once, operators, sinks
 from tessera.streaming.sources import exact_pattern, file_stream, records_stream, table_stream
 
 
@@ -358,3 +360,58 @@ def test_each_account_is_served_once(spark, sf001, tmp_path):
         assert [r["rank"] for r in found] == list(range(1, len(found) + 1)) and len({r.seed_id for r in found}) == 1
         assert (account, found[0].seed_id) in saved and found[0].seed_id not in {r.id for r in found}
         assert [r.distance for r in found] == sorted(r.distance for r in found)
+
+
+class HeldState:
+    """Both kinds of keyed state, held in memory."""
+
+    def __init__(self):
+        self.rows, self.value = {}, None
+
+    def exists(self):
+        return self.value is not None
+
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+    def keys(self):
+        return iter(list(self.rows))
+
+    def containsKey(self, key):
+        return key in self.rows
+
+    def getValue(self, key):
+        return self.rows[key]
+
+    def updateValue(self, key, value):
+        self.rows[key] = value
+
+    def clear(self):
+        self.rows = {}
+
+
+def gathered(batches, enough):
+    """Rows that come out for one key over ``batches`` of (item, value), the items held afterwards and the calls to the state."""
+    gather = once._Gather("k", "item", "value", enough, ("string", "int"))
+    items = HeldState()
+    gather.items, gather.progress = Mock(wraps=items), Mock(wraps=HeldState())
+    out = [gather.handleInputRows((7,), iter([pd.DataFrame(part, columns=["item", "value"]) for part in batch]), None) for batch in batches]
+    found = [tuple(r) for frames in out for f in frames for r in f.itertuples(index=False)]
+    return found, items.rows, len(gather.items.method_calls + gather.progress.method_calls)
+
+
+def test_a_key_ready_in_one_batch_costs_few_calls_to_its_state():
+    rows = [(f"t{i % 60}", i) for i in range(1000)]
+    found, held, calls = gathered([[rows[:500], rows[500:]]], 50)
+    assert found == [(7, "t0", 0)] and not held and calls <= 3
+
+
+def test_a_key_gathers_distinct_items_over_batches():
+    first, again, more = [("b", 1), ("a", 2), ("b", 3)], [("a", 4), ("b", 5)], [("a", 6), ("c", 7), ("", 8)]
+    for batches, want in (([[first], [again]], []), ([[first], [again], [more]], [(7, "b", 1)]), ([[first, again, more], [more]], [(7, "b", 1)]),
+                          ([[first], [again], [more], [[("x", 1), ("y", 2), ("z", 3), ("w", 4)]]], [(7, "b", 1)])):
+        found, held, _ = gathered(batches, 4)
+        assert found == want and held == ({} if want else {("b",): (1,), ("a",): (2,)})
